@@ -122,9 +122,11 @@ def customer_months(scorable: DataFrame, avail: DataFrame, policy: ScoringPolicy
     )
 
 
-def customer_totals(cm: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
-    """Roll customer months up to one row per borrower with the rule inputs."""
-    return cm.groupBy("customer_id").agg(
+def customer_totals(cm: DataFrame, policy: ScoringPolicy = CODED, by_year: bool = False) -> DataFrame:
+    """Roll customer months up to one row per borrower (and due year, if
+    ``by_year``) with the rule inputs."""
+    keys = [F.col("customer_id")] + ([F.year("month").cast("int").alias("due_year")] if by_year else [])
+    return cm.groupBy(*keys).agg(
         F.sum("due").cast("long").alias("due"),
         F.sum("paid").cast("long").alias("paid"),
         F.sum("missed").cast("long").alias("missed"),
@@ -141,8 +143,9 @@ def rule_points(totals: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
     else:
         debt = F.col("paid") < F.col("due")
     shortfalls = F.col("funded_months") if policy.grain == "month" else F.col("funded_rows")
+    keys = ["customer_id"] + (["due_year"] if "due_year" in totals.columns else [])
     out = totals.select(
-        "customer_id",
+        *keys,
         F.when(debt, F.lit(policy.debtor_points)).otherwise(F.lit(0)).cast("long").alias("debtor"),
         F.when(F.col("missed") >= policy.skipper_min_missed, F.lit(policy.skipper_points))
         .otherwise(F.lit(0))
@@ -154,9 +157,10 @@ def rule_points(totals: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
     return out.withColumn("total_points", reduce(lambda a, b: a + b, [F.col(c) for c in RULE_COLUMNS]))
 
 
-def scorecard(scorable: DataFrame, avail: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
-    """One row per borrower with a counted installment: four rules and the total."""
-    return rule_points(customer_totals(customer_months(scorable, avail, policy), policy), policy)
+def scorecard(scorable: DataFrame, avail: DataFrame, policy: ScoringPolicy = CODED, by_year: bool = False) -> DataFrame:
+    """One row per borrower with a counted installment (per borrower and due
+    year if ``by_year``): four rules and the total."""
+    return rule_points(customer_totals(customer_months(scorable, avail, policy), policy, by_year), policy)
 
 
 def cause_points(debtor="debtor", skipper="skipper", late="late_payment", nfp="not_full_paid") -> Column:
