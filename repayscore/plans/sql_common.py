@@ -44,3 +44,75 @@ av AS (SELECT customer_id, month, max(available_money_in_usd) AS avail FROM sp G
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
+
+
+def _int_ok(x: str) -> str:
+    return f"(regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS INTEGER) IS NOT NULL)"
+
+
+def _date_ok(x: str) -> str:
+    return f"(regexp_full_match({x}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND try_strptime({x}, '%d-%m-%Y') IS NOT NULL)"
+
+
+_LOAN_NAMES = (
+    "customer_id, first_name, last_name, loan_id, loan_category, nr_of_months, due_amount_in_usd, "
+    "due_date, payment_date, payment_amount_in_usd"
+).split(", ")
+_SPEND_NAMES = (
+    "customer_id, first_name, last_name, spend_rate, available_money_rate, spend_money_in_usd, "
+    "available_money_in_usd, month"
+).split(", ")
+
+
+def _names(names) -> str:
+    return "[" + ", ".join(f"'{n}'" for n in names) + "]"
+
+
+def _f(i: int) -> str:
+    return f"fields[{i}]"
+
+
+# Every delivered line judged: kind, status (skipped / accepted / rejected) and reason.
+LANDING_CTE = f"""
+l AS (
+  SELECT file_name, line_no, line, landed_at,
+         CASE WHEN starts_with(file_name, 'landing/loans/') THEN 'loans'
+              WHEN starts_with(file_name, 'landing/monthly_spend/') THEN 'monthly_spend' END AS kind,
+         regexp_replace(line, '\\r$', '') AS text
+  FROM landing_lines),
+f AS (
+  SELECT *, list_transform(string_split(text, ','), lambda x: trim(x, {WS})) AS fields,
+         trim(text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' AS blank
+  FROM l),
+j AS (
+  SELECT *,
+    CASE WHEN kind = 'loans' THEN
+      CASE WHEN len(fields) <> 10 THEN 'field_count'
+           WHEN {_f(1)} = '' OR {_f(4)} = '' THEN 'missing_key'
+           WHEN NOT ({_int_ok(_f(6))} AND {_int_ok(_f(7))} AND {_int_ok(_f(10))}) THEN 'bad_integer'
+           WHEN NOT ({_date_ok(_f(8))} AND {_date_ok(_f(9))}) THEN 'bad_date' END
+    WHEN kind = 'monthly_spend' THEN
+      CASE WHEN len(fields) <> 8 THEN 'field_count'
+           WHEN {_f(1)} = '' THEN 'missing_key'
+           WHEN NOT ({_int_ok(_f(6))} AND {_int_ok(_f(7))}) THEN 'bad_integer'
+           WHEN NOT {_date_ok(_f(8))} THEN 'bad_date' END
+    ELSE 'unknown_kind' END AS reason0,
+    blank OR (kind = 'loans' AND fields = {_names(_LOAN_NAMES)})
+          OR (kind = 'monthly_spend' AND fields = {_names(_SPEND_NAMES)}) AS skipped
+  FROM f),
+judged AS (
+  SELECT *, CASE WHEN skipped THEN 'skipped' WHEN reason0 IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+         CASE WHEN NOT skipped THEN reason0 END AS reason
+  FROM j),
+dl AS (
+  SELECT {_f(1)} AS customer_id, {_f(2)} AS first_name, {_f(3)} AS last_name, {_f(4)} AS loan_id,
+         {_f(5)} AS loan_category, CAST({_f(6)} AS INT) AS nr_of_months, CAST({_f(7)} AS INT) AS due_amount_in_usd,
+         strptime({_f(8)}, '%d-%m-%Y')::DATE AS due_date, strptime({_f(9)}, '%d-%m-%Y')::DATE AS payment_date,
+         CAST({_f(10)} AS INT) AS payment_amount_in_usd, file_name, line_no, landed_at
+  FROM judged WHERE kind = 'loans' AND status = 'accepted'),
+ds AS (
+  SELECT {_f(1)} AS customer_id, {_f(2)} AS first_name, {_f(3)} AS last_name, {_f(4)} AS spend_rate,
+         {_f(5)} AS available_money_rate, CAST({_f(6)} AS INT) AS spend_money_in_usd,
+         CAST({_f(7)} AS INT) AS available_money_in_usd, strptime({_f(8)}, '%d-%m-%Y')::DATE AS month,
+         file_name, line_no, landed_at
+  FROM judged WHERE kind = 'monthly_spend' AND status = 'accepted')"""
