@@ -82,12 +82,13 @@ def _checks(kind: str, fields: Column, allow_empty: bool) -> tuple[Column, Colum
     return is_header, reason
 
 
-def judge_lines(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
+def judge_lines(lines: DataFrame, allow_empty: bool = False, kind: str | None = None) -> DataFrame:
     """Every delivered line with its kind, status and, if rejected, reason.
 
     ``status`` is ``skipped`` (blank or header), ``accepted`` or ``rejected``.
     ``fields`` holds the trimmed fields. With ``allow_empty``, an empty
     integer or date field is accepted as null (used to read back exports).
+    ``kind`` fixes the layout instead of taking it from the file name.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
     out = lines.select(
@@ -95,7 +96,7 @@ def judge_lines(lines: DataFrame, allow_empty: bool = False) -> DataFrame:
         "line_no",
         "line",
         "landed_at",
-        file_kind(F.col("file_name")).alias("kind"),
+        (F.lit(kind) if kind else file_kind(F.col("file_name"))).alias("kind"),
         is_blank(text).alias("blank"),
         split_fields(text).alias("fields"),
     )
