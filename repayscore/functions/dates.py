@@ -1,7 +1,9 @@
 """Day-first dates as the source writes them.
 
 Due dates are zero padded (``03-02-2021``) but payment dates usually are not
-(``3-02-2021``); the pattern ``d-M-yyyy`` accepts both.
+(``3-02-2021``); both parse. Parsing splits the text and builds the date with
+``make_date``, which stays in generated code and is several times cheaper
+than a pattern-based parser.
 """
 
 from __future__ import annotations
@@ -9,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FIRST = "d-M-yyyy"
 DAY_FIRST_PADDED = "dd-MM-yyyy"
 DAY_FIRST_SHAPE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
 
@@ -18,19 +19,40 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _parts(col: Column) -> tuple[Column, Column, Column]:
+    # get and try_cast: the optimizer may evaluate these before the shape check.
+    p = F.split(col, "-", 3)
+    return F.get(p, 2).try_cast("int"), F.get(p, 1).try_cast("int"), F.get(p, 0).try_cast("int")
+
+
+def _days_in_month(y: Column, m: Column) -> Column:
+    leap = ((F.pmod(y, F.lit(4)) == 0) & (F.pmod(y, F.lit(100)) != 0)) | (F.pmod(y, F.lit(400)) == 0)
+    return (
+        F.when(m == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+        .when(m.isin(4, 6, 9, 11), F.lit(30))
+        .otherwise(F.lit(31))
+    )
+
+
+def _valid(y: Column, m: Column, d: Column) -> Column:
+    return m.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, m)) & (y >= 1)
+
+
 def parse_day_first(c: Column | str) -> Column:
-    """Parse day-first text strictly: null stays null, anything else that is not
-    a calendar date fails the job with the offending value in the message."""
+    """Parse day-first text strictly: null stays null; any other text that is
+    not a calendar date fails the job with the value in the message."""
     col = _col(c)
-    parsed = F.try_to_date(col, DAY_FIRST)
-    bad = col.isNotNull() & (parsed.isNull() | ~col.rlike(DAY_FIRST_SHAPE))
-    return F.when(bad, F.raise_error(F.concat(F.lit("not a day-first date: "), col))).otherwise(parsed)
+    fail = F.when(col.isNotNull(), F.raise_error(F.concat(F.lit("not a day-first date: "), col))).cast("date")
+    # The check runs only when parsing gave null; keeping it out of the
+    # parse expression keeps the common path fast.
+    return F.coalesce(try_parse_day_first(col), fail)
 
 
 def try_parse_day_first(c: Column | str) -> Column:
     """Parse day-first text, giving null for text that is not a calendar date."""
     col = _col(c)
-    return F.when(col.rlike(DAY_FIRST_SHAPE), F.try_to_date(col, DAY_FIRST))
+    y, m, d = _parts(col)
+    return F.when(col.rlike(DAY_FIRST_SHAPE) & _valid(y, m, d), F.make_date(y, m, d))
 
 
 def format_day_first(c: Column | str) -> Column:

@@ -126,7 +126,7 @@ def _typed(judged: DataFrame, kind: str) -> DataFrame:
     rows = judged.where((F.col("kind") == kind) & (F.col("status") == "accepted"))
     cols = []
     for i, n in enumerate(names):
-        v = F.element_at(F.col("fields"), i + 1)
+        v = F.try_element_at(F.col("fields"), F.lit(i + 1))
         v = F.when(v != "", v)
         if n in ints:
             v = parse_int_text(v)

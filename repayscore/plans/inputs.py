@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repayscore.operators.current import current_installments, scorable_installments
+from repayscore.operators.current import current_installments, latest_versions, scorable_installments
 from repayscore.operators.rules import month_available_money
 from repayscore.sources import tables
 
@@ -14,8 +14,22 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_installments(tables.typed_installments(tables.read_installments(spark, data_dir)))
 
 
+# Columns scoring reads; the de-duplication carries nothing else.
+SCORING_COLUMNS = [
+    "customer_id",
+    "loan_id",
+    "due_amount_in_usd",
+    "due_date",
+    "payment_date",
+    "payment_amount_in_usd",
+    "received_at",
+]
+
+
 def scorable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorable_installments(current(spark, data_dir))
+    """Current installments with a payment, reduced to what the rules read."""
+    typed = tables.typed_installments(tables.read_installments(spark, data_dir), SCORING_COLUMNS)
+    return scorable_installments(latest_versions(typed, count_as=None))
 
 
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:

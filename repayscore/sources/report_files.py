@@ -41,7 +41,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     lines = lines.where(F.col("value") != schemas.REPORT_HEADER)
     parts = F.split(F.col("value"), SEP, 3)
     return lines.select(
-        parts.getItem(0).alias("customer_id"),
-        parts.getItem(1).alias("cause_points"),
-        parts.getItem(2).cast("long").alias("total_points"),
+        F.get(parts, 0).alias("customer_id"),
+        F.get(parts, 1).alias("cause_points"),
+        F.get(parts, 2).cast("long").alias("total_points"),
     )

@@ -50,13 +50,16 @@ def read_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_spend")
 
 
-def typed_installments(raw: DataFrame) -> DataFrame:
+def typed_installments(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every installment row with text trimmed and dates parsed (strictly).
 
-    A date that is not a day-first calendar date fails the job.
+    A date that is not a day-first calendar date fails the job. ``columns``
+    limits the output (and the parsing work) to the named columns.
     """
     cols = []
     for f in schemas.RAW_INSTALLMENTS.fields:
+        if columns is not None and f.name not in columns:
+            continue
         if f.name in schemas.LOAN_DATE_COLUMNS:
             cols.append(parse_day_first(strip_ws(f.name)).alias(f.name))
         elif isinstance(f.dataType, T.StringType):

@@ -24,7 +24,7 @@ def write_calendar_lines(calendar: DataFrame, path: str, mode: str = "overwrite"
 
 def read_borrower_lines(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("value"), ",", 3)
-    return spark.read.text(path).select(*[strip_ws(parts.getItem(i)).alias(n) for i, n in enumerate(("customer_id", "first_name", "last_name"))])
+    return spark.read.text(path).select(*[strip_ws(F.get(parts, i)).alias(n) for i, n in enumerate(("customer_id", "first_name", "last_name"))])
 
 
 def read_calendar_lines(spark: SparkSession, path: str) -> DataFrame:
