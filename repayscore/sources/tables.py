@@ -50,36 +50,28 @@ def read_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_spend")
 
 
+def _typed(raw: DataFrame, schema: T.StructType, dates: tuple[str, ...], columns: list[str] | None) -> DataFrame:
+    """Trim text, then parse dates, in two projections: the trimmed value is
+    computed once and the parse reads it, which keeps generated code small."""
+    fields = [f for f in schema.fields if columns is None or f.name in columns]
+    trimmed = raw.select(
+        *[strip_ws(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in fields]
+    )
+    return trimmed.select(*[parse_day_first(f.name).alias(f.name) if f.name in dates else F.col(f.name) for f in fields])
+
+
 def typed_installments(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every installment row with text trimmed and dates parsed (strictly).
 
     A date that is not a day-first calendar date fails the job. ``columns``
     limits the output (and the parsing work) to the named columns.
     """
-    cols = []
-    for f in schemas.RAW_INSTALLMENTS.fields:
-        if columns is not None and f.name not in columns:
-            continue
-        if f.name in schemas.LOAN_DATE_COLUMNS:
-            cols.append(parse_day_first(strip_ws(f.name)).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(strip_ws(f.name).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return raw.select(cols)
-
-
-def typed_monthly_spend(raw: DataFrame) -> DataFrame:
+    return _typed(raw, schemas.RAW_INSTALLMENTS, schemas.LOAN_DATE_COLUMNS, columns)
+
+
+def typed_monthly_spend(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Every spend row with text trimmed and the month parsed (strictly)."""
-    cols = []
-    for f in schemas.RAW_MONTHLY_SPEND.fields:
-        if f.name == "month":
-            cols.append(parse_day_first(strip_ws(f.name)).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(strip_ws(f.name).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return raw.select(cols)
+    return _typed(raw, schemas.RAW_MONTHLY_SPEND, ("month",), columns)
 
 
 def loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:
