@@ -71,6 +71,13 @@ def tier_changes(spend: DataFrame) -> DataFrame:
     )
 
 
+def customer_month_grid(borrowers: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every borrower paired with every calendar month: the calendar is folded
+    into one sorted array and exploded per borrower (no cross join)."""
+    months = calendar.agg(F.sort_array(F.collect_set("month"))).scalar()
+    return borrowers.select("customer_id", F.explode(months).alias("month"))
+
+
 def spend_coverage_gaps(borrowers: DataFrame, calendar: DataFrame, spend: DataFrame, current: DataFrame) -> DataFrame:
     """Borrower-months without a spend row, up to the table's latest month.
 
@@ -78,8 +85,7 @@ def spend_coverage_gaps(borrowers: DataFrame, calendar: DataFrame, spend: DataFr
     dozen entries per year) and exploded per borrower.
     """
     latest = spend.agg(F.max(month_of("month"))).scalar()
-    months = calendar.where(F.col("month") <= latest).agg(F.sort_array(F.collect_set("month"))).scalar()
-    grid = borrowers.select("customer_id", F.explode(months).alias("month"))
+    grid = customer_month_grid(borrowers, calendar.where(F.col("month") <= latest))
     have = spend.select("customer_id", month_of("month").alias("month"))
     gaps = grid.join(have, ["customer_id", "month"], "left_anti")
     due = current.select("customer_id", month_of("due_date").alias("month")).distinct().withColumn("due", F.lit(True))

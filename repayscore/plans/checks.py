@@ -80,6 +80,11 @@ def spend_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every borrower paired with every calendar month."""
+    return spend.customer_month_grid(tables.borrowers(spark, data_dir), tables.month_calendar(spark, data_dir))
+
+
 def fill_missing_spend_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.fill_missing_spend_months(inputs.spend(spark, data_dir))
 
@@ -237,6 +242,10 @@ SELECT g.customer_id, g.month,
                                      AND date_trunc('month', c.due_date)::DATE = g.month) AS has_loan_due
 FROM grid g WHERE NOT EXISTS (SELECT 1 FROM sp WHERE sp.customer_id = g.customer_id AND sp.month = g.month)"""
 
+CUSTOMER_MONTH_GRID_SQL = f"""
+SELECT trim(b.customer_id, {WS}) AS customer_id, {_D.format(c='c.month_start')} AS month
+FROM borrowers b, month_calendar c"""
+
 PROFILE_TABLE_SQL = """
 SELECT ordinal, column_name, data_type, non_null, rows FROM (VALUES
   (1, 'customer_id', 'string'), (2, 'first_name', 'string'), (3, 'last_name', 'string'), (4, 'loan_id', 'string'),

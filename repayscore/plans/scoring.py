@@ -151,6 +151,28 @@ def cogroup_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outer_join_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row-grain scorecard from four separate rule tables, outer-joined by
+    borrower with missing points filled by 0 (the fused scorecard's twin)."""
+    parts = [
+        rule_debtor(spark, data_dir).select("customer_id", F.col("points").alias("debtor")),
+        rule_skipper(spark, data_dir).select("customer_id", F.col("points").alias("skipper")),
+        rule_late_payment(spark, data_dir).select("customer_id", F.col("points").alias("late_payment")),
+        rule_not_full_paid_rows(spark, data_dir).select("customer_id", F.col("points").alias("not_full_paid")),
+    ]
+    joined = parts[0]
+    for p in parts[1:]:
+        joined = joined.join(p, "customer_id", "full")
+    joined = joined.fillna(0, subset=list(rules.RULE_COLUMNS))
+    total = F.col("debtor") + F.col("skipper") + F.col("late_payment") + F.col("not_full_paid")
+    return rules.rank_scorecard(joined.withColumn("total_points", total))
+
+
+def summarize_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The penalty report rebuilt from the long per-rule points."""
+    return rules.summarize_causes(union_rule_points(spark, data_dir))
+
+
 def left_join_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     s = inputs.scorable(spark, data_dir).where(F.col("paid") < F.col("due"))
     j = s.join(inputs.available(spark, data_dir), ["customer_id", "month"], "left")
@@ -254,6 +276,8 @@ UNION ALL SELECT customer_id, 'skipper', skipper FROM card2
 UNION ALL SELECT customer_id, 'late payment', late_payment FROM card2
 UNION ALL SELECT customer_id, 'not full paid', not_full_paid FROM card2"""
 )
+OUTER_JOIN_RULES_SQL = CUSTOMER_SCORECARD_SQL
+SUMMARIZE_CAUSES_SQL = PENALTY_REPORT_SQL
 LEFT_JOIN_SPEND_SQL = with_ctes(CURRENT_CTE, AVAIL_CTE) + """
 SELECT sc.customer_id, sc.loan_id, sc.due_date, CAST(sc.paid AS INT) AS paid, CAST(sc.due AS INT) AS due,
        CAST(av.avail AS INT) AS avail, sc.paid < av.avail AS funded

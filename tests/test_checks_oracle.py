@@ -30,3 +30,9 @@ CASES = [
 def test_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(getattr(checks, name)(spark, data_dir), getattr(checks, f"{name.upper()}_SQL"), data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customer_month_grid(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(checks.customer_month_grid(spark, data_dir), checks.CUSTOMER_MONTH_GRID_SQL, data_dir)

@@ -47,3 +47,16 @@ def test_report_round_trip(spark, sf001, scratch):
     assert "customer_id, cause-points, total points" in lines
     body = [ln for ln in lines if not ln.startswith("customer_id,")]
     assert all(" , " in ln for ln in body)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_three_scoring_paths_agree(spark, data_root, folder):
+    """The fused scorecard, the outer join of rule tables, and the long form
+    summarised back all give the same scores."""
+    data_dir = f"{data_root}/{folder}"
+    fused = sorted(scoring.customer_scorecard(spark, data_dir).collect())
+    joined = sorted(scoring.outer_join_rules(spark, data_dir).collect())
+    assert fused == joined
+    assert sorted(scoring.summarize_causes(spark, data_dir).collect()) == sorted(
+        scoring.penalty_report_rows(spark, data_dir).collect()
+    )
