@@ -22,18 +22,25 @@ def _totals_table(card: DataFrame) -> DataFrame:
     t = card.groupBy("total_points").agg(F.count(F.lit(1)).alias("customers"))
     desc = Window.orderBy(F.desc("total_points")).rowsBetween(Window.unboundedPreceding, -1)
     asc = Window.orderBy("total_points").rowsBetween(Window.unboundedPreceding, 0)
+    everyone = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return t.select(
         "total_points",
         "customers",
         F.coalesce(F.sum("customers").over(desc), F.lit(0)).alias("higher"),
         (F.row_number().over(Window.orderBy(F.desc("total_points"))) - 1).alias("distinct_higher"),
         F.sum("customers").over(asc).alias("at_or_below"),
+        F.sum("customers").over(everyone).alias("n"),
     )
 
 
 def score_rank(card: DataFrame) -> DataFrame:
-    n = card.agg(F.count(F.lit(1))).scalar()
+    """Rank, dense rank and percent rank of every borrower by total points.
+
+    ``card`` is read twice (for the totals table and for the borrowers), so
+    pass a materialized scorecard when it is expensive to recompute.
+    """
     j = card.select("customer_id", "total_points").join(_totals_table(card), "total_points")
+    n = F.col("n")
     return j.select(
         "customer_id",
         "total_points",
@@ -44,13 +51,12 @@ def score_rank(card: DataFrame) -> DataFrame:
 
 
 def points_distribution(card: DataFrame) -> DataFrame:
-    n = card.agg(F.count(F.lit(1))).scalar()
     t = _totals_table(card)
     return t.select(
         "total_points",
         F.col("customers").cast("long"),
-        (F.col("customers") / n).alias("share"),
-        (F.col("at_or_below") / n).alias("cumulative_share"),
+        (F.col("customers") / F.col("n")).alias("share"),
+        (F.col("at_or_below") / F.col("n")).alias("cumulative_share"),
     )
 
 

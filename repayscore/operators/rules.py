@@ -185,12 +185,14 @@ def rank_scorecard(card: DataFrame) -> DataFrame:
 
 
 def union_rule_points(card: DataFrame) -> DataFrame:
-    """Long form: one row per borrower and rule cause, zeros included."""
-    parts = [
-        card.select("customer_id", F.lit(name).alias("cause"), F.col(c).alias("points"))
-        for name, c in zip(CAUSES, RULE_COLUMNS)
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Long form: one row per borrower and rule cause, zeros included.
+
+    One pass over the scorecard: each row is exploded into its four causes.
+    """
+    causes = F.array(
+        *[F.struct(F.lit(name).alias("cause"), F.col(c).alias("points")) for name, c in zip(CAUSES, RULE_COLUMNS)]
+    )
+    return card.select("customer_id", F.explode(causes).alias("c")).select("customer_id", "c.cause", "c.points")
 
 
 def summarize_causes(long_points: DataFrame) -> DataFrame:

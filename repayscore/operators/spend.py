@@ -36,21 +36,26 @@ def _months_between(first, last):
 
 def fill_missing_spend_months(spend: DataFrame) -> DataFrame:
     """Each borrower's series from their first month to the latest month of
-    the table, missing months carrying the last known tiers (amounts null)."""
+    the table, missing months carrying the last known tiers (amounts null).
+
+    Each present month is expanded to itself plus the missing months up to
+    the borrower's next present month (or the table's latest month), so no
+    grid has to be built and joined.
+    """
     present = month_rows(spend)
     latest = present.agg(F.max("month")).scalar()
-    firsts = present.groupBy("customer_id").agg(F.min("month").alias("first"))
-    grid = firsts.select("customer_id", F.explode(_months_between(F.col("first"), latest)).alias("month"))
-    j = grid.join(present, ["customer_id", "month"], "left")
-    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-    filled = F.col("spend_rate").isNull() & F.col("spend_money_in_usd").isNull()
-    return j.select(
+    w = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(w), -1), latest)
+    spans = present.select("*", until.alias("until"))
+    e = spans.select("*", F.explode(_months_between(F.col("month"), F.col("until"))).alias("m"))
+    filled = F.col("m") != F.col("month")
+    return e.select(
         "customer_id",
-        "month",
-        F.last("spend_rate", ignorenulls=True).over(w).alias("spend_rate"),
-        F.last("available_money_rate", ignorenulls=True).over(w).alias("available_money_rate"),
-        "spend_money_in_usd",
-        "available_money_in_usd",
+        F.col("m").alias("month"),
+        "spend_rate",
+        "available_money_rate",
+        F.when(~filled, F.col("spend_money_in_usd")).alias("spend_money_in_usd"),
+        F.when(~filled, F.col("available_money_in_usd")).alias("available_money_in_usd"),
         filled.alias("filled"),
     )
 

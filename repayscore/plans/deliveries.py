@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from repayscore.functions import month_of
 from repayscore.operators import landing, merge, rules
 from repayscore.plans import inputs
-from repayscore.session import run_dir
+from repayscore.session import materialize, run_dir
 from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, LANDING_CTE, with_ctes
 from repayscore.sources import tables
 
@@ -44,13 +44,13 @@ def scan_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.scan_by_header(tables.read_table(spark, data_dir, "landing_lines"))
 
 
-def _delivered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    j = judged_lines(spark, data_dir)
+def _delivered(spark: SparkSession, data_dir: str, judged: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    j = judged if judged is not None else judged_lines(spark, data_dir)
     return landing.accepted_loans(j), landing.accepted_spend(j)
 
 
-def merged_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    loans, _ = _delivered(spark, data_dir)
+def merged_installments(spark: SparkSession, data_dir: str, judged: DataFrame | None = None) -> DataFrame:
+    loans, _ = _delivered(spark, data_dir, judged)
     return merge.upsert_installments(merge.history_from_current(inputs.current(spark, data_dir)), loans)
 
 
@@ -94,10 +94,12 @@ def _available_with_deliveries(spark: SparkSession, data_dir: str, delivered_spe
     return rules.month_available_money(both)
 
 
-def rescored(spark: SparkSession, data_dir: str, affected: DataFrame | None = None) -> DataFrame:
+def rescored(
+    spark: SparkSession, data_dir: str, affected: DataFrame | None = None, judged: DataFrame | None = None
+) -> DataFrame:
     """Scorecard over the history with deliveries merged, optionally only for
     the borrowers in ``affected`` (filtered before any aggregation)."""
-    loans, spend = _delivered(spark, data_dir)
+    loans, spend = _delivered(spark, data_dir, judged)
     merged = merge.upsert_installments(merge.history_from_current(inputs.current(spark, data_dir)), loans)
     scorable = _scorable_merged(merged)
     avail = _available_with_deliveries(spark, data_dir, spend)
@@ -114,26 +116,33 @@ def score_with_deliveries(spark: SparkSession, data_dir: str, out_dir: str | Non
     under ``out_dir``; returns the scorecard read back.
     """
     out = out_dir or run_dir(spark, "score_with_deliveries")
-    j = judged_lines(spark, data_dir)
+    j = materialize(judged_lines(spark, data_dir))
     landing.quarantine(j).write.mode("overwrite").parquet(f"{out}/quarantine")
-    merged_installments(spark, data_dir).write.mode("overwrite").parquet(f"{out}/installments")
-    rescored(spark, data_dir).write.mode("overwrite").parquet(f"{out}/scorecard")
+    loans, spend = _delivered(spark, data_dir, j)
+    merged = merge.upsert_installments(merge.history_from_current(inputs.current(spark, data_dir)), loans)
+    merged.write.mode("overwrite").parquet(f"{out}/installments")
+    merged = spark.read.parquet(f"{out}/installments")
+    card = rules.scorecard(
+        _scorable_merged(merged), _available_with_deliveries(spark, data_dir, spend), rules.CODED_ROWS
+    )
+    card.write.mode("overwrite").parquet(f"{out}/scorecard")
     return rules.rank_scorecard(spark.read.parquet(f"{out}/scorecard"))
 
 
-def affected_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    loans, spend = _delivered(spark, data_dir)
+def affected_borrowers(spark: SparkSession, data_dir: str, judged: DataFrame | None = None) -> DataFrame:
+    loans, spend = _delivered(spark, data_dir, judged)
     return loans.select("customer_id").unionByName(spend.select("customer_id")).distinct()
 
 
 def rescore_affected_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores recomputed only for borrowers a delivery touched."""
-    return rescored(spark, data_dir, affected_borrowers(spark, data_dir))
+    j = materialize(judged_lines(spark, data_dir))
+    return rescored(spark, data_dir, affected_borrowers(spark, data_dir, j), j)
 
 
 def score_changes_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     before = rules.scorecard(inputs.scorable(spark, data_dir), inputs.available(spark, data_dir), rules.CODED_ROWS)
-    after = rescored(spark, data_dir)
+    after = rescored(spark, data_dir, judged=materialize(judged_lines(spark, data_dir)))
     b = before.select("customer_id", *[F.col(c).alias(f"b_{c}") for c in rules.RULE_COLUMNS + ("total_points",)])
     a = after.select("customer_id", *[F.col(c).alias(f"a_{c}") for c in rules.RULE_COLUMNS + ("total_points",)])
     j = b.join(a, "customer_id", "full")

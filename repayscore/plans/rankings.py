@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repayscore.operators import ranking, rules
 from repayscore.plans import inputs
+from repayscore.session import materialize
 from repayscore.plans.scoring import _CM_CTE, _card_sql
 from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, with_ctes
 
@@ -15,7 +16,7 @@ def _scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranking.score_rank(_scorecard(spark, data_dir))
+    return ranking.score_rank(materialize(_scorecard(spark, data_dir)))
 
 
 def points_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
