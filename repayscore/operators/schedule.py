@@ -36,7 +36,9 @@ def installment_schedule(terms: DataFrame) -> DataFrame:
 def missing_installments(schedule: DataFrame, typed: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Scheduled installments due by ``as_of`` with no delivered row at all."""
     due = schedule.where(F.col("due_date") <= F.lit(as_of))
-    seen = typed.select("loan_id", "due_date")
+    # Distinct keys first: copies fold map-side, so a heavily repeated
+    # installment cannot swamp one partition of the anti join.
+    seen = typed.select("loan_id", "due_date").distinct()
     return due.join(seen, ["loan_id", "due_date"], "left_anti").select("loan_id", "due_date", "customer_id", "installment_no")
 
 

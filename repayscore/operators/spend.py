@@ -91,7 +91,7 @@ def spend_coverage_gaps(borrowers: DataFrame, calendar: DataFrame, spend: DataFr
     """
     latest = spend.agg(F.max(month_of("month"))).scalar()
     grid = customer_month_grid(borrowers, calendar.where(F.col("month") <= latest))
-    have = spend.select("customer_id", month_of("month").alias("month"))
+    have = spend.select("customer_id", month_of("month").alias("month")).distinct()
     gaps = grid.join(have, ["customer_id", "month"], "left_anti")
     due = current.select("customer_id", month_of("due_date").alias("month")).distinct().withColumn("due", F.lit(True))
     j = gaps.join(due, ["customer_id", "month"], "left")

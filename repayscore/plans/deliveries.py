@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repayscore import schemas
 from repayscore.functions import month_of
 from repayscore.operators import landing, merge, rules
 from repayscore.plans import inputs
@@ -225,3 +226,31 @@ UPSERT_MONTHLY_SPEND_SQL = with_ctes(AVAIL_CTE, LANDING_CTE) + """
 SELECT customer_id, month, spend_rate, available_money_rate, spend_money_in_usd, available_money_in_usd, source
 FROM cand QUALIFY row_number() OVER (PARTITION BY customer_id, month ORDER BY delivered DESC, landed_at DESC NULLS LAST,
     file_name DESC NULLS LAST, line_no DESC NULLS LAST, available_money_in_usd DESC NULLS LAST, spend_money_in_usd DESC NULLS LAST) = 1"""
+
+_LOAN_NAMES_SQL = ", ".join(f"'{n}'" for n in schemas.LOAN_COLUMNS)
+SCAN_CSV_BY_HEADER_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM landing_lines
+  WHERE starts_with(file_name, 'landing/loans/')),
+f AS (SELECT *, list_transform(string_split(text, ','), lambda x: trim(x, ' ' || chr(9))) AS fields FROM l),
+h AS (SELECT file_name, arg_min(fields, line_no) AS header FROM f GROUP BY file_name),
+hp AS (
+  SELECT file_name, header,
+         list_position(header, 'customer_id') AS p_cid, list_position(header, 'loan_id') AS p_lid,
+         list_position(header, 'due_date') AS p_due, list_position(header, 'payment_date') AS p_pay,
+         list_position(header, 'payment_amount_in_usd') AS p_amt, list_position(header, 'nr_of_months') AS p_n,
+         list_position(header, 'due_amount_in_usd') AS p_dueamt
+  FROM h WHERE list_has_all(header, [{_LOAN_NAMES_SQL}])),
+j AS (SELECT f.file_name, f.line_no, f.text, f.fields, hp.* EXCLUDE (file_name) FROM f JOIN hp USING (file_name))
+SELECT file_name, line_no, fields[p_cid] AS customer_id, fields[p_lid] AS loan_id, fields[p_due] AS due_date,
+       fields[p_amt] AS payment_amount_in_usd
+FROM j
+WHERE trim(text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> ''
+  AND fields <> header AND len(fields) = len(header)
+  AND fields[p_cid] <> '' AND fields[p_lid] <> ''
+  AND regexp_full_match(fields[p_n], '[+-]?[0-9]+') AND TRY_CAST(fields[p_n] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(fields[p_dueamt], '[+-]?[0-9]+') AND TRY_CAST(fields[p_dueamt] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(fields[p_amt], '[+-]?[0-9]+') AND TRY_CAST(fields[p_amt] AS INTEGER) IS NOT NULL
+  AND regexp_full_match(fields[p_due], '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND try_strptime(fields[p_due], '%d-%m-%Y') IS NOT NULL
+  AND regexp_full_match(fields[p_pay], '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND try_strptime(fields[p_pay], '%d-%m-%Y') IS NOT NULL
+"""

@@ -18,6 +18,7 @@ CASES = [
     "score_with_deliveries",
     "rescore_affected_borrowers",
     "score_changes_after_delivery",
+    "scan_csv_by_header",
 ]
 
 
@@ -66,3 +67,21 @@ def test_refresh_equals_full_rescore(spark, data_root):
     assert sorted(refreshed.collect()) == sorted(full.collect())
     again = merge.refresh_scorecard(refreshed, deliveries.rescore_affected_borrowers(spark, data_dir), affected)
     assert sorted(again.collect()) == sorted(refreshed.collect())
+
+
+def test_header_scan_binds_by_name(spark, scratch):
+    # Made-up delivery for the test: columns in another order, a file whose
+    # header lacks a column, and an id with leading zeros.
+    header = "loan_id, customer_id, first_name, last_name, loan_category, nr_of_months, due_amount_in_usd, due_date, payment_date, payment_amount_in_usd"
+    rows = [
+        ("landing/loans/a.csv", 1, header),
+        ("landing/loans/a.csv", 2, "L1,0012,Ann,Lee,Auto,6,100,22-01-2021,3-01-2021,00"),
+        ("landing/loans/a.csv", 3, "  "),
+        ("landing/loans/b.csv", 1, "customer_id, loan_id"),
+        ("landing/loans/b.csv", 2, "0013,L2"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    got = landing.scan_by_header(lines).collect()
+    assert [(r.file_name, r.line_no, r.customer_id, r.loan_id, r.payment_amount_in_usd) for r in got] == [
+        ("landing/loans/a.csv", 2, "0012", "L1", "00")
+    ]
