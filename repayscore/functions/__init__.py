@@ -7,7 +7,7 @@ runs inside whole-stage code generation with no Python in the task.
 from repayscore.functions.dates import format_day_first, month_of, parse_day_first, try_parse_day_first
 from repayscore.functions.draws import bernoulli, uniform_choice, uniform_int
 from repayscore.functions.numbers import floor_div, is_int_text, parse_int_text
-from repayscore.functions.text import is_blank, strip_ws
+from repayscore.functions.text import is_blank, require_text, strip_ws
 
 __all__ = [
     "bernoulli",
@@ -18,6 +18,7 @@ __all__ = [
     "month_of",
     "parse_day_first",
     "parse_int_text",
+    "require_text",
     "strip_ws",
     "try_parse_day_first",
     "uniform_choice",

@@ -49,8 +49,8 @@ def loan_status(current: DataFrame) -> DataFrame:
         "loan_id",
         F.col("last.customer_id").alias("customer_id"),
         "installments",
-        F.coalesce("due", F.lit(0)).cast("long").alias("due"),
-        F.coalesce("paid", F.lit(0)).cast("long").alias("paid"),
+        "due",
+        "paid",
         "missed",
         "late",
         "last_due",
@@ -74,8 +74,8 @@ def portfolio_by_category(current: DataFrame) -> DataFrame:
         F.col("due_year").cast("int"),
         F.col("loans").cast("long"),
         "installments",
-        F.coalesce("due", F.lit(0)).cast("long").alias("due"),
-        F.coalesce("paid", F.lit(0)).cast("long").alias("paid"),
+        "due",
+        "paid",
         (F.col("missed") / F.col("installments")).alias("missed_share"),
         (F.col("late") / F.col("installments")).alias("late_share"),
     )

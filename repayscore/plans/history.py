@@ -117,8 +117,8 @@ SELECT loan_id, due_date, customer_id, due_amount_in_usd, payment_amount_in_usd,
 FROM cur WHERE payment_amount_in_usd < due_amount_in_usd"""
 LOAN_STATUS_SQL = _CUR + f"""
 SELECT loan_id, arg_max(customer_id, (due_date, received_at)) AS customer_id, count(*) AS installments,
-       CAST(coalesce(sum(due_amount_in_usd) FILTER (WHERE payment_amount_in_usd IS NOT NULL), 0) AS BIGINT) AS due,
-       CAST(coalesce(sum(payment_amount_in_usd), 0) AS BIGINT) AS paid,
+       CAST(sum(due_amount_in_usd) FILTER (WHERE payment_amount_in_usd IS NOT NULL) AS BIGINT) AS due,
+       CAST(sum(payment_amount_in_usd) AS BIGINT) AS paid,
        count(*) FILTER (WHERE payment_amount_in_usd = 0) AS missed,
        count(*) FILTER (WHERE {_LATE}) AS late, max(due_date) AS last_due,
        count(*) = arg_max(nr_of_months, (due_date, received_at)) AS complete
@@ -126,8 +126,8 @@ FROM cur GROUP BY loan_id"""
 PORTFOLIO_BY_CATEGORY_SQL = _CUR + f"""
 SELECT CASE WHEN loan_category IN ('Personal', 'Auto', 'Student') THEN loan_category ELSE 'invalid' END AS loan_category,
        CAST(year(due_date) AS INT) AS due_year, count(DISTINCT loan_id) AS loans, count(*) AS installments,
-       CAST(coalesce(sum(due_amount_in_usd) FILTER (WHERE payment_amount_in_usd IS NOT NULL), 0) AS BIGINT) AS due,
-       CAST(coalesce(sum(payment_amount_in_usd), 0) AS BIGINT) AS paid,
+       CAST(sum(due_amount_in_usd) FILTER (WHERE payment_amount_in_usd IS NOT NULL) AS BIGINT) AS due,
+       CAST(sum(payment_amount_in_usd) AS BIGINT) AS paid,
        count(*) FILTER (WHERE payment_amount_in_usd = 0) / count(*) AS missed_share,
        count(*) FILTER (WHERE {_LATE}) / count(*) AS late_share
 FROM cur GROUP BY 1, 2"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repayscore.operators.current import current_installments, latest_versions, scorable_installments
 from repayscore.operators.rules import month_available_money
+from repayscore.functions import require_text
 from repayscore.sources import tables
 
 
@@ -29,6 +30,9 @@ SCORING_COLUMNS = [
 def scorable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current installments with a payment, reduced to what the rules read."""
     typed = tables.typed_installments(tables.read_installments(spark, data_dir), SCORING_COLUMNS)
+    typed = typed.withColumns(
+        {"customer_id": require_text("customer_id", "customer_id"), "loan_id": require_text("loan_id", "loan_id")}
+    )
     return scorable_installments(latest_versions(typed, count_as=None))
 
 
@@ -37,4 +41,7 @@ def spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def available(spark: SparkSession, data_dir: str) -> DataFrame:
-    return month_available_money(spend(spark, data_dir))
+    """Largest available money per borrower and month; a spend row without a
+    borrower id fails the job."""
+    s = spend(spark, data_dir)
+    return month_available_money(s.withColumn("customer_id", require_text("customer_id", "customer_id")))

@@ -60,3 +60,28 @@ def test_three_scoring_paths_agree(spark, data_root, folder):
     assert sorted(scoring.summarize_causes(spark, data_dir).collect()) == sorted(
         scoring.penalty_report_rows(spark, data_dir).collect()
     )
+
+
+def test_scoring_fails_on_bad_key_or_date(spark, scratch):
+    """Made-up stored tables with one broken value each: scoring must fail."""
+    from pyspark.sql import functions as F
+
+    from repayscore import schemas
+
+    good = [("c1", " A", " B", "l1", "Auto", 6, 100, "22-01-2021", "3-01-2021", 100, None)]
+    spend = [("c1", "A", "B", "Low", "Low", 10, 50, "01-01-2021")]
+    cases = {
+        "empty_id": [("", " A", " B", "l1", "Auto", 6, 100, "22-01-2021", "3-01-2021", 100, None)],
+        "bad_date": [("c1", " A", " B", "l1", "Auto", 6, 100, "31-02-2021", "3-01-2021", 100, None)],
+    }
+    spark.createDataFrame(spend, schemas.RAW_MONTHLY_SPEND).write.parquet(f"{scratch}/ok/monthly_spend.parquet")
+    spark.createDataFrame(good, schemas.RAW_INSTALLMENTS).withColumn("received_at", F.current_timestamp()).write.parquet(
+        f"{scratch}/ok/installments.parquet"
+    )
+    assert scoring.penalty_report_rows(spark, f"{scratch}/ok").count() == 0
+    for name, rows in cases.items():
+        d = f"{scratch}/{name}"
+        spark.createDataFrame(spend, schemas.RAW_MONTHLY_SPEND).write.parquet(f"{d}/monthly_spend.parquet")
+        spark.createDataFrame(rows, schemas.RAW_INSTALLMENTS).write.parquet(f"{d}/installments.parquet")
+        with pytest.raises(Exception):
+            scoring.penalty_report_rows(spark, d).collect()
