@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from repayscore import schemas
-from repayscore.functions import format_day_first
+from repayscore.functions import format_day_first, strip_ws
 from repayscore.operators import landing
 
 HEADER = ", ".join(schemas.LOAN_COLUMNS)
@@ -63,3 +63,19 @@ def judge_loan_files(spark: SparkSession, path: str, allow_empty: bool = False)
         F.lit(None).cast("timestamp").alias("landed_at"),
     )
     return landing.judge_lines(lines, allow_empty=allow_empty, kind="loans")
+
+
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Strip white space from column names (headers written as ``a, b, c``)."""
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files binding columns by their (trimmed) header names.
+
+    Values stay text, trimmed of spaces and tabs; no type inference, so ids
+    such as ``0012`` keep their leading zeros. Cast by name afterwards.
+    """
+    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = normalize_headers(df)
+    return df.select(*[strip_ws(F.col(f"`{c}`")).alias(c) for c in df.columns])
