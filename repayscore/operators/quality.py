@@ -6,7 +6,7 @@ twice with different reasons; rows that pass everything are absent.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repayscore import schemas
@@ -48,14 +48,22 @@ def validate_installments(raw: DataFrame, terms: DataFrame) -> DataFrame:
 def validate_monthly_spend(raw: DataFrame) -> DataFrame:
     """Stored spend rows (repeats included) that break a domain rule.
 
-    ``restated`` compares each row with the other rows of its borrower-month,
-    a window over a handful of rows per key.
+    ``restated`` marks rows whose borrower-month holds another, different row.
+    The distinct variants of each key are counted by an aggregate (copies
+    fold map-side) and joined back, so a heavily repeated key is never
+    gathered into one window partition.
     """
     month = try_parse_day_first("month")
-    key = [strip_ws("customer_id"), F.coalesce(month.cast("string"), F.col("month"))]
     whole = F.struct(*[F.col(c) for c in raw.columns])
-    w = Window.partitionBy(*key)
-    rows = raw.withColumn("restated", ~F.min(whole).over(w).eqNullSafe(F.max(whole).over(w)))
+    keyed = raw.withColumns(
+        {"_k_id": strip_ws("customer_id"), "_k_month": F.coalesce(month.cast("string"), F.col("month"))}
+    )
+    variants = keyed.groupBy("_k_id", "_k_month").agg(
+        (~F.min(whole).eqNullSafe(F.max(whole))).alias("restated")
+    )
+    v = variants.select(F.col("_k_id").alias("_v_id"), F.col("_k_month").alias("_v_month"), "restated")
+    on = F.col("_k_id").eqNullSafe(F.col("_v_id")) & F.col("_k_month").eqNullSafe(F.col("_v_month"))
+    rows = keyed.join(v, on)
 
     def outside(amount: str, tier: str) -> Column:
         conds = [

@@ -125,22 +125,34 @@ def union_rule_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.union_rule_points(_card(spark, data_dir, rules.CODED))
 
 
-def cogroup_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Underpaid amounts beside available-money values, per borrower and month.
+def _sorted_values(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Per key, all values in ascending order, repeats kept.
 
-    Lists are built per (borrower, month); their length is bounded by the
-    borrower's loans in one month and by the spend rows of one month.
+    Values are first counted per (key, value), which folds repeats map-side;
+    only the distinct (value, count) pairs are shuffled and gathered, and the
+    list is expanded from them at the end.
     """
+    counted = df.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("p"))
+    expanded = F.flatten(F.transform("p", lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+    return pairs.select(*keys, expanded.alias(name))
+
+
+def cogroup_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Underpaid amounts beside available-money values, per borrower and month."""
     s = inputs.scorable(spark, data_dir)
-    under = (
-        s.where(F.col("paid") < F.col("due"))
-        .groupBy("customer_id", "month")
-        .agg(F.sort_array(F.collect_list(F.col("paid").cast("int"))).alias("underpaid"))
+    under = _sorted_values(
+        s.where(F.col("paid") < F.col("due")).withColumn("paid", F.col("paid").cast("int")),
+        ["customer_id", "month"],
+        "paid",
+        "underpaid",
     )
-    sp = inputs.spend(spark, data_dir)
-    avail = sp.groupBy("customer_id", month_of("month").alias("month")).agg(
-        F.sort_array(F.collect_list(F.col("available_money_in_usd").cast("int"))).alias("available")
+    sp = inputs.spend(spark, data_dir).select(
+        "customer_id", month_of("month").alias("month"), F.col("available_money_in_usd").cast("int").alias("a")
     )
+    avail = _sorted_values(sp.where(F.col("a").isNotNull()), ["customer_id", "month"], "a", "available")
+    keys = sp.select("customer_id", "month").distinct()
+    avail = keys.join(avail, ["customer_id", "month"], "left")
     empty = F.array().cast("array<int>")
     j = under.join(avail, ["customer_id", "month"], "full")
     return j.select(
