@@ -3,15 +3,14 @@
 Four rules give a borrower penalty points:
 
 * debtor: 3 points when the borrower's payments over all loans exceed the
-  amounts due. This is the rule as the scoring jobs have always computed it;
-  the documented intent is the opposite (penalise *under*payers), available
-  as ``debtor_when="underpaid"``. Real credit work wants ``"underpaid"``.
+  amounts due (the default). The opposite reading, penalising *under*payers,
+  is ``debtor_when="underpaid"``; real credit work wants ``"underpaid"``.
 * skipper: 1 point, once, for more than two installments paid 0.
 * late payment: 1 point per installment paid after its due date.
 * not full paid: 1 point per three shortfalls "with funds": an installment
   paid below the amount due in a month where the borrower held more money
-  than they paid (``funds_exceed="paid"``; the documented reading compares
-  the amount due, ``"due"``). At ``grain="month"`` a month counts once
+  than they paid (``funds_exceed="paid"``; ``"due"`` compares the amount
+  due instead). At ``grain="month"`` a month counts once
   however many loans fell short in it; at ``grain="row"`` each installment
   counts. A month without a spend figure cannot count.
 
@@ -45,7 +44,7 @@ class ScoringPolicy:
     """Points, thresholds and the readings of the rules that differ in practice."""
 
     debtor_points: int = 3
-    debtor_when: str = "overpaid"  # or "underpaid", the documented reading
+    debtor_when: str = "overpaid"  # or "underpaid"
     skipper_points: int = 1
     skipper_min_missed: int = 3  # "more than two" zero payments
     late_points: int = 1  # per late installment, uncapped

@@ -1,4 +1,4 @@
-"""Jobs that check the stored tables: domain rules, references, schedules,
+"""Jobs that check the stored tables: domain rules, referential links, schedules,
 restatements, spend coverage, profiles."""
 
 from __future__ import annotations

@@ -32,8 +32,8 @@ def penalty_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documented_penalty_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report under the documented rules: underpayers are debtors and funds
-    are tested against the amount due."""
+    """The report under the alternative reading of the rules: underpayers are
+    debtors and funds are tested against the amount due."""
     return rules.penalty_report(_card(spark, data_dir, rules.DOCUMENTED))
 
 
