@@ -29,7 +29,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repayscore.functions import floor_div, month_of
@@ -136,13 +136,14 @@ def customer_totals(cm: DataFrame, policy: ScoringPolicy = CODED, by_year: bool
 
 
 def rule_points(totals: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
-    """The four rule columns and their total, from :func:`customer_totals`."""
+    """The four rule columns and their total, from :func:`customer_totals`
+    (or any frame of the same sums; a ``due_year`` or ``month`` column is kept)."""
     if policy.debtor_when == "overpaid":
         debt = F.col("paid") > F.col("due")
     else:
         debt = F.col("paid") < F.col("due")
     shortfalls = F.col("funded_months") if policy.grain == "month" else F.col("funded_rows")
-    keys = ["customer_id"] + (["due_year"] if "due_year" in totals.columns else [])
+    keys = ["customer_id"] + [k for k in ("due_year", "month") if k in totals.columns]
     out = totals.select(
         *keys,
         F.when(debt, F.lit(policy.debtor_points)).otherwise(F.lit(0)).cast("long").alias("debtor"),
@@ -203,3 +204,24 @@ def summarize_causes(long_points: DataFrame) -> DataFrame:
     return penalty_report(
         wide.withColumn("total_points", reduce(lambda a, b: a + b, [F.col(c) for c in RULE_COLUMNS]))
     )
+
+
+def score_history(cm: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
+    """Each borrower's rule points as of the end of every month with an installment.
+
+    ``cm`` is :func:`customer_months`. Points at month m apply the rules to
+    the installments due up to m: running sums over one row per borrower and
+    month, so each window partition is bounded by the calendar.
+    """
+    w = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    running = cm.select(
+        "customer_id",
+        "month",
+        F.sum("due").over(w).cast("long").alias("due"),
+        F.sum("paid").over(w).cast("long").alias("paid"),
+        F.sum("missed").over(w).cast("long").alias("missed"),
+        F.sum("late").over(w).cast("long").alias("late"),
+        F.sum(F.col("funded_month").cast("long")).over(w).alias("funded_months"),
+        F.sum("funded_rows").over(w).cast("long").alias("funded_rows"),
+    )
+    return rule_points(running, policy)

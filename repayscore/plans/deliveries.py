@@ -37,6 +37,27 @@ def ingest_spend_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/accepted")
 
 
+def delivery_latency_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: data lines accepted and rejected, and for loan files
+    how many days after the due date its installments arrived (median and
+    largest), to rank delivery sources by quality and timeliness."""
+    j = judged_lines(spark, data_dir)
+    counts = j.where(F.col("status") != "skipped").groupBy("file_name", "kind").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count_if(F.col("status") == "accepted").alias("accepted"),
+        F.count_if(F.col("status") == "rejected").alias("rejected"),
+    )
+    loans = landing.accepted_loans(j)
+    days = F.floor((F.unix_seconds("landed_at") - F.unix_date("due_date").cast("long") * 86400) / 86400)
+    lag = loans.groupBy("file_name").agg(
+        F.percentile_approx(days, 0.5, 10000).cast("int").alias("median_days_after_due"),
+        F.max(days).cast("int").alias("max_days_after_due"),
+    )
+    return counts.join(lag, "file_name", "left").select(
+        "file_name", "kind", "landed_at", "accepted", "rejected", "median_days_after_due", "max_days_after_due"
+    )
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.quarantine(judged_lines(spark, data_dir))
 
@@ -254,3 +275,12 @@ WHERE trim(text, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> '
   AND regexp_full_match(fields[p_due], '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND try_strptime(fields[p_due], '%d-%m-%Y') IS NOT NULL
   AND regexp_full_match(fields[p_pay], '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') AND try_strptime(fields[p_pay], '%d-%m-%Y') IS NOT NULL
 """
+
+DELIVERY_LATENCY_BY_FILE_SQL = with_ctes(LANDING_CTE) + """
+, c AS (SELECT file_name, kind, min(landed_at) AS landed_at, count(*) FILTER (WHERE status = 'accepted') AS accepted,
+               count(*) FILTER (WHERE status = 'rejected') AS rejected
+        FROM judged WHERE status <> 'skipped' GROUP BY file_name, kind),
+d AS (SELECT file_name, floor((epoch(landed_at) - epoch(due_date::TIMESTAMP)) / 86400) AS days FROM dl),
+g AS (SELECT file_name, CAST(quantile_disc(days, 0.5) AS INT) AS median_days_after_due,
+             CAST(max(days) AS INT) AS max_days_after_due FROM d GROUP BY file_name)
+SELECT c.*, g.median_days_after_due, g.max_days_after_due FROM c LEFT JOIN g USING (file_name)"""

@@ -163,6 +163,13 @@ def cogroup_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borrower_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's points (coded rules, month grain) as of every month end
+    with an installment; the last month equals the penalty report's totals."""
+    cm = rules.customer_months(inputs.scorable(spark, data_dir), inputs.available(spark, data_dir), rules.CODED)
+    return rules.score_history(cm, rules.CODED)
+
+
 def outer_join_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-grain scorecard from four separate rule tables, outer-joined by
     borrower with missing points filled by 0 (the fused scorecard's twin)."""
@@ -289,6 +296,17 @@ UNION ALL SELECT customer_id, 'late payment', late_payment FROM card2
 UNION ALL SELECT customer_id, 'not full paid', not_full_paid FROM card2"""
 )
 OUTER_JOIN_RULES_SQL = CUSTOMER_SCORECARD_SQL
+BORROWER_SCORE_HISTORY_SQL = with_ctes(CURRENT_CTE, AVAIL_CTE, _CM_CTE) + """
+, r AS (
+  SELECT customer_id, month,
+         sum(due) OVER w AS due, sum(paid) OVER w AS paid, sum(missed) OVER w AS missed, sum(late) OVER w AS late,
+         sum(CASE WHEN low_pay < avail THEN 1 ELSE 0 END) OVER w AS funded
+  FROM cma WINDOW w AS (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+p AS (
+  SELECT customer_id, month, CAST(CASE WHEN paid > due THEN 3 ELSE 0 END AS BIGINT) AS debtor,
+         CAST(CASE WHEN missed > 2 THEN 1 ELSE 0 END AS BIGINT) AS skipper, CAST(late AS BIGINT) AS late_payment,
+         CAST(floor(funded / 3) AS BIGINT) AS not_full_paid FROM r)
+SELECT *, debtor + skipper + late_payment + not_full_paid AS total_points FROM p"""
 SUMMARIZE_CAUSES_SQL = PENALTY_REPORT_SQL
 LEFT_JOIN_SPEND_SQL = with_ctes(CURRENT_CTE, AVAIL_CTE) + """
 SELECT sc.customer_id, sc.loan_id, sc.due_date, CAST(sc.paid AS INT) AS paid, CAST(sc.due AS INT) AS due,

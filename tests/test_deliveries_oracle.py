@@ -85,3 +85,9 @@ def test_header_scan_binds_by_name(spark, scratch):
     assert [(r.file_name, r.line_no, r.customer_id, r.loan_id, r.payment_amount_in_usd) for r in got] == [
         ("landing/loans/a.csv", 2, "0012", "L1", "00")
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivery_latency(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(deliveries.delivery_latency_by_file(spark, data_dir), deliveries.DELIVERY_LATENCY_BY_FILE_SQL, data_dir)

@@ -85,3 +85,15 @@ def test_scoring_fails_on_bad_key_or_date(spark, scratch):
         spark.createDataFrame(rows, schemas.RAW_INSTALLMENTS).write.parquet(f"{d}/installments.parquet")
         with pytest.raises(Exception):
             scoring.penalty_report_rows(spark, d).collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_score_history(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(scoring.borrower_score_history(spark, data_dir), scoring.BORROWER_SCORE_HISTORY_SQL, data_dir)
+    last = scoring.borrower_score_history(spark, data_dir).groupBy("customer_id").agg(
+        __import__("pyspark.sql.functions", fromlist=["x"]).max_by("total_points", "month").alias("t")
+    )
+    report = {r.customer_id: r.total_points for r in scoring.penalty_report_rows(spark, data_dir).collect()}
+    final = {r.customer_id: r.t for r in last.collect() if r.t > 0}
+    assert final == report
