@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repayscore.operators import landing, merge
-from repayscore.plans import deliveries, inputs
+from repayscore.plans import deliveries, inputs, scoring
 from tests.oracle import assert_same
 
 CASES = [
@@ -58,9 +58,7 @@ def test_upserts_are_idempotent(spark, data_root):
 
 def test_refresh_equals_full_rescore(spark, data_root):
     data_dir = f"{data_root}/odd"
-    stored = deliveries.rescored(spark, data_dir).where("false").unionByName(
-        __import__("repayscore.plans.rankings", fromlist=["x"])._scorecard(spark, data_dir)
-    )
+    stored = scoring.customer_scorecard(spark, data_dir)
     affected = deliveries.affected_borrowers(spark, data_dir)
     refreshed = merge.refresh_scorecard(stored, deliveries.rescore_affected_borrowers(spark, data_dir), affected)
     full = deliveries.rescored(spark, data_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from repayscore.plans import scoring
 from tests.oracle import assert_same
@@ -64,8 +65,6 @@ def test_three_scoring_paths_agree(spark, data_root, folder):
 
 def test_scoring_fails_on_bad_key_or_date(spark, scratch):
     """Made-up stored tables with one broken value each: scoring must fail."""
-    from pyspark.sql import functions as F
-
     from repayscore import schemas
 
     good = [("c1", " A", " B", "l1", "Auto", 6, 100, "22-01-2021", "3-01-2021", 100, None)]
@@ -92,7 +91,7 @@ def test_score_history(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
     assert_same(scoring.borrower_score_history(spark, data_dir), scoring.BORROWER_SCORE_HISTORY_SQL, data_dir)
     last = scoring.borrower_score_history(spark, data_dir).groupBy("customer_id").agg(
-        __import__("pyspark.sql.functions", fromlist=["x"]).max_by("total_points", "month").alias("t")
+        F.max_by("total_points", "month").alias("t")
     )
     report = {r.customer_id: r.total_points for r in scoring.penalty_report_rows(spark, data_dir).collect()}
     final = {r.customer_id: r.t for r in last.collect() if r.t > 0}
