@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from repayscore.operators import analytics
 from repayscore.plans import inputs
-from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, with_ctes
+from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, CURRENT_STORED_CATEGORY_CTE, with_ctes
 from repayscore.sources import tables
 
 
@@ -51,7 +51,8 @@ def loan_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.portfolio_by_category(inputs.current(spark, data_dir))
+    """Categories as stored: any spelling other than the three exact names is 'invalid'."""
+    return analytics.portfolio_by_category(inputs.current(spark, data_dir, stored_category=True))
 
 
 def late_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def affordability_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.monthly_collections(inputs.current(spark, data_dir))
+    return analytics.monthly_collections(inputs.current(spark, data_dir, stored_category=True))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def approx_distinct_borrowers_by_month(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_payment_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_payment_ratio_quantiles(inputs.current(spark, data_dir))
+    return analytics.approx_payment_ratio_quantiles(inputs.current(spark, data_dir, stored_category=True))
 
 
 def hot_borrower_profile(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -123,7 +124,8 @@ SELECT loan_id, arg_max(customer_id, (due_date, received_at)) AS customer_id, co
        count(*) FILTER (WHERE {_LATE}) AS late, max(due_date) AS last_due,
        count(*) = arg_max(nr_of_months, (due_date, received_at)) AS complete
 FROM cur GROUP BY loan_id"""
-PORTFOLIO_BY_CATEGORY_SQL = _CUR + f"""
+_CUR_STORED = with_ctes(CURRENT_STORED_CATEGORY_CTE)
+PORTFOLIO_BY_CATEGORY_SQL = _CUR_STORED + f"""
 SELECT CASE WHEN loan_category IN ('Personal', 'Auto', 'Student') THEN loan_category ELSE 'invalid' END AS loan_category,
        CAST(year(due_date) AS INT) AS due_year, count(DISTINCT loan_id) AS loans, count(*) AS installments,
        CAST(sum(due_amount_in_usd) FILTER (WHERE payment_amount_in_usd IS NOT NULL) AS BIGINT) AS due,
@@ -169,7 +171,7 @@ AFFORDABILITY_GAP_SQL = with_ctes(CURRENT_CTE, AVAIL_CTE) + """
                 count(*) FILTER (WHERE payment_amount_in_usd = 0) AS missed FROM cur GROUP BY 1, 2)
 SELECT customer_id, month, due, CAST(avail AS INT) AS avail, due - avail AS gap, missed
 FROM cm JOIN av USING (customer_id, month) WHERE avail IS NOT NULL AND due > avail"""
-MONTHLY_COLLECTIONS_SQL = _CUR + """
+MONTHLY_COLLECTIONS_SQL = _CUR_STORED + """
 SELECT date_trunc('month', due_date)::DATE AS month, loan_category,
        CAST(sum(due_amount_in_usd) AS BIGINT) AS due, CAST(sum(payment_amount_in_usd) AS BIGINT) AS paid,
        sum(payment_amount_in_usd) / sum(due_amount_in_usd) AS rate,

@@ -11,8 +11,11 @@ from repayscore.functions import require_text
 from repayscore.sources import tables
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_installments(tables.typed_installments(tables.read_installments(spark, data_dir)))
+def current(spark: SparkSession, data_dir: str, stored_category: bool = False) -> DataFrame:
+    """Current installments, text trimmed; with ``stored_category`` the loan
+    category is kept exactly as stored, so off-domain spellings stay visible."""
+    keep = ("loan_category",) if stored_category else ()
+    return current_installments(tables.typed_installments(tables.read_installments(spark, data_dir), keep=keep))
 
 
 # Columns scoring reads; the de-duplication carries nothing else.

@@ -32,6 +32,11 @@ sc AS (
          date_trunc('month', due_date)::DATE AS month, coalesce(payment_date > due_date, false) AS late
   FROM cur WHERE payment_amount_in_usd IS NOT NULL)"""
 
+# The same history with the loan category exactly as stored.
+CURRENT_STORED_CATEGORY_CTE = CURRENT_CTE.replace(
+    f"{_t('loan_category')} AS loan_category", "loan_category"
+)
+
 # Largest non-null available money per trimmed borrower and month.
 AVAIL_CTE = f"""
 sp AS (

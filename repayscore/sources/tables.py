@@ -50,23 +50,38 @@ def read_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_spend")
 
 
-def _typed(raw: DataFrame, schema: T.StructType, dates: tuple[str, ...], columns: list[str] | None) -> DataFrame:
-    """Trim text, then parse dates, in two projections: the trimmed value is
-    computed once and the parse reads it, which keeps generated code small."""
+def _typed(
+    raw: DataFrame,
+    schema: T.StructType,
+    dates: tuple[str, ...],
+    columns: list[str] | None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Trim text (except the ``keep`` columns), then parse dates, in two
+    projections: the trimmed value is computed once and the parse reads it,
+    which keeps generated code small."""
     fields = [f for f in schema.fields if columns is None or f.name in columns]
     trimmed = raw.select(
-        *[strip_ws(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in fields]
+        *[
+            strip_ws(f.name).alias(f.name)
+            if isinstance(f.dataType, T.StringType) and f.name not in keep
+            else F.col(f.name)
+            for f in fields
+        ]
     )
     return trimmed.select(*[parse_day_first(f.name).alias(f.name) if f.name in dates else F.col(f.name) for f in fields])
 
 
-def typed_installments(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def typed_installments(
+    raw: DataFrame, columns: list[str] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Every installment row with text trimmed and dates parsed (strictly).
 
     A date that is not a day-first calendar date fails the job. ``columns``
-    limits the output (and the parsing work) to the named columns.
+    limits the output (and the parsing work) to the named columns; ``keep``
+    names text columns to leave exactly as stored.
     """
-    return _typed(raw, schemas.RAW_INSTALLMENTS, schemas.LOAN_DATE_COLUMNS, columns)
+    return _typed(raw, schemas.RAW_INSTALLMENTS, schemas.LOAN_DATE_COLUMNS, columns, keep)
 
 
 def typed_monthly_spend(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -60,10 +60,10 @@ def test_approx_quantiles_rank_error(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     got = {r.loan_category: r for r in history.approx_payment_ratio_quantiles(spark, data_dir).collect()}
     con = duck(data_dir)
-    from repayscore.plans.sql_common import CURRENT_CTE, with_ctes
+    from repayscore.plans.sql_common import CURRENT_STORED_CATEGORY_CTE, with_ctes
 
     ratios = con.execute(
-        with_ctes(CURRENT_CTE)
+        with_ctes(CURRENT_STORED_CATEGORY_CTE)
         + """ SELECT loan_category, list(payment_amount_in_usd / due_amount_in_usd ORDER BY 1) FROM cur
         WHERE payment_amount_in_usd IS NOT NULL AND loan_category IN ('Personal','Auto','Student') GROUP BY 1"""
     ).fetchall()
