@@ -47,7 +47,7 @@ def split_fields(text: Column) -> Column:
     return F.transform(F.split(text, ",", -1), lambda x: F.btrim(x, F.lit(WHITESPACE)))
 
 
-def _checks(kind: str, fields: Column, allow_empty: bool) -> tuple[Column, Column]:
+def _line_checks(kind: str, fields: Column, allow_empty: bool) -> tuple[Column, Column]:
     """(is_header, reason) for lines of one kind; reason is null when accepted."""
     names, ints, dates, keys = _LAYOUTS[kind]
     at = {n: F.try_element_at(fields, F.lit(i + 1)) for i, n in enumerate(names)}
@@ -100,8 +100,8 @@ def judge_lines(lines: DataFrame, allow_empty: bool = False, kind: str | None =
         is_blank(text).alias("blank"),
         split_fields(text).alias("fields"),
     )
-    loan_header, loan_reason = _checks("loans", F.col("fields"), allow_empty)
-    spend_header, spend_reason = _checks("monthly_spend", F.col("fields"), allow_empty)
+    loan_header, loan_reason = _line_checks("loans", F.col("fields"), allow_empty)
+    spend_header, spend_reason = _line_checks("monthly_spend", F.col("fields"), allow_empty)
     is_loans = F.col("kind") == "loans"
     is_spend = F.col("kind") == "monthly_spend"
     header = F.when(is_loans, loan_header).when(is_spend, spend_header).otherwise(F.lit(False))
