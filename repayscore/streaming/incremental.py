@@ -1,0 +1,232 @@
+"""Incremental penalty report on Spark's state store.
+
+Two chained stateful operators keep the report current with work
+proportional to each micro-batch, not to the history:
+
+1. ``LatestVersion``, keyed by (loan_id, due_date), keeps the current
+   version of every installment. When a newer version arrives it emits a
+   retraction of the old version's contribution and an insertion of the new
+   one (copies and older versions emit nothing).
+2. ``BorrowerFacts``, keyed by borrower, applies those signed
+   contributions to the borrower's monthly facts (sums, counts, and the
+   count of each shortfall amount) and emits the borrower's new points. Its
+   state is bounded by months times distinct amounts, however many rows the
+   borrower has.
+
+The sink rewrites only the small report table per batch (borrowers with
+points), versioned by batch id, so a replayed batch is idempotent. These
+operators need the RocksDB state store provider.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from repayscore import schemas
+from repayscore.functions import month_of, require_text
+from repayscore.operators import rules
+from repayscore.operators.analytics import month_index
+from repayscore.sources import tables
+from repayscore.streaming import versions
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+VERSION_FIELDS = [
+    StructField("received_us", LongType()),
+    StructField("customer_id", StringType()),
+    StructField("mi", IntegerType()),
+    StructField("due", IntegerType()),
+    StructField("paid", IntegerType()),
+    StructField("late", BooleanType()),
+    StructField("avail", IntegerType()),
+]
+VERSION_STATE = StructType(VERSION_FIELDS)
+DELTA_SCHEMA = StructType(VERSION_FIELDS[1:] + [StructField("sign", IntegerType())])
+FACTS_STATE = StructType([StructField("facts", StringType())])
+SCORE_SCHEMA = "customer_id string, debtor long, skipper long, late_payment long, not_full_paid long, total_points long"
+
+
+def make_processors(policy: rules.ScoringPolicy = rules.CODED):
+    """The two stateful processors, built here so that they are shipped to the
+    Python workers by value (they reference only pyspark, pandas and the
+    standard library, not this package)."""
+    debtor_points, debtor_when = policy.debtor_points, policy.debtor_when
+    skipper_points, skipper_min = policy.skipper_points, policy.skipper_min_missed
+    late_points, per_point = policy.late_points, policy.shortfalls_per_point
+    funds_exceed, grain = policy.funds_exceed, policy.grain
+    version_names = [f.name for f in VERSION_FIELDS]
+    version_kinds = [
+        int if isinstance(f.dataType, (IntegerType, LongType)) else bool if isinstance(f.dataType, BooleanType) else str
+        for f in VERSION_FIELDS
+    ]
+    delta_names = [f.name for f in DELTA_SCHEMA.fields]
+    score_names = [c.strip().split(" ")[0] for c in SCORE_SCHEMA.split(",")]
+    version_state, facts_state = VERSION_STATE, FACTS_STATE
+
+    def none(v, kind=None):
+        # State values must be plain Python values of the declared type:
+        # pandas turns an integer column holding nulls into floats.
+        if pd.isna(v):
+            return None
+        return kind(v) if kind else (v.item() if hasattr(v, "item") else v)
+
+    class LatestVersion(StatefulProcessor):
+        """Current version per installment; emits signed contributions on change."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.current = handle.getValueState("current", version_state)
+
+        def handleInputRows(self, key, rows, timerValues):
+            best = None
+            for pdf in rows:
+                top = pdf.iloc[int(pdf["received_us"].to_numpy().argmax())]
+                if best is None or top["received_us"] > best["received_us"]:
+                    best = top
+            old = self.current.get() if self.current.exists() else None
+            if best is None or (old is not None and best["received_us"] <= old[0]):
+                return
+            new = tuple(none(best[n], k) for n, k in zip(version_names, version_kinds))
+            out = []
+            if old is not None and old[4] is not None:
+                out.append(tuple(old[1:]) + (-1,))
+            if new[4] is not None:
+                out.append(tuple(new[1:]) + (1,))
+            self.current.update(new)
+            if out:
+                yield pd.DataFrame(out, columns=delta_names)
+
+        def close(self) -> None:
+            pass
+
+    class BorrowerFacts(StatefulProcessor):
+        """Monthly facts per borrower; emits the borrower's points after each change."""
+
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.facts = handle.getValueState("facts", facts_state)
+
+        def handleInputRows(self, key, rows, timerValues):
+            import json
+
+            facts = json.loads(self.facts.get()[0]) if self.facts.exists() else {}
+            for pdf in rows:
+                for r in pdf.itertuples(index=False):
+                    sign, due, paid, mi = int(r.sign), int(r.due), int(r.paid), str(int(r.mi))
+                    m = facts.setdefault(mi, {"n": 0, "due": 0, "paid": 0, "missed": 0, "late": 0, "tv": {}})
+                    m["n"] += sign
+                    m["due"] += sign * due
+                    m["paid"] += sign * paid
+                    m["missed"] += sign * (paid == 0)
+                    m["late"] += sign * bool(r.late)
+                    m["avail"] = none(r.avail)
+                    if paid < due:
+                        tv = str(paid if funds_exceed == "paid" else due)
+                        m["tv"][tv] = m["tv"].get(tv, 0) + sign
+                        if m["tv"][tv] == 0:
+                            del m["tv"][tv]
+                    if m["n"] == 0:
+                        del facts[mi]
+            self.facts.update((json.dumps(facts),))
+            due = sum(m["due"] for m in facts.values())
+            paid = sum(m["paid"] for m in facts.values())
+            missed = sum(m["missed"] for m in facts.values())
+            late = sum(m["late"] for m in facts.values())
+            funded = 0
+            for m in facts.values():
+                avail = m.get("avail")
+                if avail is None:
+                    continue
+                below = [c for v, c in m["tv"].items() if int(v) < avail]
+                funded += (1 if below else 0) if grain == "month" else sum(below)
+            debt = paid > due if debtor_when == "overpaid" else paid < due
+            scores = [
+                debtor_points if debt else 0,
+                skipper_points if missed >= skipper_min else 0,
+                late * late_points,
+                funded // per_point,
+            ]
+            yield pd.DataFrame([[key[0], *scores, sum(scores)]], columns=score_names)
+
+        def close(self) -> None:
+            pass
+
+    return LatestVersion(), BorrowerFacts()
+
+
+def ensure_rocksdb(spark: SparkSession) -> None:
+    """Use the RocksDB state store when the session still has the default one."""
+    current = spark.conf.get(PROVIDER_CONF, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(PROVIDER_CONF, ROCKSDB)
+
+
+def contributions(stream: DataFrame, avail: DataFrame) -> DataFrame:
+    """Installment rows prepared for the stateful operators: typed, keyed,
+    with the month's available money from the static spend table."""
+    cols = ["customer_id", "loan_id", "due_amount_in_usd", "due_date", "payment_date", "payment_amount_in_usd", "received_at"]
+    t = tables.typed_installments(stream, cols).withColumns(
+        {"customer_id": require_text("customer_id", "customer_id"), "loan_id": require_text("loan_id", "loan_id")}
+    )
+    t = t.withColumn("month", month_of("due_date")).join(avail, ["customer_id", "month"], "left")
+    return t.select(
+        "loan_id",
+        "due_date",
+        F.unix_micros("received_at").alias("received_us"),
+        "customer_id",
+        month_index("month").cast("int").alias("mi"),
+        F.col("due_amount_in_usd").cast("int").alias("due"),
+        F.col("payment_amount_in_usd").cast("int").alias("paid"),
+        F.coalesce(F.col("payment_date") > F.col("due_date"), F.lit(False)).alias("late"),
+        F.col("avail").cast("int"),
+    )
+
+
+class ReportSink:
+    """``foreachBatch`` sink: replace updated borrowers' report rows."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        prev_id = versions.last_committed(spark, self.root, before=batch_id)
+        old = versions.read_version(spark, self.root, "report", prev_id, spark.createDataFrame([], schemas.REPORT))
+        fresh = rules.penalty_report(updates)
+        report = old.join(updates.select("customer_id"), "customer_id", "left_anti").unionByName(fresh)
+        versions.write_batch(report, self.root, "report", batch_id)
+        versions.commit(spark, self.root, batch_id)
+
+
+def run_incremental_report(
+    spark: SparkSession,
+    stream: DataFrame,
+    avail: DataFrame,
+    root: str,
+    policy: rules.ScoringPolicy = rules.CODED,
+    available_now: bool = True,
+):
+    """Start (or resume from ``root``'s checkpoint) the incremental report."""
+    ensure_rocksdb(spark)
+    latest, facts = make_processors(policy)
+    deltas = (
+        contributions(stream, avail)
+        .groupBy("loan_id", "due_date")
+        .transformWithStateInPandas(latest, DELTA_SCHEMA, "Append", "None")
+    )
+    scores = deltas.groupBy("customer_id").transformWithStateInPandas(facts, SCORE_SCHEMA, "Append", "None")
+    w = scores.writeStream.outputMode("append").foreachBatch(ReportSink(root)).option(
+        "checkpointLocation", f"{root}/_checkpoint"
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()

@@ -97,3 +97,21 @@ def test_landing_files_loaded_once(spark, data_root, scratch):
 def test_registered_stream_jobs(spark, sf001):
     assert_same(streams.streaming_penalty_report(spark, sf001), streams.STREAMING_PENALTY_REPORT_SQL, sf001)
     assert_same(streams.streaming_ingest_landing(spark, sf001), streams.STREAMING_INGEST_LANDING_SQL, sf001)
+
+
+def test_incremental_report_survives_restarts(spark, data_root, scratch):
+    """The state-store report equals the batch report after stops and
+    restarts, with corrections arriving in later batches."""
+    from repayscore.streaming import incremental
+
+    data_dir = f"{data_root}/odd"
+    slices = _split_by_arrival(spark, f"{data_dir}/installments.parquet", "received_at", f"{scratch}/slices", 3)
+    source, root = f"{scratch}/source", f"{scratch}/out"
+    avail = scoring.inputs.available(spark, data_dir)
+    for upto in (1, 2, 3, 3):
+        _stage(slices, source, upto)
+        incremental.run_incremental_report(
+            spark, inst.installment_stream(spark, source, max_files_per_trigger=1), avail, root
+        ).awaitTermination()
+    got = sorted(inst.current_report(spark, root).collect())
+    assert got == sorted(scoring.penalty_report_rows(spark, data_dir).collect())
