@@ -38,9 +38,23 @@ def _valid(y: Column, m: Column, d: Column) -> Column:
     return m.between(1, 12) & (d >= 1) & (d <= _days_in_month(y, m)) & (y >= 1)
 
 
+def _sql_try(name: str) -> str:
+    """The tolerant parse as one SQL expression over column ``name``, the same
+    logic as the column-built form (built in one call instead of dozens)."""
+    c = f"`{name}`"
+    y, m, d = (f"try_cast(get(split({c}, '-', 3), {i}) AS INT)" for i in (2, 1, 0))
+    leap = f"((pmod({y}, 4) = 0 AND pmod({y}, 100) <> 0) OR pmod({y}, 400) = 0)"
+    days = f"CASE WHEN {m} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END WHEN {m} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
+    valid = f"{m} BETWEEN 1 AND 12 AND {d} >= 1 AND {d} <= {days} AND {y} >= 1"
+    return f"CASE WHEN {c} RLIKE '{DAY_FIRST_SHAPE}' AND {valid} THEN make_date({y}, {m}, {d}) END"
+
+
 def parse_day_first(c: Column | str) -> Column:
     """Parse day-first text strictly: null stays null; any other text that is
     not a calendar date fails the job with the value in the message."""
+    if isinstance(c, str):
+        fail = f"CAST(CASE WHEN `{c}` IS NOT NULL THEN raise_error(concat('not a day-first date: ', `{c}`)) END AS DATE)"
+        return F.expr(f"coalesce({_sql_try(c)}, {fail})")
     col = _col(c)
     fail = F.when(col.isNotNull(), F.raise_error(F.concat(F.lit("not a day-first date: "), col))).cast("date")
     # The check runs only when parsing gave null; keeping it out of the
@@ -50,6 +64,8 @@ def parse_day_first(c: Column | str) -> Column:
 
 def try_parse_day_first(c: Column | str) -> Column:
     """Parse day-first text, giving null for text that is not a calendar date."""
+    if isinstance(c, str):
+        return F.expr(_sql_try(c))
     col = _col(c)
     y, m, d = _parts(col)
     return F.when(col.rlike(DAY_FIRST_SHAPE) & _valid(y, m, d), F.make_date(y, m, d))
