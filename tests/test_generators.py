@@ -110,3 +110,26 @@ def test_jobs_over_stored_tables(spark, sf001):
     assert inst.count() == terms.agg(F.sum("nr_of_months")).collect()[0][0]
     assert generators.generate_spend_profiles(spark, sf001).count() == 27
     assert generators.generate_monthly_spend(spark, sf001).count() == 27 * 60
+
+
+def test_generated_data_scores_end_to_end(spark, scratch):
+    """Generated borrowers, loans, installments and spend, stored in the
+    source layout (day-first text dates), score like the stored tables do."""
+    from repayscore.functions import format_day_first
+    from repayscore.plans import scoring
+    from tests.oracle import assert_same
+
+    customers = generate.generate_customers(spark, 400, seed=9)
+    cal = generate.month_calendar(spark, 5, 2024)
+    terms = generate.with_start_month(generate.generate_loan_terms(customers, 60, seed=9), dt.date(2020, 1, 1))
+    inst = generate.generate_installments(terms, customers, seed=9)
+    stored = inst.select(
+        *[format_day_first(c).alias(c) if c in ("due_date", "payment_date") else F.col(c) for c in inst.columns],
+        F.to_timestamp(F.col("payment_date")).alias("received_at"),
+    )
+    stored.write.parquet(f"{scratch}/installments.parquet")
+    spend = generate.generate_monthly_spend(generate.generate_spend_profiles(customers, seed=9), customers, cal, seed=9)
+    spend.withColumn("month", format_day_first("month")).write.parquet(f"{scratch}/monthly_spend.parquet")
+    n = assert_same(scoring.penalty_report_rows(spark, scratch), scoring.PENALTY_REPORT_SQL, scratch)
+    assert n > 0
+    assert_same(scoring.customer_scorecard(spark, scratch), scoring.CUSTOMER_SCORECARD_SQL, scratch)
