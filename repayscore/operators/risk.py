@@ -123,3 +123,30 @@ def score_active(risk: RiskModel, assembled: DataFrame) -> DataFrame:
         "late_rate_all",
         F.lit(risk.holdout_auc).alias("holdout_auc"),
     )
+
+
+def calibration(risk_model: RiskModel, assembled: DataFrame, holdout_months: int = 6, buckets: int = 10) -> DataFrame:
+    """Observed late rate against predicted risk on the held-out months.
+
+    Decile boundaries come from approximate quantiles of the predicted
+    probability (one small aggregate; its nine values are read back), so rows
+    are bucketed without a global sort or window.
+    """
+    labelled = assembled.where(F.col("label").isNotNull())
+    cutoff = labelled.agg(F.max("mi")).scalar() - holdout_months
+    scored = risk_model.model.transform(labelled.where(F.col("mi") > cutoff)).select(
+        F.get(vector_to_array("probability"), 1).alias("p"), "label"
+    )
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = scored.agg(F.percentile_approx("p", probs, 10000).alias("e")).collect()[0][0]
+    bucket = F.lit(1)
+    for e in sorted(set(edges)):
+        bucket = bucket + F.when(F.col("p") > F.lit(e), 1).otherwise(0)
+    return (
+        scored.groupBy(bucket.cast("int").alias("decile"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg("p").alias("mean_p_late"),
+            F.avg("label").alias("observed_late_rate"),
+        )
+    )

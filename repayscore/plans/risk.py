@@ -14,3 +14,11 @@ def late_risk_model(spark: SparkSession, data_dir: str, holdout_months: int = 6)
     feats = risk.month_features(inputs.scorable(spark, data_dir), spend.month_rows(inputs.spend(spark, data_dir)))
     model, assembled = risk.fit(feats, holdout_months)
     return risk.score_active(model, assembled)
+
+
+def borrower_risk_calibration(spark: SparkSession, data_dir: str, holdout_months: int = 6) -> DataFrame:
+    """Per decile of predicted late-payment risk on held-out months, the mean
+    prediction beside the observed late rate."""
+    feats = risk.month_features(inputs.scorable(spark, data_dir), spend.month_rows(inputs.spend(spark, data_dir)))
+    model, assembled = risk.fit(feats, holdout_months)
+    return risk.calibration(model, assembled, holdout_months)

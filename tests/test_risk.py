@@ -52,3 +52,14 @@ def test_features_by_brute_force(spark):
     assert f[3].late_rate_3m == 1.0 and f[3].label == 0.0  # April on time
     assert abs(f[4].late_rate_3m - 0.5) < 1e-9 and abs(f[4].late_rate_all - 2 / 3) < 1e-9
     assert f[4].missed_3m == 1.0 and f[4].label is None
+
+
+def test_calibration_deciles(spark, sf01):
+    from repayscore.plans import risk as risk_jobs
+
+    rows = sorted(risk_jobs.borrower_risk_calibration(spark, sf01).collect(), key=lambda r: r.decile)
+    assert [r.decile for r in rows] == list(range(1, len(rows) + 1)) and len(rows) >= 5
+    total = sum(r.rows for r in rows)
+    assert all(r.rows > 0.03 * total for r in rows)
+    assert rows[-1].observed_late_rate > rows[0].observed_late_rate
+    assert all(0.0 <= r.mean_p_late <= 1.0 and 0.0 <= r.observed_late_rate <= 1.0 for r in rows)
