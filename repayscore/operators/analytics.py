@@ -234,3 +234,27 @@ def hot_borrowers(typed: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         pos.cast("int").alias("position"), "customer_id", "rows", "loans", (F.col("rows") / total).alias("share")
     )
+
+
+def roll_rates(scorable: DataFrame) -> DataFrame:
+    """Delinquency roll rates: how borrowers move between monthly states.
+
+    A borrower-month is ``missed`` if any installment was paid 0, else
+    ``late`` if any was paid after its due date, else ``on_time``. Each month
+    is paired with the borrower's next calendar month (when it has
+    installments); the window holds one row per month of one borrower.
+    """
+    cm = scorable.groupBy("customer_id", "month").agg(
+        F.max((F.col("paid") == 0).cast("int")).alias("m"), F.max(F.col("late").cast("int")).alias("l")
+    )
+    state = F.when(F.col("m") == 1, "missed").when(F.col("l") == 1, "late").otherwise("on_time")
+    cm = cm.select("customer_id", "month", month_index("month").alias("mi"), state.alias("state"))
+    nxt = F.lead(F.struct("mi", "state")).over(Window.partitionBy("customer_id").orderBy("mi"))
+    pairs = cm.select("month", "mi", F.col("state").alias("from_state"), nxt.alias("n")).where(
+        F.col("n.mi") == F.col("mi") + 1
+    )
+    counts = pairs.groupBy("month", "from_state", F.col("n.state").alias("to_state")).agg(
+        F.count(F.lit(1)).alias("borrowers")
+    )
+    total = F.sum("borrowers").over(Window.partitionBy("month", "from_state"))
+    return counts.select("month", "from_state", "to_state", "borrowers", (F.col("borrowers") / total).alias("share"))

@@ -83,6 +83,11 @@ def monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.monthly_collections(inputs.current(spark, data_dir, stored_category=True))
 
 
+def portfolio_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month transitions between on-time, late and missed borrowers."""
+    return analytics.roll_rates(inputs.scorable(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_arrivals(typed_installments(spark, data_dir))
 
@@ -188,3 +193,12 @@ HOT_BORROWER_PROFILE_SQL = _CUR + """
 SELECT CAST(row_number() OVER (ORDER BY rows DESC, customer_id) AS INT) AS position, customer_id, rows, loans,
        rows / (SELECT count(*) FROM installments) AS share
 FROM p ORDER BY rows DESC, customer_id LIMIT 10"""
+PORTFOLIO_ROLL_RATES_SQL = with_ctes(CURRENT_CTE) + """
+, cm AS (SELECT customer_id, month, year(month) * 12 + month(month) - 1 AS mi,
+                CASE WHEN bool_or(paid = 0) THEN 'missed' WHEN bool_or(late) THEN 'late' ELSE 'on_time' END AS state
+         FROM sc GROUP BY customer_id, month),
+p AS (SELECT month, mi, state AS from_state, lead(mi) OVER w AS nmi, lead(state) OVER w AS to_state
+      FROM cm WINDOW w AS (PARTITION BY customer_id ORDER BY mi)),
+c AS (SELECT month, from_state, to_state, count(*) AS borrowers FROM p WHERE nmi = mi + 1 GROUP BY 1, 2, 3)
+SELECT month, from_state, to_state, borrowers, borrowers / sum(borrowers) OVER (PARTITION BY month, from_state) AS share
+FROM c"""

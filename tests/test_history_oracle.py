@@ -24,6 +24,7 @@ CASES = [
     (history, "monthly_collections", history.MONTHLY_COLLECTIONS_SQL),
     (history, "late_arrivals", history.LATE_ARRIVALS_SQL),
     (history, "hot_borrower_profile", history.HOT_BORROWER_PROFILE_SQL),
+    (history, "portfolio_roll_rates", history.PORTFOLIO_ROLL_RATES_SQL),
     (rankings, "score_rank", rankings.SCORE_RANK_SQL),
     (rankings, "points_distribution", rankings.POINTS_DISTRIBUTION_SQL),
     (rankings, "scorecard_top_k", rankings.SCORECARD_TOP_K_SQL),
