@@ -49,6 +49,9 @@ JOBS = [
     history.missed_streaks,
     history.rolling_late_3m,
     history.hot_borrower_profile,
+    history.portfolio_roll_rates,
+    scoring.borrower_score_history,
+    deliveries.delivery_latency_by_file,
     checks.validate_monthly_spend,
     checks.spend_coverage_gaps,
     checks.fill_missing_spend_months,
