@@ -258,9 +258,21 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 200_000) -> DataFrame:
+    """Texts with their labels, for learning: all of them, or about ``most`` chosen by a hash of the id.
+
+    The bound keeps the labels small enough to send to every executor, so the
+    texts are read in place and never shuffled.
+    """
+    n = labels.count()
+    if n > most:
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(n)) < most)
+    return docs.select("doc_id", "text").join(F.broadcast(labels.select("doc_id", "toxic")), "doc_id").select("text", "toxic")
+
+
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     docs = table(spark, data_dir, "documents")
-    labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    labels = table(spark, data_dir, "labels").where(~held_out())
+    scored = score_toxicity(docs, labelled_texts(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
