@@ -43,11 +43,15 @@ def _folding() -> np.ndarray:
 FOLDING = _folding()
 
 
+def accented_capitals(data: np.ndarray) -> np.ndarray:
+    """Places of the second bytes of accented Latin capitals, which are 32 below their lower case."""
+    return np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
+
+
 def folded(data: np.ndarray) -> np.ndarray:
     """Lower-case letters (ASCII and accented Latin) with blanks for other ASCII signs."""
     out = FOLDING[data]
-    capital = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E)) + 1
-    out[capital] += 32
+    out[accented_capitals(data)] += 32
     return out
 
 
