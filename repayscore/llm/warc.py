@@ -13,6 +13,7 @@ that ended well.
 from __future__ import annotations
 
 import hashlib
+import math
 import time
 import uuid
 import zlib
@@ -30,7 +31,9 @@ from repayscore.session import run_dir
 #: Shorter payloads are stored again each time: a reference would save nothing.
 LEAST_SHARED_BYTES = 100
 #: Ranges closer than this are read at once, up to so many bytes.
-GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+GAP_BYTES, READ_BYTES = 64 << 10, 1 << 20
+#: Compressed bytes that one task reads.
+TASK_BYTES = 16 << 20
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 INDEX = "page_id long, url string, payload_digest string, file string, offset long, length long"
 READ = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
@@ -143,7 +146,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_pylist([{c: r[c] for c in columns} for r in rows], schema=types)
 
     span = F.floor(F.col("offset") / READ_BYTES)
-    return index.select("file", "offset", "length").repartition("file", span).sortWithinPartitions("file", "offset").mapInArrow(read, READ)
+    tasks = math.ceil((index.agg(F.sum("length")).first()[0] or 1) / TASK_BYTES) + 7
+    return index.select("file", "offset", "length").repartition(tasks, "file", span).sortWithinPartitions("file", "offset").mapInArrow(read, READ)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
