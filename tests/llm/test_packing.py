@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, insort
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -23,7 +24,8 @@ def test_ids_and_places(docs, rows):
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert own.start.tolist() == [0, *own.length.cumsum().tolist()[:-1]]
         assert all(own.length.tolist()[i] == 1024 for i in range(1, len(own)))
-    placed = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id").length
+    pieces = pieces.sort_values(["sequence_id", "offset"])
+    placed = pieces.groupby("sequence_id").length
     assert placed.sum().max() <= 1024
     assert (placed.cumsum() - pieces.length == pieces.offset).all()
 
@@ -64,8 +66,19 @@ def test_fullest_leaves_the_least_slack(available, room):
     assert best <= sum(x * n for x, n in taken.items()) <= room
 
 
-def test_packing_is_close_to_the_bound():
-    lengths = np.random.default_rng(4).integers(1, 1025, 20_000)
-    sequence, offset, fills = pack(lengths)
-    assert np.bincount(sequence, lengths).astype(int).tolist() == fills.tolist()
-    assert fills.max() <= 1024 and len(fills) <= 1.002 * lengths.sum() / 1024 + 1
+def best_fit_decreasing(lengths, room=1024):
+    rooms, used = [], 0
+    for x in sorted(lengths.tolist(), reverse=True):
+        i = bisect_left(rooms, x)
+        if i == len(rooms):
+            used += 1
+        insort(rooms, (rooms.pop(i) if i < len(rooms) else room) - x)
+    return used
+
+
+def test_few_sequences_are_used():
+    draw = np.random.default_rng(4)
+    for lengths in (draw.integers(1, 1025, 20_000), np.minimum(draw.lognormal(5.5, 1, 20_000).astype(int) + 1, 1024)):
+        sequence, _, fills = pack(lengths)
+        assert np.bincount(sequence, lengths).astype(int).tolist() == fills.tolist()
+        assert fills.max() <= 1024 and len(fills) <= 1.001 * best_fit_decreasing(lengths)
