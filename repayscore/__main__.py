@@ -11,10 +11,10 @@ from __future__ import annotations
 import inspect
 import sys
 
-from repayscore.plans import checks, deliveries, exports, generators, history, rankings, risk, scoring, streams
-from repayscore.session import local_session
+from repayscore.plans import audits, checks, deliveries, exports, generators, history, rankings, risk, scoring, streams
+from repayscore.session import job_session
 
-MODULES = (scoring, rankings, history, deliveries, checks, exports, generators, streams, risk)
+MODULES = (audits, scoring, rankings, history, deliveries, checks, exports, generators, streams, risk)
 
 
 def jobs() -> dict:
@@ -39,7 +39,7 @@ def main(argv: list[str]) -> int:
         print(f"usage: python -m repayscore <job> <data_dir> <out_path>; jobs: {', '.join(sorted(available))}")
         return 2
     job, data_dir, out_path = argv
-    spark = local_session(app=f"repayscore-{job}")
+    spark = job_session(f"repayscore-{job}")
     available[job](spark, data_dir).write.mode("errorifexists").parquet(out_path)
     spark.stop()
     return 0

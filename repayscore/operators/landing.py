@@ -75,7 +75,7 @@ def _line_checks(kind: str, fields: Column, allow_empty: bool) -> tuple[Column,
         key_missing = empty(at[n]) if key_missing is None else key_missing | empty(at[n])
     reason = (
         F.when(F.size(fields) != len(names), F.lit("field_count"))
-        .when(key_missing, F.lit("missing_key"))
+        .when(F.lit(False) if allow_empty else key_missing, F.lit("missing_key"))
         .when(~int_all, F.lit("bad_integer"))
         .when(~date_all, F.lit("bad_date"))
     )
@@ -87,7 +87,8 @@ def judge_lines(lines: DataFrame, allow_empty: bool = False, kind: str | None =
 
     ``status`` is ``skipped`` (blank or header), ``accepted`` or ``rejected``.
     ``fields`` holds the trimmed fields. With ``allow_empty``, an empty
-    integer or date field is accepted as null (used to read back exports).
+    integer or date field is accepted as null and an empty id as it is (used
+    to read back exports).
     ``kind`` fixes the layout instead of taking it from the file name.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
@@ -127,11 +128,10 @@ def _typed(judged: DataFrame, kind: str) -> DataFrame:
     cols = []
     for i, n in enumerate(names):
         v = F.try_element_at(F.col("fields"), F.lit(i + 1))
-        v = F.when(v != "", v)
         if n in ints:
-            v = parse_int_text(v)
+            v = parse_int_text(F.when(v != "", v))
         elif n in dates:
-            v = try_parse_day_first(v)
+            v = try_parse_day_first(F.when(v != "", v))
         cols.append(v.alias(n))
     return rows.select(*cols, "file_name", "line_no", "landed_at")
 

@@ -27,7 +27,7 @@ SPEND_HISTORY_COLUMNS = [
 
 
 def history_from_current(current: DataFrame) -> DataFrame:
-    """The current installment table in merge layout: source 'table', arrived at receipt."""
+    """Stored installment rows (any versions) in merge layout: source 'table', arrived at receipt."""
     return current.select(
         *schemas.LOAN_COLUMNS, F.lit("table").alias("source"), F.col("received_at").alias("arrived_at")
     )

@@ -6,8 +6,9 @@ due was paid) and the month's spend figures (instalments due against money
 available, spending against money available). The label of a month is
 whether the borrower paid any installment of the *following* calendar month
 late. A logistic regression (Spark ML, trained on the executors) is fitted
-on months before a cut-off and evaluated on the months after it; every
-borrower with installments in the latest month is then scored.
+on months before a cut-off and evaluated on the months after it. Then every
+borrower who has installments still to come is scored from their own latest
+month, so one borrower's early installment changes nothing for the others.
 
 Windows run per borrower over one row per month, so their size is bounded
 by the calendar.
@@ -24,7 +25,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repayscore.functions import month_of
 from repayscore.operators.analytics import month_index
+from repayscore.session import materialize
 
 FEATURES = (
     "late_rate_3m",
@@ -87,7 +90,18 @@ def month_features(scorable: DataFrame, spend_months: DataFrame) -> DataFrame:
         F.lead(F.struct("mi", (F.col("late") > 0).alias("any_late")), 1).over(nxt).alias("next"),
     )
     label = F.when(F.col("next.mi") == F.col("mi") + 1, F.col("next.any_late").cast("double"))
-    return feats.withColumn("label", label).drop("next")
+    return feats.select("*", label.alias("label"), F.col("next").isNull().alias("latest")).drop("next")
+
+
+def last_due_months(installments: DataFrame) -> DataFrame:
+    """Per borrower, the month in which their longest-running loan ends: customer_id, ends.
+
+    A loan runs for ``nr_of_months`` from its first due month.
+    """
+    loans = installments.groupBy("customer_id", "loan_id").agg(
+        F.min(month_of("due_date")).alias("first"), F.max("nr_of_months").alias("months")
+    )
+    return loans.groupBy("customer_id").agg(F.max(F.add_months("first", F.col("months") - 1)).alias("ends"))
 
 
 def fit(features: DataFrame, holdout_months: int = 6, seed: int = 42) -> tuple[RiskModel, DataFrame]:
@@ -96,7 +110,7 @@ def fit(features: DataFrame, holdout_months: int = 6, seed: int = 42) -> tuple[R
     Returns the model and the assembled frame (so scoring reuses the assembler).
     """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
-    data = assembler.transform(features.fillna(0.0, subset=list(FEATURES)))
+    data = assembler.transform(materialize(features.fillna(0.0, subset=list(FEATURES))))
     labelled = data.where(F.col("label").isNotNull())
     cutoff = labelled.agg(F.max("mi")).collect()[0][0] - holdout_months
     train = labelled.where(F.col("mi") <= cutoff)
@@ -109,10 +123,12 @@ def fit(features: DataFrame, holdout_months: int = 6, seed: int = 42) -> tuple[R
     return RiskModel(model, float(auc), train.count(), holdout.count()), data
 
 
-def score_active(risk: RiskModel, assembled: DataFrame) -> DataFrame:
-    """Probability of a late next installment for borrowers active in the latest month."""
-    latest = assembled.agg(F.max("mi")).scalar()
-    active = assembled.where(F.col("mi") == latest)
+def score_active(risk: RiskModel, assembled: DataFrame, ends: DataFrame) -> DataFrame:
+    """Probability of a late next installment for borrowers with installments still to come.
+
+    ``ends`` is :func:`last_due_months`.
+    """
+    active = assembled.where("latest").join(ends, "customer_id").where("ends > month")
     scored = risk.model.transform(active)
     p = F.get(vector_to_array("probability"), 1)
     return scored.select(

@@ -121,6 +121,34 @@ def customer_months(scorable: DataFrame, avail: DataFrame, policy: ScoringPolicy
     )
 
 
+FACTS = "customer_id string, month date, tv int, due long, paid long, missed long, late long, n long"
+
+
+def month_facts(scorable: DataFrame, policy: ScoringPolicy = CODED, sign: int = 1) -> DataFrame:
+    """Sums per borrower, month and tested shortfall amount, which can be added and subtracted."""
+    flags = [F.when(F.col("paid") == 0, 1).otherwise(0).alias("missed"), F.when(F.col("late"), 1).otherwise(0).alias("late")]
+    rows = scorable.select("customer_id", "month", _shortfall_test_value(policy).cast("int").alias("tv"), "due", "paid", *flags, F.lit(1).alias("n"))
+    return rows.groupBy("customer_id", "month", "tv").agg(*[(F.sum(c) * sign).cast("long").alias(c) for c in ("due", "paid", "missed", "late", "n")])
+
+
+def add_facts(facts: DataFrame) -> DataFrame:
+    """Add up facts of the same borrower, month and amount; those that cancel out disappear."""
+    sums = [F.sum(c).cast("long").alias(c) for c in ("due", "paid", "missed", "late", "n")]
+    return facts.groupBy("customer_id", "month", "tv").agg(*sums).where("n <> 0 or due <> 0 or paid <> 0 or missed <> 0 or late <> 0")
+
+
+def scorecard_of_facts(facts: DataFrame, avail: DataFrame, policy: ScoringPolicy = CODED) -> DataFrame:
+    """The scorecard (:func:`scorecard`) from stored facts."""
+    test = F.col("tv") < F.col("avail")
+    joined = facts.join(avail, ["customer_id", "month"], "left")
+    cm = joined.groupBy("customer_id", "month").agg(
+        *[F.sum(c).alias(c) for c in ("due", "paid", "missed", "late")],
+        F.coalesce(F.max(test), F.lit(False)).alias("funded_month"),
+        F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).alias("funded_rows"),
+    )
+    return rule_points(customer_totals(cm, policy), policy)
+
+
 def customer_totals(cm: DataFrame, policy: ScoringPolicy = CODED, by_year: bool = False) -> DataFrame:
     """Roll customer months up to one row per borrower (and due year, if
     ``by_year``) with the rule inputs."""

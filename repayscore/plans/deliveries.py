@@ -12,6 +12,7 @@ from repayscore.plans import inputs
 from repayscore.session import materialize, run_dir
 from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, LANDING_CTE, with_ctes
 from repayscore.sources import tables
+from repayscore.streaming import versions
 
 
 def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +72,41 @@ def _delivered(spark: SparkSession, data_dir: str, judged: DataFrame | None = No
     return landing.accepted_loans(j), landing.accepted_spend(j)
 
 
+def _stored_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """All stored installment rows in merge layout, older versions included: one merge sorts them out."""
+    typed = tables.typed_installments(tables.read_installments(spark, data_dir), columns)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LOANS.fields if f.name not in typed.columns]
+    return merge.history_from_current(typed.select("*", *missing))
+
+
 def merged_installments(spark: SparkSession, data_dir: str, judged: DataFrame | None = None) -> DataFrame:
     loans, _ = _delivered(spark, data_dir, judged)
-    return merge.upsert_installments(merge.history_from_current(inputs.current(spark, data_dir)), loans)
+    return merge.upsert_installments(_stored_rows(spark, data_dir), loans)
 
 
 def upsert_installments(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Merge accepted loan deliveries into the installment history and write
-    the merged table (a new table beside the old one); returns it."""
+    """Merge accepted loan deliveries into the installment history.
+
+    ``out_path`` holds the merged history: the first run starts from the stored
+    table, later runs from the version that the last one published. Readers see
+    the old version until the new one is complete.
+    """
     out = out_path or run_dir(spark, "upsert_installments")
-    merged_installments(spark, data_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    last = versions.last_committed(spark, out)
+    if last is None:
+        merged = merged_installments(spark, data_dir)
+    else:
+        history = spark.read.parquet(versions.batch_path(out, "installments", last))
+        merged = merge.upsert_installments(history, _delivered(spark, data_dir)[0])
+    return _publish(merged, out, "installments", last)
+
+
+def _publish(df: DataFrame, out: str, table: str, last: int | None) -> DataFrame:
+    """Write the version after ``last``, make it the current one, and return it."""
+    new = 0 if last is None else last + 1
+    versions.write_batch(df, out, table, new)
+    versions.commit(df.sparkSession, out, new)
+    return df.sparkSession.read.parquet(versions.batch_path(out, table, new))
 
 
 def merged_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +141,32 @@ def _available_with_deliveries(spark: SparkSession, data_dir: str, delivered_spe
     return rules.month_available_money(both)
 
 
+SCORED = ["customer_id", "loan_id", "due_amount_in_usd", "due_date", "payment_date", "payment_amount_in_usd"]
+
+
+def _rows_of_loans(rows: DataFrame, affected: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Rows of every loan that an affected borrower ever held or that a delivery names.
+
+    Whole loans are needed, since a newer version may name another borrower.
+    """
+    held = rows.join(affected, "customer_id", "left_semi").select("loan_id")
+    return rows.join(held.unionByName(delivered.select("loan_id")).distinct(), "loan_id", "left_semi")
+
+
 def rescored(
     spark: SparkSession, data_dir: str, affected: DataFrame | None = None, judged: DataFrame | None = None
 ) -> DataFrame:
-    """Scorecard over the history with deliveries merged, optionally only for
-    the borrowers in ``affected`` (filtered before any aggregation)."""
+    """Scorecard over the history with deliveries merged, optionally only for the borrowers in
+    ``affected``: then only the rows of their loans reach the merge."""
     loans, spend = _delivered(spark, data_dir, judged)
-    merged = merge.upsert_installments(merge.history_from_current(inputs.current(spark, data_dir)), loans)
-    scorable = _scorable_merged(merged)
+    history = _stored_rows(spark, data_dir, [*SCORED, "received_at"])
     avail = _available_with_deliveries(spark, data_dir, spend)
     if affected is not None:
-        scorable = scorable.join(affected, "customer_id", "left_semi")
+        history = _rows_of_loans(history, affected, loans)
         avail = avail.join(affected, "customer_id", "left_semi")
+    scorable = _scorable_merged(merge.upsert_installments(history, loans))
+    if affected is not None:
+        scorable = scorable.join(affected, "customer_id", "left_semi")
     return rules.scorecard(scorable, avail, rules.CODED_ROWS)
 
 
@@ -141,7 +180,7 @@ def score_with_deliveries(spark: SparkSession, data_dir: str, out_dir: str | Non
     j = materialize(judged_lines(spark, data_dir))
     landing.quarantine(j).write.mode("overwrite").parquet(f"{out}/quarantine")
     loans, spend = _delivered(spark, data_dir, j)
-    merged = merge.upsert_installments(merge.history_from_current(inputs.current(spark, data_dir)), loans)
+    merged = merge.upsert_installments(_stored_rows(spark, data_dir), loans)
     merged.write.mode("overwrite").parquet(f"{out}/installments")
     merged = spark.read.parquet(f"{out}/installments")
     card = rules.scorecard(
@@ -156,15 +195,47 @@ def affected_borrowers(spark: SparkSession, data_dir: str, judged: DataFrame | N
     return loans.select("customer_id").unionByName(spend.select("customer_id")).distinct()
 
 
-def rescore_affected_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores recomputed only for borrowers a delivery touched."""
-    j = materialize(judged_lines(spark, data_dir))
-    return rescored(spark, data_dir, affected_borrowers(spark, data_dir, j), j)
+def rescore_affected_borrowers(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rescore the borrowers that a delivery touched and replace their rows in the stored scorecard.
+
+    The scorecard lies in ``out_path``; where there is none yet, it is made
+    from the stored history. Returns the new rows of the touched borrowers.
+    """
+    out = out_path or run_dir(spark, "rescore_affected_borrowers")
+    last = versions.last_committed(spark, out)
+    if last is None:
+        card = rules.scorecard(inputs.scorable(spark, data_dir), inputs.available(spark, data_dir), rules.CODED_ROWS)
+        _publish(card, out, "scorecard", None)
+        last = 0
+    judged = materialize(judged_lines(spark, data_dir))
+    affected = materialize(affected_borrowers(spark, data_dir, judged))
+    stored = spark.read.parquet(versions.batch_path(out, "scorecard", last))
+    fresh = materialize(rescored(spark, data_dir, affected, judged))
+    _publish(merge.refresh_scorecard(stored, fresh, affected), out, "scorecard", last)
+    return fresh
+
+
+def stored_scorecard(spark: SparkSession, out_path: str) -> DataFrame:
+    """The scorecard that :func:`rescore_affected_borrowers` keeps in ``out_path``."""
+    return spark.read.parquet(versions.batch_path(out_path, "scorecard", versions.last_committed(spark, out_path)))
 
 
 def score_changes_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    before = rules.scorecard(inputs.scorable(spark, data_dir), inputs.available(spark, data_dir), rules.CODED_ROWS)
-    after = rescored(spark, data_dir, judged=materialize(judged_lines(spark, data_dir)))
+    """Every borrower whose points change with the deliveries.
+
+    Only borrowers named in a delivery can change, and those who held a
+    delivered loan before; nobody else is scored.
+    """
+    judged = materialize(judged_lines(spark, data_dir))
+    loans, _ = _delivered(spark, data_dir, judged)
+    history = _stored_rows(spark, data_dir, [*SCORED, "received_at"])
+    owners = history.join(loans.select("loan_id").distinct(), "loan_id", "left_semi").select("customer_id")
+    affected = materialize(affected_borrowers(spark, data_dir, judged).unionByName(owners).distinct())
+    before_rows = merge.upsert_installments(_rows_of_loans(history, affected, loans), loans.limit(0))
+    before = rules.scorecard(
+        _scorable_merged(before_rows).join(affected, "customer_id", "left_semi"), inputs.available(spark, data_dir), rules.CODED_ROWS
+    )
+    after = rescored(spark, data_dir, affected, judged)
     b = before.select("customer_id", *[F.col(c).alias(f"b_{c}") for c in rules.RULE_COLUMNS + ("total_points",)])
     a = after.select("customer_id", *[F.col(c).alias(f"a_{c}") for c in rules.RULE_COLUMNS + ("total_points",)])
     j = b.join(a, "customer_id", "full")

@@ -6,37 +6,116 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore import schemas
+from repayscore.operators import rules
+from repayscore.operators.current import scorable_installments
 from repayscore.plans import inputs
+from repayscore.plans.scoring import PENALTY_REPORT_SQL
 from repayscore.plans.sql_common import CURRENT_CTE, WS, with_ctes
 from repayscore.session import run_dir
 from repayscore.sources import avro_files, csv_files, tables, text_files
+from repayscore.sources.report_files import read_report, write_report
+
+
+def _list_withheld(withheld: DataFrame, path: str, table: str, reason: str = "comma or line break") -> None:
+    """List rows that a file layout cannot hold, as Parquet beside the files."""
+    rows = withheld.select(F.lit(table).alias("table"), F.lit(reason).alias("reason"), F.to_json(F.struct("*")).alias("row"))
+    rows.write.mode("overwrite").parquet(f"{path}-withheld/{table}")
+
+
+def _count_withheld(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    spark.createDataFrame(list(counts.items()), "reason string, rows long").write.mode("append").parquet(f"{path}-withheld")
 
 
 def export_loans_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the current installments as source-layout CSV; return them read back."""
+    """Write the current installments as source-layout CSV; return them read back.
+
+    Rows that the layout cannot hold are listed in ``<out_path>-withheld``.
+    """
     path = out_path or run_dir(spark, "export_loans_csv")
-    csv_files.write_loans_csv(inputs.current(spark, data_dir).select(*schemas.LOAN_COLUMNS), path)
+    loans = inputs.current(spark, data_dir).select(*schemas.LOAN_COLUMNS)
+    _list_withheld(csv_files.write_loans_csv(loans, path), path, "installments")
     return csv_files.read_loans_csv(spark, path)
 
 
+def export_spend_csv(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every monthly spend row as source-layout CSV; return them read back.
+
+    Rows that the layout cannot hold are listed in ``<out_path>-withheld``.
+    """
+    path = out_path or run_dir(spark, "export_spend_csv")
+    _list_withheld(csv_files.write_spend_csv(inputs.spend(spark, data_dir), path), path, "monthly_spend")
+    return csv_files.read_spend_csv(spark, path)
+
+
+def score_source_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both tables as the source's CSV files and score borrowers from the files alone.
+
+    ``out_dir`` gets the files, the list of withheld rows, and the text report.
+    """
+    out = out_dir or run_dir(spark, "score_source_csv")
+    export_loans_csv(spark, data_dir, f"{out}/loans")
+    export_spend_csv(spark, data_dir, f"{out}/monthly_spend")
+    return score_csv_files(spark, f"{out}/loans", f"{out}/monthly_spend", f"{out}/report")
+
+
+def score_csv_files(spark: SparkSession, loans_path: str, spend_path: str, report_path: str) -> DataFrame:
+    """The penalty report from loan and spend CSV files in the source layout.
+
+    Each loan and due date must be there once. Loan files without a payment
+    amount cannot be scored and fail the job.
+    """
+    loans = scorable_installments(csv_files.read_loans_csv(spark, loans_path))
+    avail = rules.month_available_money(csv_files.read_spend_csv(spark, spend_path))
+    write_report(rules.penalty_report(rules.scorecard(loans, avail, rules.CODED)), report_path)
+    return read_report(spark, report_path)
+
+
+def _write_dimensions(spark: SparkSession, data_dir: str, out: str) -> None:
+    withheld = text_files.write_borrower_lines(tables.read_table(spark, data_dir, "borrowers"), f"{out}/borrowers")
+    _list_withheld(withheld, out, "borrowers")
+    text_files.write_calendar_lines(tables.month_calendar(spark, data_dir), f"{out}/calendar")
+
+
 def export_dimension_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write borrowers and calendar as header-less text; return the written lines."""
     out = out_dir or run_dir(spark, "export_dimension_text")
-    text_files.write_borrower_lines(tables.read_table(spark, data_dir, "borrowers"), f"{out}/borrowers")
-    text_files.write_calendar_lines(tables.month_calendar(spark, data_dir), f"{out}/calendar")
+    _write_dimensions(spark, data_dir, out)
     b = spark.read.text(f"{out}/borrowers").select(F.lit("borrowers").alias("kind"), F.col("value").alias("line"))
     c = spark.read.text(f"{out}/calendar").select(F.lit("calendar").alias("kind"), F.col("value").alias("line"))
     return b.unionByName(c)
 
 
+def scan_dimension_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the borrower and calendar text files and read them back as typed columns."""
+    out = out_dir or run_dir(spark, "scan_dimension_text")
+    _write_dimensions(spark, data_dir, out)
+    b = text_files.read_borrower_lines(spark, f"{out}/borrowers").withColumn("kind", F.lit("borrowers"))
+    c = text_files.read_calendar_lines(spark, f"{out}/calendar").withColumn("kind", F.lit("calendar"))
+    return b.unionByName(c, allowMissingColumns=True).select("kind", *text_files.BORROWER, "month")
+
+
 def avro_round_trip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write current installments as Avro (enum category) and read them back."""
+    """Write current installments as Avro (enum category) and read them back.
+
+    ``<out_path>-withheld`` counts the rows whose category the schema lacks.
+    """
     path = out_path or run_dir(spark, "avro_round_trip")
-    avro_files.write_loans_avro(inputs.current(spark, data_dir).select(*schemas.LOAN_COLUMNS), path)
-    back = avro_files.read_loans_avro(spark, path)
+    counts = avro_files.write_loans_avro(inputs.current(spark, data_dir).select(*schemas.LOAN_COLUMNS), path)
+    _count_withheld(spark, counts, path)
+    back = avro_files.read_avro(spark, path)
     return back.select("customer_id", "loan_id", "loan_category", "due_date", "payment_date", "payment_amount_in_usd")
 
 
+def spend_avro_round_trip(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write monthly spend as Avro (enum tiers) and read it back.
+
+    ``<out_path>-withheld`` counts the rows that the schema cannot hold, by reason.
+    """
+    path = out_path or run_dir(spark, "spend_avro_round_trip")
+    _count_withheld(spark, avro_files.write_spend_avro(inputs.spend(spark, data_dir), path), path)
+    return avro_files.read_avro(spark, path)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -52,3 +131,20 @@ SELECT 'borrowers' AS kind, concat_ws(', ', trim(customer_id, {WS}), trim(first_
 FROM borrowers
 UNION ALL
 SELECT 'calendar', strftime(strptime(trim(month_start, {WS}), '%d-%m-%Y'), '%d-%m-%Y') FROM month_calendar"""
+SCORE_SOURCE_CSV_SQL = PENALTY_REPORT_SQL
+_SPEND_ROWS = f"""
+SELECT trim(customer_id, {WS}) AS customer_id, trim(first_name, {WS}) AS first_name, trim(last_name, {WS}) AS last_name,
+       trim(spend_rate, {WS}) AS spend_rate, trim(available_money_rate, {WS}) AS available_money_rate,
+       spend_money_in_usd, available_money_in_usd, strptime(trim(month, {WS}), '%d-%m-%Y')::DATE AS month
+FROM monthly_spend"""
+EXPORT_SPEND_CSV_SQL = _SPEND_ROWS
+SPEND_AVRO_ROUND_TRIP_SQL = f"""
+SELECT * REPLACE (strftime(month, '%d-%m-%Y') AS month) FROM ({_SPEND_ROWS})
+WHERE spend_rate IN ('Low', 'Medium', 'High') AND available_money_rate IN ('Low', 'Medium', 'High')
+  AND customer_id IS NOT NULL AND first_name IS NOT NULL AND last_name IS NOT NULL
+  AND spend_money_in_usd IS NOT NULL AND available_money_in_usd IS NOT NULL AND month IS NOT NULL"""
+SCAN_DIMENSION_TEXT_SQL = f"""
+SELECT 'borrowers' AS kind, trim(customer_id, {WS}) AS customer_id, trim(first_name, {WS}) AS first_name,
+       trim(last_name, {WS}) AS last_name, NULL::DATE AS month FROM borrowers
+UNION ALL
+SELECT 'calendar', NULL, NULL, NULL, strptime(trim(month_start, {WS}), '%d-%m-%Y')::DATE FROM month_calendar"""

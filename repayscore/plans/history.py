@@ -6,9 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repayscore.functions import month_of
 from repayscore.operators import analytics
+from repayscore.operators.current import latest_versions
 from repayscore.plans import inputs
-from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, CURRENT_STORED_CATEGORY_CTE, with_ctes
+from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, CURRENT_STORED_CATEGORY_CTE, WS, with_ctes
 from repayscore.sources import tables
 
 
@@ -104,6 +106,23 @@ def hot_borrower_profile(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return analytics.hot_borrowers(typed_installments(spark, data_dir), k)
 
 
+
+def current_spend_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per borrower and month: the statement that arrived last, with how many arrived.
+
+    Statements that arrived together are ordered by available money, spending
+    and tiers, nulls lowest.
+    """
+    s = tables.typed_monthly_spend(tables.read_table(spark, data_dir, "spend_statements"), received=True)
+    s = s.withColumn("month", month_of("month"))
+    order = ["received_at", "available_money_in_usd", "spend_money_in_usd", "spend_rate", "available_money_rate"]
+    arrived = latest_versions(s.select("customer_id", "month", *order), key=("customer_id", "month", "received_at"), order=order[1:], count_as=None)
+    out = latest_versions(arrived, key=("customer_id", "month"), order=order, count_as="statements")
+    return out.select(
+        "customer_id", "month", "spend_rate", "available_money_rate", "spend_money_in_usd", "available_money_in_usd", "received_at", "statements"
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over views named after the tables.
 
@@ -202,3 +221,12 @@ p AS (SELECT month, mi, state AS from_state, lead(mi) OVER w AS nmi, lead(state)
 c AS (SELECT month, from_state, to_state, count(*) AS borrowers FROM p WHERE nmi = mi + 1 GROUP BY 1, 2, 3)
 SELECT month, from_state, to_state, borrowers, borrowers / sum(borrowers) OVER (PARTITION BY month, from_state) AS share
 FROM c"""
+CURRENT_SPEND_STATEMENTS_SQL = f"""
+WITH st AS (
+  SELECT trim(customer_id, {WS}) AS customer_id, date_trunc('month', strptime(trim(month, {WS}), '%d-%m-%Y'))::DATE AS month,
+         trim(spend_rate, {WS}) AS spend_rate, trim(available_money_rate, {WS}) AS available_money_rate,
+         spend_money_in_usd, available_money_in_usd, received_at FROM spend_statements),
+n AS (SELECT customer_id, month, count(DISTINCT received_at) AS statements FROM st GROUP BY 1, 2)
+SELECT st.*, statements FROM st JOIN n USING (customer_id, month)
+QUALIFY row_number() OVER (PARTITION BY customer_id, month ORDER BY received_at DESC, available_money_in_usd DESC NULLS LAST,
+  spend_money_in_usd DESC NULLS LAST, spend_rate DESC NULLS LAST, available_money_rate DESC NULLS LAST) = 1"""

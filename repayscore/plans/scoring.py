@@ -9,7 +9,7 @@ from repayscore.functions import floor_div, month_of
 from repayscore.operators import rules
 from repayscore.plans import inputs
 from repayscore.plans.sql_common import AVAIL_CTE, CURRENT_CTE, with_ctes
-from repayscore.session import run_dir
+from repayscore.session import materialize, run_dir
 from repayscore.sources.report_files import read_report, write_report
 
 
@@ -68,8 +68,12 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_debtor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _debtor_points(_totals(spark, data_dir))
+
+
+def _debtor_points(totals: DataFrame) -> DataFrame:
     p = rules.CODED
-    return _totals(spark, data_dir).select(
+    return totals.select(
         "customer_id",
         "due",
         "paid",
@@ -78,8 +82,12 @@ def rule_debtor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_skipper(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _skipper_points(_totals(spark, data_dir))
+
+
+def _skipper_points(totals: DataFrame) -> DataFrame:
     p = rules.CODED
-    return _totals(spark, data_dir).select(
+    return totals.select(
         "customer_id",
         "missed",
         F.when(F.col("missed") >= p.skipper_min_missed, F.lit(p.skipper_points)).otherwise(0).cast("long").alias("points"),
@@ -87,7 +95,11 @@ def rule_skipper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_late_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _totals(spark, data_dir).select("customer_id", (F.col("late") * rules.CODED.late_points).alias("points"))
+    return _late_points(_totals(spark, data_dir))
+
+
+def _late_points(totals: DataFrame) -> DataFrame:
+    return totals.select("customer_id", (F.col("late") * rules.CODED.late_points).alias("points"))
 
 
 def customer_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +138,7 @@ def union_rule_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sorted_values(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-    """Per key, all values in ascending order, repeats kept.
+    """Per key, all non-null values in ascending order, repeats kept; a key with only nulls gets an empty list.
 
     Values are first counted per (key, value), which folds repeats map-side;
     only the distinct (value, count) pairs are shuffled and gathered, and the
@@ -134,12 +146,17 @@ def _sorted_values(df: DataFrame, keys: list[str], value: str, name: str) -> Dat
     """
     counted = df.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("n"))
     pairs = counted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("p"))
-    expanded = F.flatten(F.transform("p", lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
+    some = F.filter("p", lambda x: x["v"].isNotNull())
+    expanded = F.flatten(F.transform(some, lambda x: F.array_repeat(x["v"], x["n"].cast("int"))))
     return pairs.select(*keys, expanded.alias(name))
 
 
 def cogroup_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Underpaid amounts beside available-money values, per borrower and month."""
+    """Underpaid amounts beside available-money values, per borrower and month.
+
+    A key is there for an underpaid installment or a spend row, also one
+    without a figure; a month in which everything was paid has none of its own.
+    """
     s = inputs.scorable(spark, data_dir)
     under = _sorted_values(
         s.where(F.col("paid") < F.col("due")).withColumn("paid", F.col("paid").cast("int")),
@@ -150,9 +167,7 @@ def cogroup_customer_month(spark: SparkSession, data_dir: str) -> DataFrame:
     sp = inputs.spend(spark, data_dir).select(
         "customer_id", month_of("month").alias("month"), F.col("available_money_in_usd").cast("int").alias("a")
     )
-    avail = _sorted_values(sp.where(F.col("a").isNotNull()), ["customer_id", "month"], "a", "available")
-    keys = sp.select("customer_id", "month").distinct()
-    avail = keys.join(avail, ["customer_id", "month"], "left")
+    avail = _sorted_values(sp, ["customer_id", "month"], "a", "available")
     empty = F.array().cast("array<int>")
     j = under.join(avail, ["customer_id", "month"], "full")
     return j.select(
@@ -173,10 +188,11 @@ def borrower_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def outer_join_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row-grain scorecard from four separate rule tables, outer-joined by
     borrower with missing points filled by 0 (the fused scorecard's twin)."""
+    totals = materialize(_totals(spark, data_dir))
     parts = [
-        rule_debtor(spark, data_dir).select("customer_id", F.col("points").alias("debtor")),
-        rule_skipper(spark, data_dir).select("customer_id", F.col("points").alias("skipper")),
-        rule_late_payment(spark, data_dir).select("customer_id", F.col("points").alias("late_payment")),
+        _debtor_points(totals).select("customer_id", F.col("points").alias("debtor")),
+        _skipper_points(totals).select("customer_id", F.col("points").alias("skipper")),
+        _late_points(totals).select("customer_id", F.col("points").alias("late_payment")),
         rule_not_full_paid_rows(spark, data_dir).select("customer_id", F.col("points").alias("not_full_paid")),
     ]
     joined = parts[0]

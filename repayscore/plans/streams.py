@@ -12,34 +12,45 @@ from repayscore.plans import inputs
 from repayscore.plans.scoring import PENALTY_REPORT_SQL
 from repayscore.plans.sql_common import CURRENT_CTE, LANDING_CTE, with_ctes
 from repayscore.session import run_dir
+from repayscore.sources import tables
 from repayscore.streaming import installments as inst
 from repayscore.streaming import landing as land
 
 
+def stored(data_dir: str, name: str) -> str:
+    """A stored table as a stream's source, whether it is one file or a folder of files.
+
+    A streaming source takes a plain path for a folder; a pattern (here one
+    that matches only the table itself) may name either.
+    """
+    path = tables.table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def streaming_penalty_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_dir(spark, "streaming_penalty_report")
-    s = inst.installment_stream(spark, data_dir, glob="installments.parquet")
+    s = inst.installment_stream(spark, stored(data_dir, "installments"))
     inst.run_penalty_report_stream(spark, s, inputs.available(spark, data_dir), root).awaitTermination()
     return inst.current_report(spark, root)
 
 
 def streaming_late_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_dir(spark, "streaming_late_alerts")
-    s = inst.installment_stream(spark, data_dir, glob="installments.parquet")
+    s = inst.installment_stream(spark, stored(data_dir, "installments"))
     inst.late_alerts_stream(s, root).awaitTermination()
     return inst.current_alerts(spark, root)
 
 
 def streaming_arrival_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_dir(spark, "streaming_arrival_counts")
-    s = inst.installment_stream(spark, data_dir, glob="installments.parquet")
+    s = inst.installment_stream(spark, stored(data_dir, "installments"))
     inst.arrival_counts_stream(s, root).awaitTermination()
     return inst.current_counts(spark, root)
 
 
 def streaming_ingest_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     root = root or run_dir(spark, "streaming_ingest_landing")
-    s = land.landing_stream(spark, data_dir, glob="landing_lines.parquet")
+    s = land.landing_stream(spark, stored(data_dir, "landing_lines"))
     land.run_landing_stream(s, root).awaitTermination()
     return land.loaded(spark, root, "status")
 

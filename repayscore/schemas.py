@@ -88,7 +88,10 @@ MONTHLY_SPEND = _struct(
     [(c, I if c in SPEND_INT_COLUMNS else D if c == "month" else S) for c in SPEND_COLUMNS]
 )
 
+RAW_SPEND_STATEMENTS = T.StructType([*RAW_MONTHLY_SPEND.fields, T.StructField("received_at", TS)])
+
 RAW_SCHEMAS = {
+    "spend_statements": RAW_SPEND_STATEMENTS,
     "installments": RAW_INSTALLMENTS,
     "monthly_spend": RAW_MONTHLY_SPEND,
     "borrowers": BORROWERS,
@@ -144,7 +147,7 @@ SPEND_AVRO_SCHEMA = json.dumps(
             {"name": "spend_rate", "type": _avro_enum("rate1", TIERS)},
             {"name": "available_money_rate", "type": _avro_enum("rate2", TIERS)},
             {"name": "spend_money_in_usd", "type": "int"},
-            {"name": "available_money_in_usd", "type": ["null", "int"], "default": None},
+            {"name": "available_money_in_usd", "type": "int"},
             {"name": "month", "type": "string"},
         ],
     }

@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,3 +60,11 @@ def local_session(app: str = "repayscore", cores: str = "*", shuffle_partitions:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+def job_session(app: str) -> SparkSession:
+    """The session of a submitted job; a local one only when no master is configured."""
+    SparkContext._ensure_initialized()
+    if SparkSession.getActiveSession() or SparkConf().contains("spark.master"):
+        return SparkSession.builder.appName(app).getOrCreate()
+    return local_session(app)

@@ -1,44 +1,48 @@
-"""Installments as Avro records under the source's record schema.
+"""Installments and monthly spend as Avro records under the source's record schemas.
 
-The category is an Avro enum of Personal, Auto and Student, so a row with
-any other value cannot be written: such rows are withheld and counted before
-the write. Dates are day-first text. The Avro module ships with Spark but not
+Categories and tiers are Avro enums, so a row with any other value cannot be
+written: such rows are withheld and counted by reason while the rest is
+written. Dates are day-first text. The Avro module ships with Spark but not
 always under its short name; the file format's class name works everywhere.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore import schemas
 from repayscore.functions import format_day_first
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
-AVRO_COLUMNS = list(schemas.LOAN_COLUMNS)
 
 
-def avro_ready(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split typed installments into (writable rows rendered for the schema, withheld rows)."""
-    ok = F.coalesce(F.col("loan_category").isin(*schemas.LOAN_CATEGORIES), F.lit(False))
-    rendered = loans.where(ok).select(
-        *[
-            format_day_first(c).alias(c) if c in schemas.LOAN_DATE_COLUMNS else F.col(c)
-            for c in AVRO_COLUMNS
-        ]
-    )
-    return rendered, loans.where(~ok)
+def _write(rows: DataFrame, reason: Column, schema: str, path: str, mode: str, reasons: tuple[str, ...]) -> dict[str, int]:
+    """Write the rows without a ``reason`` to withhold them; counts the others in the same pass."""
+    seen = Observation()
+    flagged = rows.withColumn("withheld", reason).observe(seen, *[F.count_if(F.col("withheld") == r).alias(r) for r in reasons])
+    flagged.where("withheld is null").drop("withheld").write.format(AVRO).option("avroSchema", schema).mode(mode).save(path)
+    return dict(seen.get)
 
 
-def write_loans_avro(loans: DataFrame, path: str, mode: str = "append") -> int:
-    """Append (by default) installments as Avro; returns how many rows were withheld."""
-    rendered, withheld = avro_ready(loans)
-    rendered.write.format(AVRO).option("avroSchema", schemas.LOAN_AVRO_SCHEMA).mode(mode).save(path)
-    return withheld.count()
+def write_loans_avro(loans: DataFrame, path: str, mode: str = "append") -> dict[str, int]:
+    """Append (by default) installments as Avro; returns how many rows were withheld, by reason."""
+    rows = loans.select(*[format_day_first(c).alias(c) if c in schemas.LOAN_DATE_COLUMNS else F.col(c) for c in schemas.LOAN_COLUMNS])
+    known = F.coalesce(F.col("loan_category").isin(*schemas.LOAN_CATEGORIES), F.lit(False))
+    return _write(rows, F.when(~known, F.lit("category")), schemas.LOAN_AVRO_SCHEMA, path, mode, ("category",))
 
 
-def read_loans_avro(spark: SparkSession, path: str) -> DataFrame:
-    """Read Avro installments (the embedded schema gives the columns)."""
+def write_spend_avro(spend: DataFrame, path: str, mode: str = "append") -> dict[str, int]:
+    """Append (by default) monthly spend as Avro; no field may be null and tiers are exact."""
+    rows = spend.select(*[format_day_first(c).alias(c) if c == "month" else F.col(c) for c in schemas.SPEND_COLUMNS])
+    empty = F.greatest(*[F.col(c).isNull() for c in schemas.SPEND_COLUMNS])
+    tiers = F.col("spend_rate").isin(*schemas.TIERS) & F.col("available_money_rate").isin(*schemas.TIERS)
+    reason = F.when(empty, F.lit("null")).when(~tiers, F.lit("tier"))
+    return _write(rows, reason, schemas.SPEND_AVRO_SCHEMA, path, mode, ("null", "tier"))
+
+
+def read_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Read Avro records (the embedded schema gives the columns)."""
     return spark.read.format(AVRO).load(path)
 
 

@@ -84,9 +84,9 @@ def typed_installments(
     return _typed(raw, schemas.RAW_INSTALLMENTS, schemas.LOAN_DATE_COLUMNS, columns, keep)
 
 
-def typed_monthly_spend(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Every spend row with text trimmed and the month parsed (strictly)."""
-    return _typed(raw, schemas.RAW_MONTHLY_SPEND, ("month",), columns)
+def typed_monthly_spend(raw: DataFrame, columns: list[str] | None = None, received: bool = False) -> DataFrame:
+    """Every spend row with text trimmed and the month parsed (strictly), and its arrival if ``received``."""
+    return _typed(raw, schemas.RAW_SPEND_STATEMENTS if received else schemas.RAW_MONTHLY_SPEND, ("month",), columns)
 
 
 def loan_terms(spark: SparkSession, data_dir: str) -> DataFrame:

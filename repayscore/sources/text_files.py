@@ -1,7 +1,8 @@
 """Header-less dimension files: the borrower list and the month calendar.
 
 Borrower lines read ``customer_id, first_name, last_name``; calendar lines are
-one ``dd-MM-yyyy`` month start each.
+one ``dd-MM-yyyy`` month start each. A borrower with a comma or a line break in
+a value has no readable line and is withheld.
 """
 
 from __future__ import annotations
@@ -10,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore.functions import format_day_first, parse_day_first, strip_ws
+from repayscore.sources.csv_files import has_no_line
 
 
-def write_borrower_lines(borrowers: DataFrame, path: str, mode: str = "overwrite") -> None:
-    line = F.concat_ws(", ", *[strip_ws(c) for c in ("customer_id", "first_name", "last_name")])
-    borrowers.select(line.alias("value")).write.mode(mode).text(path)
+BORROWER = ("customer_id", "first_name", "last_name")
+
+
+def write_borrower_lines(borrowers: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+    """Write one line per borrower; returns the withheld borrowers."""
+    line = F.concat_ws(", ", *[F.coalesce(strip_ws(c), F.lit("")) for c in BORROWER])
+    borrowers.where(~has_no_line(*BORROWER)).select(line.alias("value")).write.mode(mode).text(path)
+    return borrowers.where(has_no_line(*BORROWER))
 
 
 def write_calendar_lines(calendar: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -24,7 +31,7 @@ def write_calendar_lines(calendar: DataFrame, path: str, mode: str = "overwrite"
 
 def read_borrower_lines(spark: SparkSession, path: str) -> DataFrame:
     parts = F.split(F.col("value"), ",", 3)
-    return spark.read.text(path).select(*[strip_ws(F.get(parts, i)).alias(n) for i, n in enumerate(("customer_id", "first_name", "last_name"))])
+    return spark.read.text(path).select(*[strip_ws(F.get(parts, i)).alias(n) for i, n in enumerate(BORROWER)])
 
 
 def read_calendar_lines(spark: SparkSession, path: str) -> DataFrame:

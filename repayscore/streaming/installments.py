@@ -1,9 +1,9 @@
 """Streaming jobs over installment rows as they arrive.
 
-* :class:`PenaltyReportUpdater` keeps the penalty report current: each
-  micro-batch merges its installment versions into the current history
-  (latest arrival per loan and due date wins) and rescores only the
-  borrowers that the batch touched.
+* :class:`PenaltyReportUpdater` keeps the penalty report current. Each batch
+  subtracts the installment versions that it replaces from the borrowers'
+  monthly sums and adds the new ones; only the buckets of loans and borrowers
+  that it touches are rewritten, so its cost follows the batch.
 * :func:`late_alerts_stream` keeps, in Spark's state store, the latest
   version of each installment and the arrival of its first late version;
   alerts are retracted when a correction makes the installment on time.
@@ -15,25 +15,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from repayscore import schemas
+from repayscore.functions import require_text
 from repayscore.operators import rules
 from repayscore.operators.current import latest_versions, scorable_installments
 from repayscore.sources import tables
 from repayscore.streaming import versions
 
-CURRENT_COLUMNS = list(schemas.LOAN_COLUMNS) + ["received_at"]
-CURRENT_SCHEMA = T.StructType(schemas.LOANS.fields + [T.StructField("received_at", T.TimestampType(), True)])
+SCORING_COLUMNS = ["customer_id", "loan_id", "due_amount_in_usd", "due_date", "payment_date", "payment_amount_in_usd", "received_at"]
+CURRENT = (
+    "customer_id string, loan_id string, due_amount_in_usd int, due_date date, payment_date date, "
+    "payment_amount_in_usd int, received_at timestamp"
+)
 
 
-def installment_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Raw installment rows read as a stream of Parquet files under ``source``."""
+def installment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw installment rows read as a stream of the Parquet files at ``source``."""
     r = spark.readStream.schema(schemas.RAW_INSTALLMENTS)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(source)
@@ -44,34 +43,39 @@ def _late(c_pay="payment_date", c_due="due_date"):
 
 
 class PenaltyReportUpdater:
-    """``foreachBatch`` handler that maintains the current history and the report."""
+    """``foreachBatch`` handler that maintains the current history, monthly sums and the report."""
 
-    def __init__(self, avail: DataFrame, root: str):
+    def __init__(self, avail: DataFrame, root: str, buckets: int = 32):
         self.avail = avail
         self.root = root
+        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_id = versions.last_committed(spark, self.root, before=batch_id)
-        empty_cur = spark.createDataFrame([], CURRENT_SCHEMA)
-        prev = versions.read_version(spark, self.root, "current", prev_id, empty_cur)
-        typed = tables.typed_installments(batch).select(*CURRENT_COLUMNS)
-        cur = latest_versions(prev.unionByName(typed), count_as=None).select(*CURRENT_COLUMNS)
-        versions.write_batch(cur, self.root, "current", batch_id)
-        cur = spark.read.parquet(versions.batch_path(self.root, "current", batch_id))
-
-        keys = typed.select("loan_id", "due_date").distinct()
-        touched = typed.select("customer_id").unionByName(
-            prev.join(keys, ["loan_id", "due_date"], "left_semi").select("customer_id")
-        ).distinct()
-        scorable = scorable_installments(cur).join(touched, "customer_id", "left_semi")
-        avail = self.avail.join(touched, "customer_id", "left_semi")
-        fresh = rules.penalty_report(rules.scorecard(scorable, avail, rules.CODED))
-        empty_rep = spark.createDataFrame([], schemas.REPORT)
-        old = versions.read_version(spark, self.root, "report", prev_id, empty_rep)
-        report = old.join(touched, "customer_id", "left_anti").unionByName(fresh)
-        versions.write_batch(report, self.root, "report", batch_id)
-        versions.commit(spark, self.root, batch_id)
+        state = versions.Buckets.at(batch.sparkSession, self.root, before=batch_id, count=self.buckets)
+        typed = tables.typed_installments(batch, SCORING_COLUMNS)
+        typed = typed.withColumns({c: require_text(c, c) for c in ("customer_id", "loan_id")})
+        new = latest_versions(typed, count_as=None).persist()
+        loans = state.touched(new, "loan_id")
+        stored = state.read("current", CURRENT, loans)
+        keys = new.select("loan_id", "due_date")
+        replaced = stored.join(keys, ["loan_id", "due_date"], "left_semi")
+        merged = latest_versions(replaced.unionByName(new), count_as=None).persist()
+
+        change = rules.month_facts(scorable_installments(merged))
+        change = change.unionByName(rules.month_facts(scorable_installments(replaced), sign=-1))
+        change = rules.add_facts(change).persist()
+        borrowers = state.touched(change, "customer_id")
+        facts = rules.add_facts(state.read("facts", rules.FACTS, borrowers).unionByName(change))
+
+        kept = stored.join(keys, ["loan_id", "due_date"], "left_anti")
+        state.replace(kept.unionByName(merged), "current", "loan_id", loans, batch_id)
+        state.replace(facts, "facts", "customer_id", borrowers, batch_id)
+        avail = self.avail.where(state.of("customer_id").isin(borrowers))
+        card = rules.scorecard_of_facts(state.read("facts", rules.FACTS, borrowers), avail)
+        state.replace(rules.penalty_report(card), "report", "customer_id", borrowers, batch_id)
+        state.commit(batch_id)
+        for df in (new, merged, change):
+            df.unpersist()
 
 
 def run_penalty_report_stream(
@@ -87,9 +91,7 @@ def run_penalty_report_stream(
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
     """The report as of the last committed batch."""
-    return versions.read_version(
-        spark, root, "report", versions.last_committed(spark, root), spark.createDataFrame([], schemas.REPORT)
-    )
+    return versions.Buckets.at(spark, root).read("report", schemas.REPORT)
 
 
 class AlertMerger:
@@ -101,9 +103,9 @@ class AlertMerger:
         self.root = root
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        prev_id = versions.last_committed(spark, self.root, before=batch_id)
-        old = versions.read_version(spark, self.root, "alerts", prev_id, spark.createDataFrame([], self.SCHEMA))
+        updated = updated.persist()  # the state step behind it runs once
+        state = versions.Buckets.at(updated.sparkSession, self.root, before=batch_id)
+        loans = state.touched(updated, "loan_id")
         late_now = updated.where(_late("latest.payment_date", "due_date")).select(
             "loan_id",
             "due_date",
@@ -111,11 +113,11 @@ class AlertMerger:
             F.datediff("latest.payment_date", "due_date").cast("int").alias("days_late"),
             F.col("first_late_at").alias("alerted_at"),
         )
-        alerts = old.join(updated.select("loan_id", "due_date"), ["loan_id", "due_date"], "left_anti").unionByName(
-            late_now
-        )
-        versions.write_batch(alerts, self.root, "alerts", batch_id)
-        versions.commit(spark, self.root, batch_id)
+        old = state.read("alerts", self.SCHEMA, loans)
+        kept = old.join(updated.select("loan_id", "due_date"), ["loan_id", "due_date"], "left_anti")
+        state.replace(kept.unionByName(late_now), "alerts", "loan_id", loans, batch_id)
+        state.commit(batch_id)
+        updated.unpersist()
 
 
 def late_alerts_stream(stream: DataFrame, root: str, available_now: bool = True):
@@ -135,9 +137,7 @@ def late_alerts_stream(stream: DataFrame, root: str, available_now: bool = True)
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return versions.read_version(
-        spark, root, "alerts", versions.last_committed(spark, root), spark.createDataFrame([], AlertMerger.SCHEMA)
-    )
+    return versions.Buckets.at(spark, root).read("alerts", AlertMerger.SCHEMA)
 
 
 def arrival_counts_stream(stream: DataFrame, root: str, available_now: bool = True):

@@ -2,8 +2,9 @@
 
 Landing lines arrive as a stream of Parquet files (file_name, line_no, line,
 landed_at). Each micro-batch judges its lines with the same rules as the
-batch loaders, skips any landing file already loaded by an earlier batch
-(recorded in a ledger table), and writes accepted loan rows, accepted spend
+batch loaders, skips any line already loaded by an earlier batch (recorded in a
+ledger by file name and line number, as one file's lines may come in several
+batches), and writes accepted loan rows, accepted spend
 rows, the quarantine and a per-line status table for the batch.
 """
 
@@ -17,19 +18,15 @@ from repayscore.operators import landing
 from repayscore.streaming import versions
 
 
-def landing_stream(
-    spark: SparkSession, source: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     r = spark.readStream.schema(schemas.LANDING_LINES)
-    if glob:
-        r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
     return r.parquet(source)
 
 
 class LandingLoader:
-    """``foreachBatch`` handler: judge lines, drop already-loaded files, write outputs."""
+    """``foreachBatch`` handler: judge lines, drop those already loaded, write outputs."""
 
     def __init__(self, root: str):
         self.root = root
@@ -38,17 +35,17 @@ class LandingLoader:
         spark = batch.sparkSession
         prev_id = versions.last_committed(spark, self.root, before=batch_id)
         if prev_id is None:
-            seen = spark.createDataFrame([], "file_name string")
+            seen = spark.createDataFrame([], "file_name string, line_no int")
         else:
-            seen = versions.read_all_batches(spark, self.root, "ledger", prev_id).select("file_name")
-        lines = batch.join(seen, "file_name", "left_anti")
+            seen = versions.read_all_batches(spark, self.root, "ledger", prev_id)
+        lines = batch.dropDuplicates(["file_name", "line_no"]).join(seen, ["file_name", "line_no"], "left_anti")
         judged = landing.judge_lines(lines).persist()
         versions.write_batch(landing.accepted_loans(judged), self.root, "loans", batch_id)
         versions.write_batch(landing.accepted_spend(judged), self.root, "monthly_spend", batch_id)
         versions.write_batch(landing.quarantine(judged), self.root, "quarantine", batch_id)
         status = judged.where(F.col("status") != "skipped").select("file_name", "line_no", "kind", "status")
         versions.write_batch(status, self.root, "status", batch_id)
-        versions.write_batch(lines.select("file_name").distinct(), self.root, "ledger", batch_id)
+        versions.write_batch(judged.select("file_name", "line_no"), self.root, "ledger", batch_id)
         judged.unpersist()
         versions.commit(spark, self.root, batch_id)
 

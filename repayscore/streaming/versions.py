@@ -1,9 +1,22 @@
-"""Per-batch versioned outputs of streaming jobs and their commit table."""
+"""Versioned outputs of streaming jobs: what each batch wrote, and which version counts.
+
+A batch writes its output into a folder of its own and is committed by one
+record written last, so a batch that is replayed after a failure rewrites its
+own folder and counts once. Large tables are kept in buckets: a batch writes
+only the buckets that it changes, and its commit record lists for every bucket
+the batch that wrote it last.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, field
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+COMMIT = "batch_id long, buckets map<string, long>"
 
 
 def batch_path(root: str, table: str, batch_id: int) -> str:
@@ -15,21 +28,29 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, table, batch_id))
 
 
-def commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.range(1).select(F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
-        batch_path(root, "_commits", batch_id)
-    )
+def commit(spark: SparkSession, root: str, batch_id: int, buckets: dict[str, int] | None = None) -> None:
+    record = spark.createDataFrame([(batch_id, buckets or {})], COMMIT)
+    record.coalesce(1).write.mode("overwrite").parquet(batch_path(root, "_commits", batch_id))
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """All commit records, or None before the first; a record that cannot be read fails the job."""
+    try:
+        return spark.read.schema(COMMIT).parquet(f"{root}/_commits")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
     """Highest committed batch id (below ``before`` if given), or None."""
-    try:
-        c = spark.read.parquet(f"{root}/_commits")
-    except Exception:
+    c = _commits(spark, root)
+    if c is None:
         return None
     if before is not None:
         c = c.where(F.col("batch_id") < before)
-    return c.agg(F.max("batch_id")).collect()[0][0]
+    return c.agg(F.max("batch_id")).first()[0]
 
 
 def read_version(spark: SparkSession, root: str, table: str, batch_id: int | None, empty: DataFrame) -> DataFrame:
@@ -43,3 +64,45 @@ def read_all_batches(spark: SparkSession, root: str, table: str, upto: int | Non
     """Union of a table's per-batch outputs for committed batches up to ``upto``."""
     df = spark.read.parquet(f"{root}/{table}")
     return df.where(F.col("batch") <= F.lit(upto if upto is not None else -1)).drop("batch")
+
+
+@dataclass
+class Buckets:
+    """The bucketed tables under ``root`` as of one commit: ``table/bucket`` -> batch that wrote it."""
+
+    spark: SparkSession
+    root: str
+    count: int = 32
+    written: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, before: int | None = None, count: int = 32) -> Buckets:
+        last = last_committed(spark, root, before)
+        if last is None:
+            return cls(spark, root, count)
+        return cls(spark, root, count, _commits(spark, root).where(F.col("batch_id") == last).first()["buckets"])
+
+    def of(self, key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(self.count))
+
+    def touched(self, df: DataFrame, key: str) -> list[int]:
+        return [r[0] for r in df.select(self.of(key)).distinct().collect()]
+
+    def read(self, table: str, schema: str | StructType, buckets: list[int] | None = None) -> DataFrame:
+        """A table's rows, or only those in ``buckets``."""
+        wanted = range(self.count) if buckets is None else buckets
+        found = [f"{batch_path(self.root, table, self.written[k])}/bucket={b}" for b in wanted if (k := f"{table}/{b}") in self.written]
+        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
+
+    def replace(self, df: DataFrame, table: str, key: str, buckets: list[int], batch_id: int) -> None:
+        """Write the new content of ``buckets``; the others keep the files they have."""
+        path = batch_path(self.root, table, batch_id)
+        df.withColumn("bucket", self.of(key)).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        full = self.spark.read.schema(StructType([*df.schema.fields, StructField("bucket", IntegerType())])).parquet(path)
+        kept = {r[0] for r in full.select("bucket").distinct().collect()}
+        for b in buckets:
+            self.written.pop(f"{table}/{b}", None)
+        self.written |= {f"{table}/{b}": batch_id for b in kept}
+
+    def commit(self, batch_id: int) -> None:
+        commit(self.spark, self.root, batch_id, self.written)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("installments", "monthly_spend", "borrowers", "loan_terms", "landing_lines", "month_calendar",
+TABLES = ("installments", "monthly_spend", "spend_statements", "borrowers", "loan_terms", "landing_lines", "month_calendar",
           "orders", "lineitem", "customer")
 
 

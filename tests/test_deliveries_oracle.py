@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from repayscore.operators import landing, merge
-from repayscore.plans import deliveries, inputs, scoring
+from repayscore.plans import deliveries, inputs
+from repayscore.streaming import versions
 from tests.oracle import assert_same
 
 CASES = [
@@ -56,15 +57,19 @@ def test_upserts_are_idempotent(spark, data_root):
     assert sorted(spend_once.collect()) == sorted(spend_twice.collect())
 
 
-def test_refresh_equals_full_rescore(spark, data_root):
+def test_stored_scorecard_equals_full_rescore(spark, data_root, scratch):
     data_dir = f"{data_root}/odd"
-    stored = scoring.customer_scorecard(spark, data_dir)
-    affected = deliveries.affected_borrowers(spark, data_dir)
-    refreshed = merge.refresh_scorecard(stored, deliveries.rescore_affected_borrowers(spark, data_dir), affected)
-    full = deliveries.rescored(spark, data_dir)
-    assert sorted(refreshed.collect()) == sorted(full.collect())
-    again = merge.refresh_scorecard(refreshed, deliveries.rescore_affected_borrowers(spark, data_dir), affected)
-    assert sorted(again.collect()) == sorted(refreshed.collect())
+    full = sorted(deliveries.rescored(spark, data_dir).collect())
+    for _ in range(2):
+        deliveries.rescore_affected_borrowers(spark, data_dir, scratch)
+        assert sorted(deliveries.stored_scorecard(spark, scratch).collect()) == full
+
+
+def test_merged_history_replaces_itself(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    first = sorted(deliveries.upsert_installments(spark, data_dir, scratch).collect(), key=str)
+    assert sorted(deliveries.upsert_installments(spark, data_dir, scratch).collect(), key=str) == first
+    assert versions.last_committed(spark, scratch) == 1
 
 
 def test_header_scan_binds_by_name(spark, scratch):

@@ -13,7 +13,10 @@ from repayscore.sources import avro_files, csv_files, text_files
 from tests.oracle import assert_same
 
 
-@pytest.mark.parametrize("name", ["export_loans_csv", "avro_round_trip", "export_dimension_text"])
+@pytest.mark.parametrize("name", [
+    "export_loans_csv", "export_spend_csv", "score_source_csv", "avro_round_trip", "spend_avro_round_trip",
+    "export_dimension_text", "scan_dimension_text",
+])
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
@@ -54,23 +57,41 @@ def test_csv_reads_dirty_values(spark, scratch):
     assert str(rows["abd"].payment_date) == "2021-02-01"
 
 
-def test_avro_enum_append_and_nine_field_records(spark, sf001, scratch):
+def test_avro_appends_and_counts_withheld_rows(spark, sf001, scratch):
     path = f"{scratch}/avro"
     loans = inputs.current(spark, sf001).select(*csv_files.schemas.LOAN_COLUMNS)
-    bad = loans.limit(1).withColumn("loan_category", F.lit("Boat"))
-    withheld = avro_files.write_loans_avro(loans.unionByName(bad), path)
-    assert withheld >= 1
-    n1 = avro_files.read_loans_avro(spark, path).count()
-    avro_files.write_loans_avro(loans, path)
-    assert avro_files.read_loans_avro(spark, path).count() == 2 * n1
-    nine = f"{scratch}/nine"
-    loans.drop("payment_amount_in_usd").withColumn("due_date", F.col("due_date").cast("string")).withColumn(
-        "payment_date", F.col("payment_date").cast("string")
-    ).write.format(avro_files.AVRO).save(nine)
-    back = avro_files.read_loans_avro(spark, nine)
-    assert back.count() > 0
-    with pytest.raises(ValueError):
-        avro_files.require_scorable(back)
+    known = loans.where(F.col("loan_category").isin("Personal", "Auto", "Student"))
+    bad = known.limit(1).withColumn("loan_category", F.lit("Boat"))
+    assert avro_files.write_loans_avro(known.unionByName(bad), path) == {"category": 1}
+    n1 = avro_files.read_avro(spark, path).count()
+    avro_files.write_loans_avro(known, path)
+    assert avro_files.read_avro(spark, path).count() == 2 * n1 == 2 * known.count()
+
+
+def test_spend_that_avro_cannot_hold_is_counted_by_reason(spark, sf001, scratch):
+    one = inputs.spend(spark, sf001).where("available_money_in_usd is not null").limit(1)
+    rows = one.unionByName(one.withColumn("spend_rate", F.lit("low"))).unionByName(one.withColumn("first_name", F.lit(None).cast("string")))
+    assert avro_files.write_spend_avro(rows, f"{scratch}/spend") == {"null": 1, "tier": 1}
+    assert avro_files.read_avro(spark, f"{scratch}/spend").count() == 1
+
+
+# Made-up values that the file layout cannot hold, and an empty name that it can.
+@pytest.mark.parametrize(("name", "written"), [("Lee, Jr", 0), ("Lee\nJr", 0), ("Lee\rJr", 0), ("", 1), ("Łi 李", 1)])
+def test_csv_withholds_what_has_no_line(spark, sf001, scratch, name, written):
+    loans = inputs.current(spark, sf001).select(*csv_files.schemas.LOAN_COLUMNS)
+    one = loans.limit(1).withColumn("last_name", F.lit(name))
+    withheld = csv_files.write_loans_csv(one, f"{scratch}/loans")
+    assert withheld.count() == 1 - written
+    assert [r.last_name for r in csv_files.read_loans_csv(spark, f"{scratch}/loans").collect()] == [name] * written
+
+
+def test_loan_files_without_payment_amounts_are_refused(spark, sf001, scratch):
+    os.makedirs(f"{scratch}/nine")
+    with open(f"{scratch}/nine/part.csv", "w", encoding="utf-8") as fh:
+        fh.write(", ".join(csv_files.schemas.LOAN_COLUMNS[:-1]) + "\n1,Ann,Lee,abc,Auto,6,100,03-02-2021,3-02-2021\n")
+    exports.export_spend_csv(spark, sf001, f"{scratch}/spend")
+    with pytest.raises(Exception, match="field_count"):
+        exports.score_csv_files(spark, f"{scratch}/nine", f"{scratch}/spend", f"{scratch}/report")
 
 
 def test_avro_rejects_unknown_category_when_forced(spark, scratch):

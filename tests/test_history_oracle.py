@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from repayscore.plans import history, rankings
+from repayscore.plans import audits, history, rankings
 from tests.oracle import assert_same, duck
 
 CASES = [
+    (audits, "arrears_ageing", audits.ARREARS_AGEING_SQL),
     (history, "typed_installments", history.TYPED_INSTALLMENTS_SQL),
     (history, "current_installments", history.CURRENT_INSTALLMENTS_SQL),
+    (history, "current_spend_statements", history.CURRENT_SPEND_STATEMENTS_SQL),
     (history, "flag_late", history.FLAG_LATE_SQL),
     (history, "filter_missed", history.FILTER_MISSED_SQL),
     (history, "filter_underpaid", history.FILTER_UNDERPAID_SQL),

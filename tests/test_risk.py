@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from repayscore.operators import risk, spend
 from repayscore.plans import inputs
+from repayscore.sources import tables
 from tests.oracle import duck
 from repayscore.plans.sql_common import CURRENT_CTE, with_ctes
 
@@ -15,14 +16,18 @@ def test_holdout_auc_and_coverage(spark, sf01):
     model, assembled = risk.fit(feats, holdout_months=6)
     assert model.train_rows > 0 and model.holdout_rows > 0
     assert model.holdout_auc > 0.55
-    scores = risk.score_active(model, assembled)
+    rows = tables.typed_installments(tables.read_installments(spark, sf01))
+    scores = risk.score_active(model, assembled, risk.last_due_months(rows))
     rows = scores.collect()
     assert all(0.0 < r.p_late < 1.0 for r in rows)
     active = duck(sf01).execute(
         with_ctes(CURRENT_CTE)
-        + """ SELECT count(DISTINCT customer_id) FROM cur WHERE payment_amount_in_usd IS NOT NULL
-              AND date_trunc('month', due_date) = (SELECT max(date_trunc('month', due_date)) FROM cur
-                                                   WHERE payment_amount_in_usd IS NOT NULL)"""
+        + """, seen AS (SELECT customer_id, max(date_trunc('month', due_date)) AS latest FROM cur
+                        WHERE payment_amount_in_usd IS NOT NULL GROUP BY 1),
+              loan AS (SELECT customer_id, loan_id, min(date_trunc('month', due_date)) AS first, max(nr_of_months) AS n
+                       FROM typed GROUP BY 1, 2)
+              SELECT count(DISTINCT customer_id) FROM seen JOIN loan USING (customer_id)
+              WHERE first + to_months(CAST(n - 1 AS INT)) > latest"""
     ).fetchone()[0]
     assert len(rows) == active == len({r.customer_id for r in rows})
 
@@ -54,6 +59,22 @@ def test_features_by_brute_force(spark):
     assert f[4].missed_3m == 1.0 and f[4].label is None
 
 
+def test_only_borrowers_with_installments_to_come_are_scored(spark):
+    # Made-up loans: "open" and "early" run on, "done" has had its last installment.
+    rows = [("open", "a", m, 12) for m in range(1, 7)] + [("early", "b", m, 12) for m in range(1, 8)]
+    rows += [("done", "c", m, 6) for m in range(1, 7)]
+    days = spark.createDataFrame(rows, "customer_id string, loan_id string, m int, nr_of_months int")
+    days = days.withColumn("due_date", F.make_date(F.lit(2021), "m", F.lit(22)))
+    s = days.select(
+        "customer_id", "loan_id", "due_date", F.trunc("due_date", "month").alias("month"),
+        F.lit(100).alias("due"), F.lit(100).alias("paid"), (F.col("m") % 2 == 0).alias("late"),
+    )
+    sp = spark.createDataFrame([], "customer_id string, month date, spend_money_in_usd int, available_money_in_usd int")
+    model, assembled = risk.fit(risk.month_features(s, sp), holdout_months=2)
+    got = {r.customer_id: r.as_of_month.month for r in risk.score_active(model, assembled, risk.last_due_months(days)).collect()}
+    assert got == {"open": 6, "early": 7}
+
+
 def test_calibration_deciles(spark, sf01):
     from repayscore.plans import risk as risk_jobs
 

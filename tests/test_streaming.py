@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repayscore.plans import deliveries, scoring, streams
 from repayscore.streaming import installments as inst
 from repayscore.streaming import landing as land
+from repayscore.streaming import versions
 from tests.oracle import assert_same
 
 
@@ -99,19 +100,50 @@ def test_registered_stream_jobs(spark, sf001):
     assert_same(streams.streaming_ingest_landing(spark, sf001), streams.STREAMING_INGEST_LANDING_SQL, sf001)
 
 
-def test_incremental_report_survives_restarts(spark, data_root, scratch):
-    """The state-store report equals the batch report after stops and
-    restarts, with corrections arriving in later batches."""
-    from repayscore.streaming import incremental
-
-    data_dir = f"{data_root}/odd"
-    slices = _split_by_arrival(spark, f"{data_dir}/installments.parquet", "received_at", f"{scratch}/slices", 3)
-    source, root = f"{scratch}/source", f"{scratch}/out"
-    avail = scoring.inputs.available(spark, data_dir)
-    for upto in (1, 2, 3, 3):
-        _stage(slices, source, upto)
-        incremental.run_incremental_report(
-            spark, inst.installment_stream(spark, source, max_files_per_trigger=1), avail, root
-        ).awaitTermination()
-    got = sorted(inst.current_report(spark, root).collect())
-    assert got == sorted(scoring.penalty_report_rows(spark, data_dir).collect())
+def _as_folders(spark, data_dir, out, names, parts=3):
+    for name in names:
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(parts).write.parquet(f"{out}/{name}.parquet")
+    return out
+
+
+def test_tables_stored_as_folders_are_read_whole(spark, sf001, scratch):
+    folder = _as_folders(spark, sf001, f"{scratch}/data", ["installments", "monthly_spend", "landing_lines"])
+    assert_same(streams.streaming_penalty_report(spark, folder), streams.STREAMING_PENALTY_REPORT_SQL, sf001)
+    assert_same(streams.streaming_late_alerts(spark, folder), streams.STREAMING_LATE_ALERTS_SQL, sf001)
+    assert_same(streams.streaming_arrival_counts(spark, folder), streams.STREAMING_ARRIVAL_COUNTS_SQL, sf001)
+    assert_same(streams.streaming_ingest_landing(spark, folder), streams.STREAMING_INGEST_LANDING_SQL, sf001)
+
+
+def test_a_landing_file_split_over_batches_is_loaded_whole_and_once(spark, sf001, scratch):
+    source = _as_folders(spark, sf001, f"{scratch}/data", ["landing_lines"]) + "/landing_lines.parquet"
+    for _ in range(2):
+        land.run_landing_stream(land.landing_stream(spark, source, max_files_per_trigger=1), f"{scratch}/out").awaitTermination()
+    assert_same(land.loaded(spark, f"{scratch}/out", "status"), streams.STREAMING_INGEST_LANDING_SQL, sf001)
+
+
+def test_an_unreadable_commit_stops_the_job(spark, scratch):
+    versions.commit(spark, scratch, 0)
+    assert versions.last_committed(spark, scratch) == 0
+    assert versions.last_committed(spark, f"{scratch}/new") is None
+    for name in os.listdir(f"{scratch}/_commits/batch=0"):
+        if name.endswith(".parquet"):
+            with open(f"{scratch}/_commits/batch=0/{name}", "wb") as f:
+                f.write(b"deliberately damaged for the test")
+            os.unlink(f"{scratch}/_commits/batch=0/.{name}.crc")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        versions.last_committed(spark, scratch)
+
+
+def test_a_small_batch_rewrites_only_what_it_touches(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/installments.parquet")
+    avail = scoring.inputs.available(spark, sf001)
+    update = inst.PenaltyReportUpdater(avail, scratch)
+    update(rows, 0)
+    one = rows.limit(1).withColumn("received_at", F.expr("received_at + interval 9 years")).withColumn("payment_amount_in_usd", F.lit(0))
+    update(one, 1)
+    after = versions.Buckets.at(spark, scratch).written
+    assert sum(batch == 1 for batch in after.values()) <= 3 < len(after)
+    both = rows.unionByName(one)
+    both.write.parquet(f"{scratch}/data/installments.parquet")
+    spark.read.parquet(f"{sf001}/monthly_spend.parquet").write.parquet(f"{scratch}/data/monthly_spend.parquet")
+    assert sorted(inst.current_report(spark, scratch).collect()) == sorted(scoring.penalty_report_rows(spark, f"{scratch}/data").collect())
