@@ -76,16 +76,18 @@ class ChunkTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        self._keys, self._entries = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)  # sorted by key
         self._ids = np.array([END_OF_TEXT], dtype=np.uint32)
         self._starts, self._lengths = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
 
-    def _learn(self, keys: list[int], chunks: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
         found = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         lengths = np.array([len(x) for x in found], dtype=np.int64)
         new = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(lengths.sum()))
         first = len(self._lengths)
-        self._known.update(zip(keys, range(first, first + len(keys)), strict=True))
+        at = np.searchsorted(self._keys, keys)
+        self._entries = np.insert(self._entries, at, np.arange(first, first + len(keys)))
+        self._keys = np.insert(self._keys, at, keys)
         self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
         self._lengths = np.concatenate([self._lengths, lengths])
         self._ids = np.concatenate([self._ids, new])
@@ -99,14 +101,13 @@ class ChunkTokenizer:
         ends = np.append(starts[1:], len(data))
         keys = PrefixHash(BYTE_VALUES[data]).slices(starts, ends)
         distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED:
+        if len(self._keys) > REMEMBERED:
             self._forget()
-        names = distinct.tolist()
-        new = [i for i, k in enumerate(names) if k not in self._known]
-        if new:
+        new = np.flatnonzero(~np.isin(distinct, self._keys, assume_unique=True))
+        if len(new):
             whole = data.tobytes()
-            self._learn([names[i] for i in new], [whole[starts[i] : ends[i]].decode() for i in first[new]])
-        entry = np.array([self._known[k] for k in names], dtype=np.int64)[place]
+            self._learn(distinct[new], [whole[starts[i] : ends[i]].decode() for i in first[new]])
+        entry = self._entries[np.searchsorted(self._keys, distinct)][place]
         per_text = np.searchsorted(starts, block.offsets)
         entry = np.insert(entry, per_text[1:], 0)  # entry 0 is the end mark
         offsets = per_text + np.arange(len(per_text))
