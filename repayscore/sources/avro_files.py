@@ -8,21 +8,21 @@ always under its short name; the file format's class name works everywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore import schemas
 from repayscore.functions import format_day_first
+from repayscore.session import materialize
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def _write(rows: DataFrame, reason: Column, schema: str, path: str, mode: str, reasons: tuple[str, ...]) -> dict[str, int]:
-    """Write the rows without a ``reason`` to withhold them; counts the others in the same pass."""
-    seen = Observation()
-    flagged = rows.withColumn("withheld", reason).observe(seen, *[F.count_if(F.col("withheld") == r).alias(r) for r in reasons])
+    """Write the rows without a ``reason`` to withhold them and count the others, from one computation of ``rows``."""
+    flagged = materialize(rows.withColumn("withheld", reason))
     flagged.where("withheld is null").drop("withheld").write.format(AVRO).option("avroSchema", schema).mode(mode).save(path)
-    return dict(seen.get)
+    return flagged.agg(*[F.count_if(F.col("withheld") == r).alias(r) for r in reasons]).first().asDict()
 
 
 def write_loans_avro(loans: DataFrame, path: str, mode: str = "append") -> dict[str, int]:
