@@ -20,10 +20,20 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts in none of the languages; ``lang`` becomes the prediction."""
-    found = language_id.identify(docs).where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    kept = docs.join(found.select("doc_id", "lang_pred").distinct(), "doc_id")
-    return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Drop texts without letters and texts in none of the languages; ``lang`` becomes the prediction.
+
+    The later stages know documents by their id, so each gets one of its own here. Rows with the same id and text
+    become one. A text without an id, and every further text under an id already taken, gets an id made from
+    its content, above 2**62: where it copies a document that has an id, that one is kept.
+    """
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    found = language_id.identify(rows.select(F.col("row_key").alias("doc_id"), "text", "lang"))
+    found = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
+    found = found.select(F.col("doc_id").alias("row_key"), "lang_pred").distinct()
+    owners = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_key").alias("row_key")).select("row_key", F.lit(True).alias("owner"))
+    made = F.shiftrightunsigned("row_key", 2).bitwiseOR(F.lit(1 << 62))
+    kept = rows.dropDuplicates(["row_key"]).join(found, "row_key").join(owners, "row_key", "left")
+    return kept.withColumns({"lang": F.col("lang_pred"), "doc_id": F.when(F.col("owner"), F.col("doc_id")).otherwise(made)}).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

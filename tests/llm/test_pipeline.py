@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -21,5 +22,22 @@ def test_stages_keep_the_columns_and_clean_documents(spark, sf001):
     assert np.frombuffer(packed.ids[0], dtype="<u4").size == packed.length[0]
 
 
+def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, sf001).checkpoint()
+    whole = kept.join(docs.select("doc_id", "text"), ["doc_id", "text"], "left_semi").where("size(split(text, ' ')) > 60").orderBy("doc_id")
+    twice, nameless, renamed, taken = (r.doc_id for r in whole.limit(4).collect())
+    doc_id = F.when(F.col("doc_id") == nameless, None).when(F.col("doc_id") == renamed, taken).otherwise(F.col("doc_id"))
+    changed = docs.union(docs.where(F.col("doc_id").isin(twice, nameless))).withColumn("doc_id", doc_id)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        changed = stage(spark, changed, sf001).checkpoint()
+    texts = [r.text for r in whole.limit(4).collect()]
+    found = changed.where(F.col("text").isin(texts)).collect()
+    assert sorted(r.text for r in found) == sorted(texts)
+    assert len({r.doc_id for r in found} - {None}) == 4 and {twice, taken} < {r.doc_id for r in found}
+
+
 def test_run_returns_the_last_stage(spark, sf001):
     assert "sequence_id" in corpus_pipeline.run(spark, sf001).columns
