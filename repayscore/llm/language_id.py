@@ -58,9 +58,13 @@ def folded(data: np.ndarray) -> np.ndarray:
 def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a block as integers, and the number before each text's first.
 
-    Grams that cross a text's end or hold two blanks in a row are left out.
+    Each text has a blank before and after it, so that short words have n-grams too. Grams that hold two blanks in
+    a row are left out, and with them those that cross a text's end.
     """
-    b = folded(block.data)
+    number = np.arange(len(block) + 1)
+    offsets = block.offsets + 2 * number
+    b = np.full(offsets[-1], 32, dtype=np.uint8)
+    b[np.arange(len(block.data)) + np.repeat(2 * number[:-1] + 1, np.diff(block.offsets))] = folded(block.data)
     if len(b) < GRAM:
         return np.zeros(0, dtype=np.uint32), np.zeros(len(block) + 1, dtype=np.int64)
     n = len(b) - GRAM + 1
@@ -70,11 +74,9 @@ def grams(block: Block) -> tuple[np.ndarray, np.ndarray]:
     blank = b == 32
     double = blank[:-1] & blank[1:]
     good = ~(double[:n] | double[1 : n + 1] | double[2 : n + 2])
-    for cut in block.offsets[1:-1]:
-        good[max(0, cut - GRAM + 1) : cut] = False
     before = np.zeros(n + 1, dtype=np.int64)
     np.cumsum(good, out=before[1:])
-    return value[good], before[np.minimum(block.offsets, n)]
+    return value[good], before[np.minimum(offsets, n)]
 
 
 def slots(gram: np.ndarray, size: int, probes: int) -> list[np.ndarray]:

@@ -62,6 +62,14 @@ def test_language_is_found_for_texts_not_learned(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_language_of_short_words(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("ka de mi", "aa"), ("lo re su", "bb")] * 20)]
+    docs = spark.createDataFrame([*rows, (100, "De.", None), (101, "Re.", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in language_id.identify(docs).where("doc_id >= 100").collect()}
+    assert (found[100].lang_pred, found[101].lang_pred) == ("aa", "bb")
+    assert min(r.score for r in found.values()) > 0.5
+
+
 def test_language_without_labels(spark, no_docs):
     assert language_id.identify(no_docs).count() == 0
     unlabelled = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
