@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repayscore.session import run_dir
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A stored table, which may be one Parquet file or a folder of them."""
@@ -20,6 +22,13 @@ def keyed_texts(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *more)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back: computed once, whatever is lost later."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def by_batch(df: DataFrame, schema: str, work: Callable[[pa.RecordBatch], Iterator[dict]]) -> DataFrame:
     """Apply ``work`` to every Arrow batch; it yields columns by name."""
     fields = StructType.fromDDL(schema)
