@@ -22,13 +22,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore.llm.frames import keyed_texts, stored, table
-from repayscore.llm.packing import tokenizer_of
-from repayscore.llm.text_arrays import blocks, ranges
+from repayscore.llm.language_id import accented_capitals
+from repayscore.llm.packing import ChunkTokenizer, tokenizer_of
+from repayscore.llm.text_arrays import Block, blocks, ranges
 
 END_OF_TEXT = 1
 CAPACITY = 2048
@@ -38,15 +40,36 @@ SATURATION, LENGTH_SHARE = 1.2, 0.75
 SHARD_TOKENS, TASK_TOKENS = 1_000_000, 4_000_000
 
 _MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
+_FOLDED[9:14] = 32
 
 
-def word_borders(data: np.ndarray) -> np.ndarray:
-    """Places where word tokenizers always begin a new part: after ASCII white space, and at a mark after a letter."""
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    letter = ((data | 32) >= 97) & ((data | 32) <= 122)
-    out = np.zeros(len(data) + 1, dtype=bool)
-    out[1:-1] = (space[:-1] & ~space[1:]) | (letter[:-1] & _MARKS[data[1:]])
-    return out
+class WordTokenizer(ChunkTokenizer):
+    """Token ids of tokenizers that fold case and drop white space.
+
+    Chunks are words, cut at white space and at a mark after a letter. They are
+    folded before they are told apart, and new ones are tokenized as one text.
+    """
+
+    end = END_OF_TEXT
+
+    def _chunks(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        data = _FOLDED[block.data]
+        data[accented_capitals(block.data)] += 32
+        blank, letter = data == 32, (data >= 97) & (data <= 122)
+        at = np.zeros(len(data) + 1, dtype=bool)
+        at[1:-1] = (blank[:-1] & ~blank[1:]) | (letter[:-1] & _MARKS[data[1:]])
+        at[block.offsets] = True
+        starts = np.flatnonzero(at[:-1])
+        ends = np.append(starts, len(data))[1:]
+        return data, starts, ends - blank[ends - 1]
+
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self._tokenizer.encode(" ".join(chunks), add_special_tokens=False)
+        begins = np.cumsum([0, *(len(c) + 1 for c in chunks)])
+        places = np.fromiter((at for at, _ in found.offsets), dtype=np.int64, count=len(found))
+        return np.array(found.ids, dtype=np.uint32), np.diff(np.searchsorted(places, begins))
 
 
 @dataclass(frozen=True)
@@ -84,7 +107,7 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokenizer_of(shared.value, END_OF_TEXT, word_borders)
+        tokenizer = tokenizer_of(shared.value, WordTokenizer)
         for batch in batches:
             for at, end, block in blocks(batch["text"]):
                 ids, offsets = tokenizer.encode(batch["text"].slice(at, end - at), block)
@@ -104,13 +127,13 @@ def learn_terms(tokens: DataFrame, vocabulary: int) -> Terms:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents, n = np.zeros(vocabulary, dtype=np.int64), 0, 0
         for batch in batches:
-            ids, offsets = _ids(batch["ids"])
-            found += np.bincount(distinct_terms(ids, offsets, vocabulary)[1], minlength=vocabulary)
-            documents, n = documents + len(batch), n + len(ids)
+            for own in _parts(batch):
+                found += np.bincount(distinct_terms(own.ids, own.offsets, vocabulary)[1], minlength=vocabulary)
+                documents, n = documents + len(own.doc_id), n + len(own.ids)
         some = np.flatnonzero(found)
         yield pa.record_batch([pa.array([-2, -1, *some]), pa.array([documents, n, *found[some]])], names=["term", "n"])
 
-    rows = tokens.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    rows = tokens.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(vocabulary + 2)
     found[rows["term"].to_numpy() + 2] = rows["n"].to_numpy()
     documents, n, held = int(found[0]), int(found[1]), found[2:]
@@ -247,12 +270,14 @@ def pack_neighbours(docs: DataFrame, tokenizer_file: str | None = None, capacity
         """The term of the highest weight that other documents hold too."""
         alone = shared.value.idf >= np.log1p((shared.value.documents - 0.5) / 1.5)
         for batch in batches:
-            doc, term, weight = shared.value.of(*_ids(batch["ids"]))
-            weight[alone[term]] = -1
-            most = np.maximum.reduceat(weight, np.searchsorted(doc, np.arange(len(batch))))
-            telling = np.flatnonzero(weight == most[doc])
-            best = term[telling[np.searchsorted(doc[telling], np.arange(len(batch)))]]
-            yield pa.record_batch([*batch.columns, pa.array(best)], names=["doc_id", "ids", "subject"])
+            best = []
+            for own in _parts(batch):
+                doc, term, weight = shared.value.of(own.ids, own.offsets)
+                weight[alone[term]] = -1
+                number = np.arange(len(own.doc_id))
+                telling = np.flatnonzero(weight == np.maximum.reduceat(weight, np.searchsorted(doc, number))[doc])
+                best.append(term[telling[np.searchsorted(doc[telling], number)]])
+            yield pa.record_batch([*batch.columns, pa.array(np.concatenate(best))], names=["doc_id", "ids", "subject"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, held = TaskContext.get().partitionId() << 36, None
@@ -277,7 +302,7 @@ def pack_neighbours(docs: DataFrame, tokenizer_file: str | None = None, capacity
 
 def _parts(batch: pa.RecordBatch) -> Iterator[Shard]:
     """A batch in parts of about a shard's size."""
-    total = np.cumsum([len(x) // 4 for x in batch["ids"].to_pylist()])
+    total = np.cumsum(pc.binary_length(batch["ids"]).to_numpy() // 4)
     at = 0
     while at < len(batch):
         end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + SHARD_TOKENS)))

@@ -13,7 +13,7 @@ shuffled; only a task's last sequences can be partly filled.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -53,38 +53,50 @@ _MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 @lru_cache(maxsize=1)
-def tokenizer_of(definition: str, end: int = END_OF_TEXT, split: Callable[[np.ndarray], np.ndarray] = borders) -> ChunkTokenizer:
+def tokenizer_of(definition: str, kind: type[ChunkTokenizer] | None = None) -> ChunkTokenizer:
     """One tokenizer for each worker process, which keeps what it has learned between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return ChunkTokenizer(definition, end, split)
+    return (kind or ChunkTokenizer)(definition)
 
 
 class ChunkTokenizer:
     """Token ids of whole texts from the ids of their distinct chunks.
 
-    A tokenizer never joins text across certain borders, which ``split`` finds
-    (see ``borders``). Texts are cut there, and each distinct chunk is tokenized
+    A byte-level tokenizer never joins text across certain borders (see
+    ``borders``). Texts are cut there, and each distinct chunk is tokenized
     once; ``end`` closes every text. Texts that spell one of the tokenizer's own control tokens
     are tokenized whole, since those tokens change what is next to them.
     """
 
-    def __init__(self, definition: str, end: int = END_OF_TEXT, split: Callable[[np.ndarray], np.ndarray] = borders):
+    end = END_OF_TEXT
+
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._end, self._split = end, split
         self._tokenizer = Tokenizer.from_str(definition)
         self._control = [str(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
         self._keys, self._entries = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)  # sorted by key
-        self._ids = np.array([self._end], dtype=np.uint32)
+        self._ids = np.array([self.end], dtype=np.uint32)
         self._starts, self._lengths = np.zeros(1, dtype=np.int64), np.ones(1, dtype=np.int64)
 
-    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+    def _chunks(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes to tokenize, and where each chunk of them begins and ends."""
+        at = borders(block.data)
+        at[block.offsets] = True
+        starts = np.flatnonzero(at[:-1])
+        return block.data, starts, np.append(starts[1:], len(block.data))
+
+    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks behind each other, and how many each has."""
         found = [e.ids for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
         lengths = np.array([len(x) for x in found], dtype=np.int64)
-        new = np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(lengths.sum()))
+        return np.fromiter((i for x in found for i in x), dtype=np.uint32, count=int(lengths.sum())), lengths
+
+    def _learn(self, keys: np.ndarray, chunks: list[str]) -> None:
+        new, lengths = self._encode(chunks)
         first = len(self._lengths)
         at = np.searchsorted(self._keys, keys)
         self._entries = np.insert(self._entries, at, np.arange(first, first + len(keys)))
@@ -95,11 +107,7 @@ class ChunkTokenizer:
 
     def encode(self, texts: pa.Array, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts behind each other, each closed by the end mark, and the texts' offsets."""
-        data = block.data
-        at = self._split(data)
-        at[block.offsets] = True
-        starts = np.flatnonzero(at[:-1])
-        ends = np.append(starts[1:], len(data))
+        data, starts, ends = self._chunks(block)
         keys = PrefixHash(BYTE_VALUES[data]).slices(starts, ends)
         distinct, first, place = np.unique(keys, return_index=True, return_inverse=True)
         if len(self._keys) > REMEMBERED:
@@ -128,7 +136,7 @@ class ChunkTokenizer:
         parts = [ids[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         for i in np.flatnonzero(special):
             own = self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids
-            parts[i] = np.array([*own, self._end], dtype=np.uint32)
+            parts[i] = np.array([*own, self.end], dtype=np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
 
 

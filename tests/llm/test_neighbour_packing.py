@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from repayscore.llm.neighbour_packing import END_OF_TEXT, Index, Terms, fill, halve, pack_neighbours, word_borders
+from repayscore.llm.neighbour_packing import END_OF_TEXT, Index, Terms, WordTokenizer, fill, halve, pack_neighbours
 from repayscore.llm.packing import tokenizer_of
 from repayscore.llm.text_arrays import Block
 
@@ -56,7 +56,7 @@ def test_chunks_give_the_ids_of_whole_texts(texts):
     with open(FILE, encoding="utf-8") as f:
         definition = f.read()
     array = pa.array(texts)
-    ids, offsets = tokenizer_of(definition, END_OF_TEXT, word_borders).encode(array, Block(array))
+    ids, offsets = tokenizer_of(definition, WordTokenizer).encode(array, Block(array))
     whole = Tokenizer.from_str(definition)
     for i, text in enumerate(texts):
         assert ids[offsets[i] : offsets[i + 1]].tolist() == [*whole.encode(text, add_special_tokens=False).ids, END_OF_TEXT]
