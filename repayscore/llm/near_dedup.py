@@ -5,8 +5,9 @@ collections of half keys are computed and every pair of halves, one from each,
 is a table's key: n + n half keys serve n * n tables.
 
 Documents that share a key are joined to the smallest of them, never to each
-other. Sketches drop what only met by chance; what remains connected is a
-cluster, within which links are decided exactly. Clusters are worked on in
+other. Sketches drop what only met by chance; those whose leader turned out
+dissimilar elect new leaders among themselves until all are settled, so no link
+is lost behind a stranger. What remains connected is a cluster, within which links are decided exactly. Clusters are worked on in
 blocks, so their size is not limited, and only a spanning set of links leaves a
 task. Equal shingle sets are folded into one before any of this.
 """
@@ -30,6 +31,8 @@ from repayscore.session import materialize
 HALVES, HASHES = 9, 3
 #: Sketches that agree less than this cannot belong to linked documents, but for odds under one in a million.
 LEAST_AGREEMENT = 0.5
+#: New leaders elected under one key before those still unsettled are told apart by further half keys.
+ELECTIONS = 100
 #: Shingles that a task compares at once.
 GROUP_SHINGLES = 3_000_000
 _U = np.uint64
@@ -65,10 +68,15 @@ def sketches(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def half_keys(sketch: np.ndarray) -> np.ndarray:
+    """The half keys of each set: sets x collections x HALVES."""
+    return PrefixHash(np.ascontiguousarray(sketch).astype(_U).reshape(-1) + _U(1)).slices(
+        np.arange(0, sketch.size, HASHES), np.arange(HASHES, sketch.size + 1, HASHES)).reshape(len(sketch), 2, HALVES)
+
+
 def table_keys(sketch: np.ndarray) -> np.ndarray:
     """The key of each set in each table: sets x HALVES**2."""
-    half = PrefixHash(np.ascontiguousarray(sketch).astype(_U).reshape(-1) + _U(1)).slices(
-        np.arange(0, sketch.size, HASHES), np.arange(HASHES, sketch.size + 1, HASHES)).reshape(len(sketch), 2, HALVES)
+    half = half_keys(sketch)
     number = mix(np.arange(HALVES * HALVES, dtype=_U)).reshape(HALVES, HALVES)
     return mix(half[:, 0, :, None] + mix(half[:, 1, None, :]) + number).reshape(len(sketch), -1)
 
@@ -89,12 +97,15 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     return by_batch(keyed_texts(docs), "doc_id long, n_shingles long, set_hash long, sketch binary", work)
 
 
+def _sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32).reshape(len(column), -1)
+
+
 def _stars(sets: DataFrame, buckets: int) -> DataFrame:
-    """Join all sets with a common table key to the smallest of them: a > b."""
+    """Join all sets with a common table key to the smallest of them: a > b, and the keys they share."""
 
     def send(batch: pa.RecordBatch) -> Iterator[dict]:
-        sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), dtype=np.uint32).reshape(len(batch), -1)
-        keys = table_keys(sketch)
+        keys = table_keys(_sketches(batch["sketch"]))
         ids = np.repeat(batch["doc_id"].to_numpy(), keys.shape[1])
         keys = keys.reshape(-1)
         bucket = (keys % _U(buckets)).astype(np.int64)
@@ -107,26 +118,71 @@ def _stars(sets: DataFrame, buckets: int) -> DataFrame:
         ids = np.frombuffer(b"".join(messages["ids"].to_pylist()), dtype=np.int64)
         order = np.lexsort((ids, keys))
         keys, ids = keys[order], ids[order]
-        first = np.append(True, keys[1:] != keys[:-1])
-        lead = ids[np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))]
-        edges = np.unique(np.stack([ids, lead], axis=1)[ids != lead], axis=0)
-        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
+        lead = ids[_leaders(keys)]
+        rest = np.flatnonzero(ids != lead)
+        rest = rest[np.lexsort((lead[rest], ids[rest]))]
+        new = np.flatnonzero((np.diff(ids[rest], prepend=-1) != 0) | (np.diff(lead[rest], prepend=-1) != 0) | (np.arange(len(rest)) == 0))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(new, len(rest)), pa.int32()), pa.array(keys[rest].view(np.int64)))
+        return pa.table({"a": ids[rest[new]], "b": lead[rest[new]], "keys": lists})
 
     sent = by_batch(sets.select("doc_id", "sketch"), "bucket int, keys binary, ids binary", send)
-    return sent.groupBy("bucket").applyInArrow(join, "a long, b long").distinct()
+    return sent.groupBy("bucket").applyInArrow(join, "a long, b long, keys array<long>").groupBy("a", "b").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+
 
+def _leaders(keys: np.ndarray) -> np.ndarray:
+    """Where the run of equal keys that holds each place begins."""
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    return np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))
 
-def _likely(edges: DataFrame, sets: DataFrame) -> DataFrame:
-    """Only edges whose ends have similar sketches."""
+
+def _judged(edges: DataFrame, sets: DataFrame) -> DataFrame:
+    """Whether the sketches of an edge's ends are similar: a, b, keys, near."""
     own = sets.select("doc_id", "sketch")
     both = edges.join(own.withColumnsRenamed({"doc_id": "a", "sketch": "x"}), "a").join(own.withColumnsRenamed({"doc_id": "b", "sketch": "y"}), "b")
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
-        x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint32).reshape(len(batch), -1) for c in "xy")
-        near = (x == y).mean(axis=1) >= LEAST_AGREEMENT
-        yield {c: batch[c].to_numpy()[near] for c in "ab"}
+        near = (_sketches(batch["x"]) == _sketches(batch["y"])).mean(axis=1) >= LEAST_AGREEMENT
+        yield {"a": batch["a"], "b": batch["b"], "keys": batch["keys"], "near": near}
+
+    return by_batch(both, "a long, b long, keys array<long>, near boolean", work)
+
+
+def elect(keys: np.ndarray, ids: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """Join sets to similar ones under the same key (id, leader's id) until every set leads or has joined one.
+
+    Under each key the smallest id leads and takes those similar to it; the others go on among
+    themselves. Where very many are left after ``ELECTIONS`` turns, they are told apart by their
+    half keys as well, which similar sets nearly always share some of.
+    """
+    order = np.lexsort((ids, keys))
+    keys, place = keys[order], order
+    found, turn = [np.zeros((0, 2), dtype=np.int64)], 0
+    while len(keys):
+        lead = place[_leaders(keys)]
+        near = (sketch[place] == sketch[lead]).mean(axis=1) >= LEAST_AGREEMENT
+        found.append(np.stack([ids[place], ids[lead]], axis=1)[near & (place != lead)])
+        keys, place = keys[~near], place[~near]
+        turn += 1
+        if turn % ELECTIONS == 0 and len(keys):
+            half = half_keys(sketch[place]).reshape(len(place), -1)
+            keys = mix(keys[:, None] + mix(half + np.arange(half.shape[1], dtype=_U))).reshape(-1)
+            place = np.repeat(place, half.shape[1])
+            order = np.lexsort((ids[place], keys))
+            keys, place = keys[order], place[order]
+    return np.unique(np.concatenate(found), axis=0)
+
+
+def _likely(sets: DataFrame, buckets: int) -> DataFrame:
+    """Edges between sets that share a table key and have similar sketches: enough to connect all that do."""
+    judged = materialize(_judged(_stars(sets, buckets), sets))
+    unsettled = judged.where("not near").select(F.col("a").alias("doc_id"), F.explode("keys").alias("key"))
+
+    def again(group: pa.Table) -> pa.Table:
+        edges = elect(group["key"].to_numpy().view(_U), group["doc_id"].to_numpy(), _sketches(group["sketch"]))
+        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
 
-    return by_batch(both, "a long, b long", work)
+    met = unsettled.join(sets.select("doc_id", "sketch"), "doc_id").groupBy(F.pmod("key", F.lit(8 * buckets)).alias("bucket"))
+    return judged.where("near").select("a", "b").union(met.applyInArrow(again, "a long, b long"))
 
 
 def spanning_links(shingles: np.ndarray, offsets: np.ndarray, percent: int) -> np.ndarray:
@@ -196,7 +252,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     same = ["n_shingles", "set_hash", "sketch"]
     sets = materialize(described.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("doc_id")))
     buckets = math.ceil(max(sets.count(), 1) * HALVES * HALVES / 1_000_000)
-    clusters = connected_components(_likely(_stars(sets, buckets), sets))
+    clusters = connected_components(_likely(sets, buckets))
     members = clusters.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"))
     members = members.union(clusters.select("root", "root").distinct())
     weight = members.join(sets.select("doc_id", "n_shingles"), "doc_id").groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"))
