@@ -1,28 +1,31 @@
 """Language identification with one filter that answers for all languages at once.
 
-The filter is a Bloom filter whose slots hold one bit per language instead of
-a single bit. Looking up a character n-gram combines a few slots with AND and
+The filter is a Bloom filter whose slots hold one bit per language, in as many
+words as there are languages for, instead of a single bit. Looking up a character n-gram combines a few slots with AND and
 returns the set of languages that contain the n-gram. A text belongs to the
 language that contains most of its n-grams, after subtracting the hits that a
 filter this full gives by chance.
 
 What a language contains is learned from counts over all labelled texts. The
-filter has a fixed number of slots, so what is sent to the executors does not
-grow with the corpus.
+filter is as large as the estimated number of n-grams needs, up to a fixed
+limit, so what is sent to the executors does not grow with the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore.llm.frames import by_batch, keyed_texts, table
 from repayscore.llm.text_arrays import BLOCK_BYTES, Block, blocks, mix
+from repayscore.session import materialize
 
 #: Share of texts that are held out of learning: one in this many.
 HOLD_OUT = 5
@@ -88,7 +91,7 @@ def slots(gram: np.ndarray, size: int, probes: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """Language names by bit, and the bit set of every slot."""
+    """Language names by bit, and the bits set in every slot: slots x words of 64 languages."""
 
     languages: list[str]
     bits: np.ndarray
@@ -99,38 +102,48 @@ class LanguageFilter:
         first, *rest = slots(gram, len(self.bits), self.probes)
         out = self.bits[first]
         for s in rest:
-            out = out & self.bits[s]
+            out &= self.bits[s]
         return out
 
+    @cached_property
     def chance(self) -> np.ndarray:
         """How often each language is returned for an n-gram that it lacks."""
-        full = [np.mean((self.bits >> _U(i)) & _U(1)) for i in range(len(self.languages))]
-        return np.array(full) ** self.probes
+        n = len(self.languages)
+        return (_popcounts(self.bits, np.zeros(len(self.bits), dtype=np.int64), 1, n)[0] / len(self.bits)) ** self.probes
 
     def shares(self, block: Block) -> np.ndarray:
         """Part of each text's n-grams in each language, corrected for chance: texts x languages."""
         gram, offsets = grams(block)
-        sets = self.containing(gram)
-        n = np.maximum(np.diff(offsets), 1)
-        out = np.zeros((len(block), len(self.languages)))
-        for i, wrong in enumerate(self.chance()):
-            hits = np.zeros(len(gram) + 1, dtype=np.int64)
-            np.cumsum((sets >> _U(i)) & _U(1), out=hits[1:])
-            out[:, i] = (hits[offsets[1:]] - hits[offsets[:-1]]) / n
-            out[:, i] = np.clip((out[:, i] - wrong) / max(1 - wrong, 1e-9), 0, 1)
-        return out
-
-
-def learn_filter(labelled: DataFrame, size: int = 1 << 20, probes: int = 3, least: float = 0.2) -> LanguageFilter:
+        n = np.diff(offsets)
+        out = _popcounts(self.containing(gram), np.repeat(np.arange(len(n)), n), len(n), len(self.languages)) / np.maximum(n, 1)[:, None]
+        wrong = self.chance
+        return np.clip((out - wrong) / np.maximum(1 - wrong, 1e-9), 0, 1)
+
+
+def _popcounts(sets: np.ndarray, group: np.ndarray, groups: int, languages: int) -> np.ndarray:
+    """How many sets of each group hold each language: groups x languages. Takes one language from every set at a time."""
+    out = np.zeros(groups * languages, dtype=np.int64)
+    for word in range(sets.shape[1]):
+        left, own = sets[:, word], group * languages + 64 * word
+        while len(left):
+            some = left != 0
+            left, own = left[some], own[some]
+            lowest = np.bitwise_count(~left & (left - _U(1)))
+            out += np.bincount(own + lowest, minlength=len(out))
+            left = left & (left - _U(1))
+    return out.reshape(groups, languages)
+
+
+def learn_filter(labelled: DataFrame, probes: int = 3, least: float = 0.2, seen: int = 2, largest: int = 1 << 22) -> LanguageFilter:
     """Count n-grams by language over all of ``labelled`` (text, lang) and build the filter.
 
     A language contains an n-gram whose frequency there is at least ``least``
-    of its highest frequency in any language. Languages are limited to 64, one
-    bit each; a corpus with more raises an error.
+    of its highest frequency in any language. N-grams that occur fewer than
+    ``seen`` times in all are left out. The filter has room for their estimated
+    number, up to ``largest`` slots; a fuller one is corrected for. Any number of
+    languages is possible, 64 to a word of each slot.
     """
-    languages = [r[0] for r in labelled.select("lang").distinct().orderBy("lang").limit(65).collect()]
-    if len(languages) > 64:
-        raise ValueError("the filter holds at most 64 languages")
+    languages = [r[0] for r in labelled.select("lang").distinct().orderBy("lang").collect()]
     number = {name: i for i, name in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,22 +170,23 @@ def learn_filter(labelled: DataFrame, size: int = 1 << 20, probes: int = 3, leas
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     per_language = {r["lang"]: r["total"] for r in totals.collect()}
     if not per_language:
-        return LanguageFilter(languages, np.zeros(size, dtype=_U), probes)
+        return LanguageFilter(languages, np.zeros((1, 1), dtype=_U), probes)
     rate = F.col("n") / F.element_at(F.create_map(*[F.lit(x) for kv in per_language.items() for x in kv]), F.col("lang"))
-    by_gram = counts.groupBy("gram").agg(F.max(rate).alias("top"), F.collect_list(F.struct("lang", rate.alias("rate"))).alias("in"))
-    sets = by_gram.select("gram", F.aggregate(
-        "in", F.lit(0).cast("long"),
-        lambda bits, x: F.when(x["rate"] >= F.col("top") * least, bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["lang"]))).otherwise(bits),
-    ).alias("languages"))
+    by_gram = counts.groupBy("gram").agg(F.sum("n").alias("seen"), F.max(rate).alias("top"), F.collect_list(F.struct("lang", rate.alias("rate"))).alias("in"))
+    holding = F.transform(F.filter("in", lambda x: x["rate"] >= F.col("top") * least), lambda x: x["lang"])
+    sets = materialize(by_gram.where(F.col("seen") >= seen).select("gram", holding.alias("languages")))
+    distinct = sets.agg(F.approx_count_distinct("gram")).first()[0]
+    size = min(1 << (2 * probes * distinct + 1024).bit_length(), largest)
 
     def place(batch: pa.RecordBatch) -> Iterator[dict]:
-        own = batch["languages"].to_numpy()
+        langs = batch["languages"].flatten().to_numpy()
+        count = pc.list_value_length(batch["languages"]).to_numpy()
         for s in slots(batch["gram"].to_numpy(), size, probes):
-            yield {"slot": s, "languages": own}
+            yield {"slot": np.repeat(s, count), "word": langs // 64, "languages": (_U(1) << (langs % 64).astype(_U)).view(np.int64)}
 
-    filled = by_batch(sets, "slot long, languages long", place).groupBy("slot").agg(F.bit_or("languages").alias("languages")).toArrow()
-    bits = np.zeros(size, dtype=_U)
-    bits[filled["slot"].to_numpy()] = filled["languages"].to_numpy().astype(_U)
+    filled = by_batch(sets, "slot long, word int, languages long", place).groupBy("slot", "word").agg(F.bit_or("languages").alias("languages")).toArrow()
+    bits = np.zeros((size, -(-len(languages) // 64)), dtype=_U)
+    bits[filled["slot"].to_numpy(), filled["word"].to_numpy()] = filled["languages"].to_numpy().view(_U)
     return LanguageFilter(languages, bits, probes)
 
 
