@@ -41,3 +41,30 @@ def test_repeated_rows_and_rows_without_an_id_are_kept_once(spark, sf001):
 
 def test_run_returns_the_last_stage(spark, sf001):
     assert "sequence_id" in corpus_pipeline.run(spark, sf001).columns
+
+
+#: Names that stages use themselves.
+CLASHING = ["lang_pred", "owner", "row_key", "kept_text", "doc", "score", "component_id", "bucket", "n_words"]
+
+
+def test_columns_of_any_name_survive(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    longest = docs.where("lang is not null").orderBy(F.desc("n_chars")).limit(1)
+    very_long = longest.withColumns({"doc_id": F.lit(10**9), "text": F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(40_000)), lambda i: F.concat(F.element_at(F.split("text", " "), i % 300 + 1), i)))})
+    docs = docs.unionByName(very_long)
+    wide = docs.select(*docs.columns, *[F.concat(F.lit(f"{name} of "), "doc_id").alias(name) for name in CLASHING])
+    kept = wide
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, sf001).checkpoint()
+        assert kept.schema.simpleString() == wide.schema.simpleString(), name
+    rows = kept.collect()
+    assert len(rows) > 0.7 * docs.count() and 10**9 in {r.doc_id for r in rows}
+    assert all(r[name] == f"{name} of {r.doc_id}" for r in rows for name in CLASHING)
+    assert corpus_pipeline.STAGES[-1][1](spark, kept, sf001).where(f"doc_id = {10**9}").count() > 50
+
+
+def test_empty_table(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf001).checkpoint()
+        assert docs.count() == 0
