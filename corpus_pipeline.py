@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: the stages, in order, and a run over all of them.
 
 Each stage takes the documents that the one before has kept and returns those
-that it keeps, with the columns of ``documents``; the last returns the packed
+that it keeps, with the columns of ``documents`` and any others, whatever their
+names; the last returns the packed
 training data. A run writes every stage's result before the next one reads it,
 so work is never repeated when executors are lost.
 """
@@ -26,14 +27,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     become one. A text without an id, and every further text under an id already taken, gets an id made from
     its content, above 2**62: where it copies a document that has an id, that one is kept.
     """
-    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang", F.xxhash64("doc_id", "text").alias("row_key"))
     found = language_id.identify(rows.select(F.col("row_key").alias("doc_id"), "text", "lang"))
     found = found.where((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
     found = found.select(F.col("doc_id").alias("row_key"), "lang_pred").distinct()
     owners = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("row_key").alias("row_key")).select("row_key", F.lit(True).alias("owner"))
     made = F.shiftrightunsigned("row_key", 2).bitwiseOR(F.lit(1 << 62))
     kept = rows.dropDuplicates(["row_key"]).join(found, "row_key").join(owners, "row_key", "left")
-    return kept.withColumns({"lang": F.col("lang_pred"), "doc_id": F.when(F.col("owner"), F.col("doc_id")).otherwise(made)}).select(docs.columns)
+    doc_id = F.when(F.col("owner"), F.col("doc_id")).otherwise(made)
+    return kept.select(F.col("doc").withField("lang", F.col("lang_pred")).withField("doc_id", doc_id).alias("doc")).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +48,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages that occur more than once; documents of which nothing remains are dropped."""
     left = substring_dedup.remove_repeated_passages(docs, layout=True)
     left = left.where("n_removed < n_words").select("doc_id", "kept_text").dropDuplicates(["doc_id"])
-    kept = docs.drop("text", "n_chars").join(left, "doc_id").withColumn("text", F.col("kept_text"))
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    kept = docs.select(F.struct("*").alias("doc"), "doc_id").join(left, "doc_id")
+    text = F.col("doc").withField("text", F.col("kept_text")).withField("n_chars", F.length("kept_text").cast("long"))
+    return kept.select(text.alias("doc")).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
