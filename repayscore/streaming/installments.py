@@ -2,8 +2,9 @@
 
 * :class:`PenaltyReportUpdater` keeps the penalty report current. Each batch
   subtracts the installment versions that it replaces from the borrowers'
-  monthly sums and adds the new ones; only the buckets of loans and borrowers
-  that it touches are rewritten, so its cost follows the batch.
+  monthly sums, adds the new ones and scores the borrowers it touches. Only
+  these changes are written, so what a batch writes follows its own size. To
+  find the versions it replaces, it reads the keys of the history.
 * :func:`late_alerts_stream` keeps, in Spark's state store, the latest
   version of each installment and the arrival of its first late version;
   alerts are retracted when a correction makes the installment on time.
@@ -28,6 +29,13 @@ CURRENT = (
     "customer_id string, loan_id string, due_amount_in_usd int, due_date date, payment_date date, "
     "payment_amount_in_usd int, received_at timestamp"
 )
+HISTORY = versions.Table("current", CURRENT, lambda changes: latest_versions(changes, count_as=None))
+MONTHS = versions.Table("facts", rules.FACTS, rules.add_facts)
+REPORT = versions.Table("report", "customer_id string, cause_points string, total_points long, batch_id long", versions.newest("customer_id"), "total_points > 0")
+ALERTS = versions.Table(
+    "alerts", "loan_id string, due_date date, customer_id string, days_late int, alerted_at timestamp, batch_id long",
+    versions.newest("loan_id", "due_date"), "days_late > 0",
+)
 
 
 def installment_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,36 +53,32 @@ def _late(c_pay="payment_date", c_due="due_date"):
 class PenaltyReportUpdater:
     """``foreachBatch`` handler that maintains the current history, monthly sums and the report."""
 
-    def __init__(self, avail: DataFrame, root: str, buckets: int = 32):
+    def __init__(self, avail: DataFrame, root: str):
         self.avail = avail
         self.root = root
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        state = versions.Buckets.at(batch.sparkSession, self.root, before=batch_id, count=self.buckets)
+        log = versions.ChangeLog.at(batch.sparkSession, self.root, before=batch_id)
         typed = tables.typed_installments(batch, SCORING_COLUMNS)
         typed = typed.withColumns({c: require_text(c, c) for c in ("customer_id", "loan_id")})
         new = latest_versions(typed, count_as=None).persist()
-        loans = state.touched(new, "loan_id")
-        stored = state.read("current", CURRENT, loans)
         keys = new.select("loan_id", "due_date")
-        replaced = stored.join(keys, ["loan_id", "due_date"], "left_semi")
-        merged = latest_versions(replaced.unionByName(new), count_as=None).persist()
+        replaced = HISTORY.merge(log.changes(HISTORY).join(keys, ["loan_id", "due_date"], "left_semi")).persist()
+        merged = HISTORY.merge(replaced.unionByName(new))
 
         change = rules.month_facts(scorable_installments(merged))
         change = change.unionByName(rules.month_facts(scorable_installments(replaced), sign=-1))
         change = rules.add_facts(change).persist()
-        borrowers = state.touched(change, "customer_id")
-        facts = rules.add_facts(state.read("facts", rules.FACTS, borrowers).unionByName(change))
-
-        kept = stored.join(keys, ["loan_id", "due_date"], "left_anti")
-        state.replace(kept.unionByName(merged), "current", "loan_id", loans, batch_id)
-        state.replace(facts, "facts", "customer_id", borrowers, batch_id)
-        avail = self.avail.where(state.of("customer_id").isin(borrowers))
-        card = rules.scorecard_of_facts(state.read("facts", rules.FACTS, borrowers), avail)
-        state.replace(rules.penalty_report(card), "report", "customer_id", borrowers, batch_id)
-        state.commit(batch_id)
-        for df in (new, merged, change):
+        borrowers = change.select("customer_id").distinct().persist()
+        facts = log.changes(MONTHS).join(borrowers, "customer_id", "left_semi").unionByName(change)
+        card = rules.scorecard_of_facts(rules.add_facts(facts), self.avail.join(borrowers, "customer_id", "left_semi"))
+        report = borrowers.join(rules.penalty_report(card), "customer_id", "left").withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+        log.append(report, REPORT, batch_id)
+        log.append(new, HISTORY, batch_id)
+        log.append(change, MONTHS, batch_id)
+        log.commit(batch_id)
+        for df in (new, replaced, change, borrowers):
             df.unpersist()
 
 
@@ -91,33 +95,28 @@ def run_penalty_report_stream(
 
 def current_report(spark: SparkSession, root: str) -> DataFrame:
     """The report as of the last committed batch."""
-    return versions.Buckets.at(spark, root).read("report", schemas.REPORT)
+    return versions.ChangeLog.at(spark, root).read(REPORT).select(schemas.REPORT.names)
 
 
 class AlertMerger:
-    """``foreachBatch`` handler merging updated installment states into the alert table."""
-
-    SCHEMA = "loan_id string, due_date date, customer_id string, days_late int, alerted_at timestamp"
+    """``foreachBatch`` handler adding changed installment states to the alert table."""
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        updated = updated.persist()  # the state step behind it runs once
-        state = versions.Buckets.at(updated.sparkSession, self.root, before=batch_id)
-        loans = state.touched(updated, "loan_id")
-        late_now = updated.where(_late("latest.payment_date", "due_date")).select(
+        late = F.when(_late("latest.payment_date", "due_date"), F.datediff("latest.payment_date", "due_date")).cast("int")
+        changes = updated.select(
             "loan_id",
             "due_date",
             F.col("latest.customer_id").alias("customer_id"),
-            F.datediff("latest.payment_date", "due_date").cast("int").alias("days_late"),
+            late.alias("days_late"),
             F.col("first_late_at").alias("alerted_at"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        old = state.read("alerts", self.SCHEMA, loans)
-        kept = old.join(updated.select("loan_id", "due_date"), ["loan_id", "due_date"], "left_anti")
-        state.replace(kept.unionByName(late_now), "alerts", "loan_id", loans, batch_id)
-        state.commit(batch_id)
-        updated.unpersist()
+        log = versions.ChangeLog.at(updated.sparkSession, self.root, before=batch_id)
+        log.append(changes.where("alerted_at is not null"), ALERTS, batch_id)  # never late: no alert to call off
+        log.commit(batch_id)
 
 
 def late_alerts_stream(stream: DataFrame, root: str, available_now: bool = True):
@@ -137,7 +136,7 @@ def late_alerts_stream(stream: DataFrame, root: str, available_now: bool = True)
 
 
 def current_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return versions.Buckets.at(spark, root).read("alerts", AlertMerger.SCHEMA)
+    return versions.ChangeLog.at(spark, root).read(ALERTS).drop("batch_id")
 
 
 def arrival_counts_stream(stream: DataFrame, root: str, available_now: bool = True):

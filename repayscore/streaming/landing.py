@@ -1,11 +1,11 @@
 """Continuous ingest of landing files.
 
 Landing lines arrive as a stream of Parquet files (file_name, line_no, line,
-landed_at). Each micro-batch judges its lines with the same rules as the
-batch loaders, skips any line already loaded by an earlier batch (recorded in a
-ledger by file name and line number, as one file's lines may come in several
-batches), and writes accepted loan rows, accepted spend
-rows, the quarantine and a per-line status table for the batch.
+landed_at). Lines already loaded are dropped by file name and line number, as
+one file's lines may come in several batches; Spark's state store remembers
+them, so no batch reads what earlier ones wrote. Each micro-batch judges the
+others with the same rules as the batch loaders and writes accepted loan rows,
+accepted spend rows, the quarantine and a per-line status table.
 """
 
 from __future__ import annotations
@@ -26,32 +26,26 @@ def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 class LandingLoader:
-    """``foreachBatch`` handler: judge lines, drop those already loaded, write outputs."""
+    """``foreachBatch`` handler: judge lines that were not loaded before, write outputs."""
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_id = versions.last_committed(spark, self.root, before=batch_id)
-        if prev_id is None:
-            seen = spark.createDataFrame([], "file_name string, line_no int")
-        else:
-            seen = versions.read_all_batches(spark, self.root, "ledger", prev_id)
-        lines = batch.dropDuplicates(["file_name", "line_no"]).join(seen, ["file_name", "line_no"], "left_anti")
-        judged = landing.judge_lines(lines).persist()
+        judged = landing.judge_lines(batch).persist()
         versions.write_batch(landing.accepted_loans(judged), self.root, "loans", batch_id)
         versions.write_batch(landing.accepted_spend(judged), self.root, "monthly_spend", batch_id)
         versions.write_batch(landing.quarantine(judged), self.root, "quarantine", batch_id)
         status = judged.where(F.col("status") != "skipped").select("file_name", "line_no", "kind", "status")
         versions.write_batch(status, self.root, "status", batch_id)
-        versions.write_batch(judged.select("file_name", "line_no"), self.root, "ledger", batch_id)
         judged.unpersist()
         versions.commit(spark, self.root, batch_id)
 
 
 def run_landing_stream(stream: DataFrame, root: str, available_now: bool = True):
-    w = stream.writeStream.foreachBatch(LandingLoader(root)).option("checkpointLocation", f"{root}/_checkpoint")
+    lines = stream.dropDuplicates(["file_name", "line_no"])
+    w = lines.writeStream.foreachBatch(LandingLoader(root)).option("checkpointLocation", f"{root}/_checkpoint")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 

@@ -2,21 +2,22 @@
 
 A batch writes its output into a folder of its own and is committed by one
 record written last, so a batch that is replayed after a failure rewrites its
-own folder and counts once. Large tables are kept in buckets: a batch writes
-only the buckets that it changes, and its commit record lists for every bucket
-the batch that wrote it last.
+own folder and counts once. Large tables are kept as changes, which are merged
+when read: a batch writes only its own changes, and its commit record lists the
+parts that make up each table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-COMMIT = "batch_id long, buckets map<string, long>"
+COMMIT = "batch_id long, parts map<string, array<struct<part: string, rows: long>>>"
 
 
 def batch_path(root: str, table: str, batch_id: int) -> str:
@@ -28,8 +29,8 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, table, batch_id))
 
 
-def commit(spark: SparkSession, root: str, batch_id: int, buckets: dict[str, int] | None = None) -> None:
-    record = spark.createDataFrame([(batch_id, buckets or {})], COMMIT)
+def commit(spark: SparkSession, root: str, batch_id: int, parts: dict[str, list[tuple[str, int]]] | None = None) -> None:
+    record = spark.createDataFrame([(batch_id, parts or {})], COMMIT)
     record.coalesce(1).write.mode("overwrite").parquet(batch_path(root, "_commits", batch_id))
 
 
@@ -66,43 +67,73 @@ def read_all_batches(spark: SparkSession, root: str, table: str, upto: int | Non
     return df.where(F.col("batch") <= F.lit(upto if upto is not None else -1)).drop("batch")
 
 
+@dataclass(frozen=True)
+class Table:
+    """A table kept as changes: ``merge`` turns its changes into current rows, which may be merged again.
+
+    Rows that fail ``alive`` only say that an earlier row no longer holds.
+    """
+
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    alive: str = "true"
+
+
+def newest(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge by keeping, for each key, the row of the last batch (column ``batch_id``)."""
+
+    def merge(changes: DataFrame) -> DataFrame:
+        last = changes.groupBy(*key).agg(F.max_by(F.struct(*changes.columns), "batch_id").alias("last"))
+        return last.select("last.*")
+
+    return merge
+
+
 @dataclass
-class Buckets:
-    """The bucketed tables under ``root`` as of one commit: ``table/bucket`` -> batch that wrote it."""
+class ChangeLog:
+    """The tables under ``root`` as of one commit: for each its parts, oldest first, and how many rows they have."""
 
     spark: SparkSession
     root: str
-    count: int = 32
-    written: dict[str, int] = field(default_factory=dict)
+    parts: dict[str, list[tuple[str, int]]] = field(default_factory=dict)
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, before: int | None = None, count: int = 32) -> Buckets:
+    def at(cls, spark: SparkSession, root: str, before: int | None = None) -> ChangeLog:
         last = last_committed(spark, root, before)
         if last is None:
-            return cls(spark, root, count)
-        return cls(spark, root, count, _commits(spark, root).where(F.col("batch_id") == last).first()["buckets"])
-
-    def of(self, key: str) -> Column:
-        return F.pmod(F.hash(key), F.lit(self.count))
-
-    def touched(self, df: DataFrame, key: str) -> list[int]:
-        return [r[0] for r in df.select(self.of(key)).distinct().collect()]
-
-    def read(self, table: str, schema: str | StructType, buckets: list[int] | None = None) -> DataFrame:
-        """A table's rows, or only those in ``buckets``."""
-        wanted = range(self.count) if buckets is None else buckets
-        found = [f"{batch_path(self.root, table, self.written[k])}/bucket={b}" for b in wanted if (k := f"{table}/{b}") in self.written]
-        return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
-
-    def replace(self, df: DataFrame, table: str, key: str, buckets: list[int], batch_id: int) -> None:
-        """Write the new content of ``buckets``; the others keep the files they have."""
-        path = batch_path(self.root, table, batch_id)
-        df.withColumn("bucket", self.of(key)).write.mode("overwrite").partitionBy("bucket").parquet(path)
-        full = self.spark.read.schema(StructType([*df.schema.fields, StructField("bucket", IntegerType())])).parquet(path)
-        kept = {r[0] for r in full.select("bucket").distinct().collect()}
-        for b in buckets:
-            self.written.pop(f"{table}/{b}", None)
-        self.written |= {f"{table}/{b}": batch_id for b in kept}
+            return cls(spark, root)
+        record = _commits(spark, root).where(F.col("batch_id") == last).first()
+        return cls(spark, root, {table: [tuple(p) for p in parts] for table, parts in record["parts"].items()})
+
+    def changes(self, table: Table, parts: list[tuple[str, int]] | None = None) -> DataFrame:
+        """The changes in some parts of a table, or in all."""
+        paths = [f"{self.root}/{table.name}/{part}" for part, _ in (self.parts.get(table.name, []) if parts is None else parts)]
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else self.spark.createDataFrame([], table.schema)
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's current rows."""
+        return table.merge(self.changes(table)).where(table.alive)
+
+    def append(self, df: DataFrame, table: Table, batch_id: int) -> None:
+        """Add a batch's changes, and merge the newest parts once they have as many rows as the one before them.
+
+        Parts thus grow in size towards the oldest, and a row is rewritten only as often as its part doubles.
+        """
+        parts = [*self.parts.get(table.name, []), self._written(df, table, f"batch={batch_id}")]
+        sizes = [rows for _, rows in parts]
+        first = next((i for i in range(len(parts) - 1) if sum(sizes[i + 1 :]) >= sizes[i]), None)
+        if first is not None:
+            merged = table.merge(self.changes(table, parts[first:]))
+            if first == 0:
+                merged = merged.where(table.alive)  # nothing earlier is left to be called off
+            parts[first:] = [self._written(merged, table, f"merged={batch_id}")]
+        self.parts[table.name] = parts
+
+    def _written(self, df: DataFrame, table: Table, part: str) -> tuple[str, int]:
+        path = f"{self.root}/{table.name}/{part}"
+        df.select(*StructType.fromDDL(table.schema).names).write.mode("overwrite").parquet(path)
+        return part, self.spark.read.schema(table.schema).parquet(path).count()
 
     def commit(self, batch_id: int) -> None:
-        commit(self.spark, self.root, batch_id, self.written)
+        commit(self.spark, self.root, batch_id, self.parts)

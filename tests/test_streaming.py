@@ -134,16 +134,43 @@ def test_an_unreadable_commit_stops_the_job(spark, scratch):
         versions.last_committed(spark, scratch)
 
 
-def test_a_small_batch_rewrites_only_what_it_touches(spark, sf001, scratch):
-    rows = spark.read.parquet(f"{sf001}/installments.parquet")
-    avail = scoring.inputs.available(spark, sf001)
-    update = inst.PenaltyReportUpdater(avail, scratch)
-    update(rows, 0)
-    one = rows.limit(1).withColumn("received_at", F.expr("received_at + interval 9 years")).withColumn("payment_amount_in_usd", F.lit(0))
-    update(one, 1)
-    after = versions.Buckets.at(spark, scratch).written
-    assert sum(batch == 1 for batch in after.values()) <= 3 < len(after)
-    both = rows.unionByName(one)
-    both.write.parquet(f"{scratch}/data/installments.parquet")
-    spark.read.parquet(f"{sf001}/monthly_spend.parquet").write.parquet(f"{scratch}/data/monthly_spend.parquet")
-    assert sorted(inst.current_report(spark, scratch).collect()) == sorted(scoring.penalty_report_rows(spark, f"{scratch}/data").collect())
+def _written_by(root: str, batch_id: int) -> int:
+    """Bytes in the Parquet files that a batch added."""
+    found = 0
+    for folder, _, names in os.walk(root):
+        if os.path.basename(folder) in (f"batch={batch_id}", f"merged={batch_id}"):
+            found += sum(os.path.getsize(f"{folder}/{name}") for name in names if name.endswith(".parquet"))
+    return found
+
+
+def test_a_batch_writes_as_much_on_a_longer_history(spark, data_root, scratch):
+    written = {}
+    for name in ("sf0.001", "sf0.01"):
+        data_dir, root = f"{data_root}/{name}", f"{scratch}/{name}"
+        rows = spark.read.parquet(f"{data_dir}/installments.parquet")
+        update = inst.PenaltyReportUpdater(scoring.inputs.available(spark, data_dir), root)
+        update(rows, 0)
+        later = rows.where("payment_amount_in_usd is not null").orderBy(F.xxhash64("loan_id", "due_date")).limit(200)
+        later = later.withColumns({"received_at": F.expr("received_at + interval 9 years"), "payment_amount_in_usd": F.lit(0)})
+        later.write.parquet(f"{scratch}/{name}-later")
+        later = spark.read.parquet(f"{scratch}/{name}-later")
+        update(later, 1)
+        written[name] = _written_by(root, 1)
+    assert written["sf0.01"] < 1.5 * written["sf0.001"]
+    rows.unionByName(later).write.parquet(f"{scratch}/data/installments.parquet")
+    spark.read.parquet(f"{data_dir}/monthly_spend.parquet").write.parquet(f"{scratch}/data/monthly_spend.parquet")
+    assert sorted(inst.current_report(spark, root).collect()) == sorted(scoring.penalty_report_rows(spark, f"{scratch}/data").collect())
+
+
+def test_parts_are_merged_by_size(spark, scratch):
+    table = versions.Table("t", "k long, n long, batch_id long", versions.newest("k"), "n > 0")
+    expected = {}
+    for batch in range(13):
+        rows = [(k, (batch * k) % 4, batch) for k in range(batch % 5, 30, 5)]
+        expected |= {k: n for k, n, _ in rows}
+        log = versions.ChangeLog.at(spark, scratch, before=batch)
+        log.append(spark.createDataFrame(rows, table.schema), table, batch)
+        log.commit(batch)
+        sizes = [rows for _, rows in log.parts["t"]]
+        assert all(sum(sizes[i + 1 :]) < size for i, size in enumerate(sizes))
+    assert {r.k: r.n for r in versions.ChangeLog.at(spark, scratch).read(table).collect()} == {k: n for k, n in expected.items() if n}
