@@ -37,7 +37,7 @@ CAPACITY = 2048
 #: Usual constants of BM25: how soon repeats of a term stop counting, and how much length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 #: Tokens in one shard, and in one task, which works on several shards in turn.
-SHARD_TOKENS, TASK_TOKENS = 1_000_000, 4_000_000
+SHARD_TOKENS, TASK_TOKENS = 600_000, 4_000_000
 
 _MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -96,14 +96,13 @@ def distinct_terms(ids: np.ndarray, offsets: np.ndarray, vocabulary: int) -> tup
     return *np.divmod(pairs[first], vocabulary), np.diff(np.append(first, len(pairs)))
 
 
-def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All token ids of a binary column behind each other, and where each row's begin."""
-    parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), dtype="<u4"), np.cumsum([0, *(len(p) // 4 for p in parts)])
+def kept_as(vocabulary: int) -> np.dtype:
+    """The smallest integers that hold every token id; ids travel as these until they are packed."""
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
 
-def tokenize(docs: DataFrame, definition: str) -> DataFrame:
-    """Every document's token ids as little-endian 32-bit integers: doc_id, ids."""
+def tokenize(docs: DataFrame, definition: str, vocabulary: int) -> DataFrame:
+    """Every document's token ids as little-endian integers (see ``kept_as``): doc_id, ids."""
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,14 +110,14 @@ def tokenize(docs: DataFrame, definition: str) -> DataFrame:
         for batch in batches:
             for at, end, block in blocks(batch["text"]):
                 ids, offsets = tokenizer.encode(batch["text"].slice(at, end - at), block)
-                yield pa.record_batch([batch["doc_id"].slice(at, end - at), _binary(ids, np.diff(offsets))], names=["doc_id", "ids"])
+                yield pa.record_batch([batch["doc_id"].slice(at, end - at), _binary(ids.astype(kept_as(vocabulary)), np.diff(offsets))], names=["doc_id", "ids"])
 
     return keyed_texts(docs).mapInArrow(run, "doc_id long, ids binary")
 
 
 def _binary(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32) * 4
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+    bounds = np.concatenate([[0], np.cumsum(lengths)]) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids)])
 
 
 def learn_terms(tokens: DataFrame, vocabulary: int) -> Terms:
@@ -127,7 +126,7 @@ def learn_terms(tokens: DataFrame, vocabulary: int) -> Terms:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents, n = np.zeros(vocabulary, dtype=np.int64), 0, 0
         for batch in batches:
-            for own in _parts(batch):
+            for own in _parts(batch, vocabulary):
                 found += np.bincount(distinct_terms(own.ids, own.offsets, vocabulary)[1], minlength=vocabulary)
                 documents, n = documents + len(own.doc_id), n + len(own.ids)
         some = np.flatnonzero(found)
@@ -223,9 +222,10 @@ class Shard:
     offsets: np.ndarray
 
     @staticmethod
-    def of(doc_id: pa.Array, column: pa.Array) -> Shard:
-        ids, offsets = _ids(column)
-        return Shard(doc_id, np.zeros(len(doc_id), dtype=np.int64), np.diff(offsets), ids, offsets)
+    def of(doc_id: pa.Array, column: pa.Array, kept: np.dtype) -> Shard:
+        parts = column.to_pylist()
+        lengths = np.array([len(p) // kept.itemsize for p in parts], dtype=np.int64)
+        return Shard(doc_id, np.zeros_like(lengths), lengths, np.frombuffer(b"".join(parts), dtype=kept), np.concatenate([[0], np.cumsum(lengths)]))
 
     def joined(self, other: Shard) -> Shard:
         return Shard(
@@ -243,7 +243,7 @@ class Shard:
         length = np.diff(self.offsets)
         sequence = np.searchsorted(ends, self.offsets[:-1], side="right")
         offset = self.offsets[:-1] - np.concatenate([[0], ends])[sequence]
-        columns = [self.doc_id, *map(pa.array, (self.begins, length)), _binary(self.ids, length), *map(pa.array, (self.totals, first + sequence, offset))]
+        columns = [self.doc_id, *map(pa.array, (self.begins, length)), _binary(self.ids.astype("<u4"), length), *map(pa.array, (self.totals, first + sequence, offset))]
         return pa.record_batch(columns, names=[c.split()[0] for c in PACKED.split(", ")])
 
 
@@ -262,8 +262,9 @@ def pack_neighbours(docs: DataFrame, tokenizer_file: str | None = None, capacity
 
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
-    tokens = stored(tokenize(docs, definition), "tokens")
-    terms = learn_terms(tokens, max(Tokenizer.from_str(definition).get_vocab().values()) + 1)
+    vocabulary = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+    tokens = stored(tokenize(docs, definition, vocabulary), "tokens")
+    terms = learn_terms(tokens, vocabulary)
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def subject(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,7 +272,7 @@ def pack_neighbours(docs: DataFrame, tokenizer_file: str | None = None, capacity
         alone = shared.value.idf >= np.log1p((shared.value.documents - 0.5) / 1.5)
         for batch in batches:
             best = []
-            for own in _parts(batch):
+            for own in _parts(batch, vocabulary):
                 doc, term, weight = shared.value.of(own.ids, own.offsets)
                 weight[alone[term]] = -1
                 number = np.arange(len(own.doc_id))
@@ -282,7 +283,7 @@ def pack_neighbours(docs: DataFrame, tokenizer_file: str | None = None, capacity
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base, held = TaskContext.get().partitionId() << 36, None
         for batch in batches:
-            for own in _parts(batch):
+            for own in _parts(batch, vocabulary):
                 held = own if held is None else held.joined(own)
                 if len(held.ids) >= SHARD_TOKENS:
                     pieces, rest = fill(Index(shared.value, held.ids, held.offsets), np.diff(held.offsets), capacity)
@@ -300,13 +301,14 @@ def pack_neighbours(docs: DataFrame, tokenizer_file: str | None = None, capacity
     return dealt.sortWithinPartitions("subject", "doc_id", row).select("doc_id", "ids").mapInArrow(run, PACKED)
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[Shard]:
+def _parts(batch: pa.RecordBatch, vocabulary: int) -> Iterator[Shard]:
     """A batch in parts of about a shard's size."""
-    total = np.cumsum(pc.binary_length(batch["ids"]).to_numpy() // 4)
+    kept = kept_as(vocabulary)
+    total = np.cumsum(pc.binary_length(batch["ids"]).to_numpy() // kept.itemsize)
     at = 0
     while at < len(batch):
         end = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + SHARD_TOKENS)))
-        yield Shard.of(batch["doc_id"].slice(at, end - at), batch["ids"].slice(at, end - at))
+        yield Shard.of(batch["doc_id"].slice(at, end - at), batch["ids"].slice(at, end - at), kept)
         at = end
 
 
