@@ -93,6 +93,10 @@ def month_features(scorable: DataFrame, spend_months: DataFrame) -> DataFrame:
     return feats.select("*", label.alias("label"), F.col("next").isNull().alias("latest")).drop("next")
 
 
+SCORED = "customer_id string, as_of_month date, p_late double, late_rate_3m double, late_rate_all double, holdout_auc double"
+CALIBRATION = "decile int, rows long, mean_p_late double, observed_late_rate double"
+
+
 def last_due_months(installments: DataFrame) -> DataFrame:
     """Per borrower, the month in which their longest-running loan ends: customer_id, ends.
 
@@ -104,15 +108,19 @@ def last_due_months(installments: DataFrame) -> DataFrame:
     return loans.groupBy("customer_id").agg(F.max(F.add_months("first", F.col("months") - 1)).alias("ends"))
 
 
-def fit(features: DataFrame, holdout_months: int = 6, seed: int = 42) -> tuple[RiskModel, DataFrame]:
+def fit(features: DataFrame, holdout_months: int = 6, seed: int = 42) -> tuple[RiskModel | None, DataFrame]:
     """Fit on labelled months before the cut-off; measure AUC on the rest.
 
     Returns the model and the assembled frame (so scoring reuses the assembler).
+    There is no model (None) where no month lies before the cut-off.
     """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     data = assembler.transform(materialize(features.fillna(0.0, subset=list(FEATURES))))
     labelled = data.where(F.col("label").isNotNull())
-    cutoff = labelled.agg(F.max("mi")).collect()[0][0] - holdout_months
+    first, last = labelled.agg(F.min("mi"), F.max("mi")).first()
+    if last is None or first > last - holdout_months:
+        return None, data
+    cutoff = last - holdout_months
     train = labelled.where(F.col("mi") <= cutoff)
     holdout = labelled.where(F.col("mi") > cutoff)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
@@ -123,11 +131,13 @@ def fit(features: DataFrame, holdout_months: int = 6, seed: int = 42) -> tuple[R
     return RiskModel(model, float(auc), train.count(), holdout.count()), data
 
 
-def score_active(risk: RiskModel, assembled: DataFrame, ends: DataFrame) -> DataFrame:
+def score_active(risk: RiskModel | None, assembled: DataFrame, ends: DataFrame) -> DataFrame:
     """Probability of a late next installment for borrowers with installments still to come.
 
-    ``ends`` is :func:`last_due_months`.
+    ``ends`` is :func:`last_due_months`. Without a model there are no rows.
     """
+    if risk is None:
+        return assembled.sparkSession.createDataFrame([], SCORED)
     active = assembled.where("latest").join(ends, "customer_id").where("ends > month")
     scored = risk.model.transform(active)
     p = F.get(vector_to_array("probability"), 1)
@@ -141,13 +151,15 @@ def score_active(risk: RiskModel, assembled: DataFrame, ends: DataFrame) -> Data
     )
 
 
-def calibration(risk_model: RiskModel, assembled: DataFrame, holdout_months: int = 6, buckets: int = 10) -> DataFrame:
+def calibration(risk_model: RiskModel | None, assembled: DataFrame, holdout_months: int = 6, buckets: int = 10) -> DataFrame:
     """Observed late rate against predicted risk on the held-out months.
 
     Decile boundaries come from approximate quantiles of the predicted
     probability (one small aggregate; its nine values are read back), so rows
-    are bucketed without a global sort or window.
+    are bucketed without a global sort or window. Without a model there are no rows.
     """
+    if risk_model is None:
+        return assembled.sparkSession.createDataFrame([], CALIBRATION)
     labelled = assembled.where(F.col("label").isNotNull())
     cutoff = labelled.agg(F.max("mi")).scalar() - holdout_months
     scored = risk_model.model.transform(labelled.where(F.col("mi") > cutoff)).select(

@@ -32,7 +32,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repayscore.functions import floor_div, month_of
+from repayscore.functions import floor_div, format_day_first, month_of
+from repayscore.functions.keys import composite_key
 
 # Report causes, in the order they are listed.
 CAUSES = ("debtor", "skipper", "late payment", "not full paid")
@@ -223,6 +224,31 @@ def union_rule_points(card: DataFrame) -> DataFrame:
     return card.select("customer_id", F.explode(causes).alias("c")).select("customer_id", "c.cause", "c.points")
 
 
+def point_evidence(scorable: DataFrame, avail: DataFrame) -> DataFrame:
+    """What each rule looks at: customer_id, cause, item, installments, due, paid, available.
+
+    Every installment names the items it counts for, and these are added up. It
+    includes items of causes that fall short of a point.
+    """
+    paid, due, one = F.col("paid"), F.col("due"), F.concat_ws("/", "loan_id", format_day_first("due_date"))
+
+    def item(cause: str, name: Column | str, available: Column | None = None) -> Column:
+        amount = F.lit(None).cast("int") if available is None else available
+        return F.struct(F.lit(cause).alias("cause"), (F.col(name) if isinstance(name, str) else name).alias("item"), amount.alias("available"))
+
+    debtor, skipper, late, short = CAUSES
+    items = F.array_compact(F.array(
+        item(debtor, "loan_id"),
+        F.when(paid == 0, item(skipper, one)),
+        F.when(F.col("late"), item(late, one)),
+        F.when((paid < due) & (paid < F.col("avail")), item(short, composite_key("customer_id", "month"), F.col("avail"))),
+    ))
+    named = scorable.join(avail, ["customer_id", "month"], "left").select("customer_id", "due", "paid", F.explode(items).alias("i"))
+    return named.groupBy("customer_id", "i.cause", "i.item").agg(
+        F.count("*").alias("installments"), F.sum("due").cast("long").alias("due"), F.sum("paid").cast("long").alias("paid"), F.max("i.available").alias("available")
+    )
+
+
 def summarize_causes(long_points: DataFrame) -> DataFrame:
     """Back from the long form to report rows: the inverse of :func:`union_rule_points`."""
     wide = long_points.groupBy("customer_id").agg(

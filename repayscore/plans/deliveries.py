@@ -199,7 +199,8 @@ def rescore_affected_borrowers(spark: SparkSession, data_dir: str, out_path: str
     """Rescore the borrowers that a delivery touched and replace their rows in the stored scorecard.
 
     The scorecard lies in ``out_path``; where there is none yet, it is made
-    from the stored history. Returns the new rows of the touched borrowers.
+    from the stored history. Borrowers who held a delivered loan before are
+    refreshed too. Returns the new rows of the borrowers that deliveries name.
     """
     out = out_path or run_dir(spark, "rescore_affected_borrowers")
     last = versions.last_committed(spark, out)
@@ -208,11 +209,19 @@ def rescore_affected_borrowers(spark: SparkSession, data_dir: str, out_path: str
         _publish(card, out, "scorecard", None)
         last = 0
     judged = materialize(judged_lines(spark, data_dir))
-    affected = materialize(affected_borrowers(spark, data_dir, judged))
+    named = materialize(affected_borrowers(spark, data_dir, judged))
+    affected = materialize(named.unionByName(_owners(spark, data_dir, judged)).distinct())
     stored = spark.read.parquet(versions.batch_path(out, "scorecard", last))
     fresh = materialize(rescored(spark, data_dir, affected, judged))
     _publish(merge.refresh_scorecard(stored, fresh, affected), out, "scorecard", last)
-    return fresh
+    return fresh.join(named, "customer_id", "left_semi")
+
+
+def _owners(spark: SparkSession, data_dir: str, judged: DataFrame) -> DataFrame:
+    """Borrowers who hold a delivered loan in the stored history."""
+    loans, _ = _delivered(spark, data_dir, judged)
+    history = _stored_rows(spark, data_dir, [*SCORED, "received_at"])
+    return history.join(loans.select("loan_id").distinct(), "loan_id", "left_semi").select("customer_id")
 
 
 def stored_scorecard(spark: SparkSession, out_path: str) -> DataFrame:
@@ -229,8 +238,7 @@ def score_changes_after_delivery(spark: SparkSession, data_dir: str) -> DataFram
     judged = materialize(judged_lines(spark, data_dir))
     loans, _ = _delivered(spark, data_dir, judged)
     history = _stored_rows(spark, data_dir, [*SCORED, "received_at"])
-    owners = history.join(loans.select("loan_id").distinct(), "loan_id", "left_semi").select("customer_id")
-    affected = materialize(affected_borrowers(spark, data_dir, judged).unionByName(owners).distinct())
+    affected = materialize(affected_borrowers(spark, data_dir, judged).unionByName(_owners(spark, data_dir, judged)).distinct())
     before_rows = merge.upsert_installments(_rows_of_loans(history, affected, loans), loans.limit(0))
     before = rules.scorecard(
         _scorable_merged(before_rows).join(affected, "customer_id", "left_semi"), inputs.available(spark, data_dir), rules.CODED_ROWS

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repayscore import schemas
+from repayscore.functions import strip_ws
+from repayscore.functions.keys import keyed_id
 from repayscore.operators import rules
 from repayscore.operators.current import scorable_installments
 from repayscore.plans import inputs
 from repayscore.plans.scoring import PENALTY_REPORT_SQL
 from repayscore.plans.sql_common import CURRENT_CTE, WS, with_ctes
-from repayscore.session import run_dir
+from repayscore.session import materialize, run_dir
 from repayscore.sources import avro_files, csv_files, tables, text_files
 from repayscore.sources.report_files import read_report, write_report
 
@@ -70,6 +74,51 @@ def score_csv_files(spark: SparkSession, loans_path: str, spend_path: str, repor
     return read_report(spark, report_path)
 
 
+def score_source_avro(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both tables as Avro records and score borrowers from the files alone.
+
+    ``out_dir`` gets the files, the text report, and under ``withheld`` how many
+    rows the record schemas could not hold, by table and reason. A rerun replaces all of it.
+    """
+    out = out_dir or run_dir(spark, "score_source_avro")
+    loans = inputs.current(spark, data_dir).select(*schemas.LOAN_COLUMNS)
+    withheld = {
+        "installments": avro_files.write_loans_avro(loans, f"{out}/loans", "overwrite"),
+        "monthly_spend": avro_files.write_spend_avro(inputs.spend(spark, data_dir), f"{out}/monthly_spend", "overwrite"),
+    }
+    rows = [(table, reason, n) for table, counts in withheld.items() for reason, n in counts.items()]
+    spark.createDataFrame(rows, "table string, reason string, rows long").write.mode("overwrite").parquet(f"{out}/withheld")
+    return score_avro_files(spark, f"{out}/loans", f"{out}/monthly_spend", f"{out}/report")
+
+
+def score_avro_files(spark: SparkSession, loans_path: str, spend_path: str, report_path: str) -> DataFrame:
+    """The penalty report from loan and spend Avro files.
+
+    Each loan and due date must be there once. Loan records without the
+    payment amount are refused before anything is written.
+    """
+    loans = avro_files.require_scorable(avro_files.read_avro(spark, loans_path))
+    loans = tables.typed_installments(loans, list(schemas.LOAN_COLUMNS))
+    avail = rules.month_available_money(tables.typed_monthly_spend(avro_files.read_avro(spark, spend_path)))
+    report = materialize(rules.penalty_report(rules.scorecard(scorable_installments(loans), avail, rules.CODED)))
+    write_report(report, report_path)
+    return report
+
+
+def shareable_history(spark: SparkSession, data_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Copy installments and monthly spend without names and with new ids; return the installments copy.
+
+    Scores over the copies in ``out_dir`` equal those over the tables. The same
+    ``secret`` gives the same new ids in every copy; without one, a new secret
+    is drawn that nobody knows. Missing ids stay missing.
+    """
+    out, secret = out_dir or run_dir(spark, "shareable_history"), secret or secrets.token_hex(32)
+    for name, ids in (("installments", ("customer_id", "loan_id")), ("monthly_spend", ("customer_id",))):
+        hidden = {c: keyed_id(strip_ws(c), secret) for c in ids} | {c: F.lit("") for c in ("first_name", "last_name")}
+        tables.read_table(spark, data_dir, name).withColumns(hidden).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+    return tables.read_installments(spark, out)
+
+
 def _write_dimensions(spark: SparkSession, data_dir: str, out: str) -> None:
     withheld = text_files.write_borrower_lines(tables.read_table(spark, data_dir, "borrowers"), f"{out}/borrowers")
     _list_withheld(withheld, out, "borrowers")
@@ -132,6 +181,16 @@ FROM borrowers
 UNION ALL
 SELECT 'calendar', strftime(strptime(trim(month_start, {WS}), '%d-%m-%Y'), '%d-%m-%Y') FROM month_calendar"""
 SCORE_SOURCE_CSV_SQL = PENALTY_REPORT_SQL
+# Only rows that the record schemas can hold are scored.
+SCORE_SOURCE_AVRO_SQL = PENALTY_REPORT_SQL.replace(
+    "WHERE payment_amount_in_usd IS NOT NULL",
+    "WHERE payment_amount_in_usd IS NOT NULL AND loan_category IN ('Personal', 'Auto', 'Student')",
+).replace(
+    "  FROM monthly_spend)",
+    f"""  FROM monthly_spend
+  WHERE COLUMNS(*) IS NOT NULL
+    AND trim(spend_rate, {WS}) IN ('Low', 'Medium', 'High') AND trim(available_money_rate, {WS}) IN ('Low', 'Medium', 'High'))""",
+)
 _SPEND_ROWS = f"""
 SELECT trim(customer_id, {WS}) AS customer_id, trim(first_name, {WS}) AS first_name, trim(last_name, {WS}) AS last_name,
        trim(spend_rate, {WS}) AS spend_rate, trim(available_money_rate, {WS}) AS available_money_rate,

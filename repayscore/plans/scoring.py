@@ -31,6 +31,21 @@ def penalty_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.penalty_report(_card(spark, data_dir, rules.CODED))
 
 
+def penalty_evidence(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The loans, installments and months behind every penalty point, also written as text to ``out_path``.
+
+    ``points`` is what the whole cause scores. Items are a loan's id (debtor),
+    ``loan_id/dd-MM-yyyy`` (missed and late installments), or
+    ``customer_id/MMyyyy`` (underpaid months with funds).
+    """
+    rows, avail = materialize(inputs.scorable(spark, data_dir)), materialize(inputs.available(spark, data_dir))
+    points = rules.union_rule_points(rules.scorecard(rows, avail, rules.CODED)).where("points > 0")
+    evidence = rules.point_evidence(rows, avail).join(points, ["customer_id", "cause"])
+    evidence = materialize(evidence.select("customer_id", "cause", "item", "points", "installments", "due", "paid", "available"))
+    evidence.write.mode("overwrite").option("header", True).csv(out_path or run_dir(spark, "penalty_evidence"))
+    return evidence
+
+
 def documented_penalty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report under the alternative reading of the rules: underpayers are
     debtors and funds are tested against the amount due."""
@@ -264,6 +279,24 @@ FROM card2 WHERE total_points > 0"""
 PENALTY_REPORT_SQL = (
     with_ctes(CURRENT_CTE, AVAIL_CTE, _CM_CTE, _card_sql("sum(paid) > sum(due)", _MONTH_FUNDED)) + _REPORT_SELECT
 )
+PENALTY_EVIDENCE_SQL = with_ctes(CURRENT_CTE, AVAIL_CTE, _CM_CTE, _card_sql("sum(paid) > sum(due)", _MONTH_FUNDED)) + """
+, items AS (
+  SELECT customer_id, 'debtor' AS cause, loan_id AS item, count(*) AS installments, sum(due) AS due, sum(paid) AS paid, NULL AS available
+  FROM sc GROUP BY customer_id, loan_id
+  UNION ALL
+  SELECT customer_id, 'skipper', loan_id || '/' || strftime(due_date, '%d-%m-%Y'), 1, due, paid, NULL FROM sc WHERE paid = 0
+  UNION ALL
+  SELECT customer_id, 'late payment', loan_id || '/' || strftime(due_date, '%d-%m-%Y'), 1, due, paid, NULL FROM sc WHERE late
+  UNION ALL
+  SELECT customer_id, 'not full paid', customer_id || '/' || strftime(month, '%m%Y'), count(*), sum(due), sum(paid), any_value(avail)
+  FROM sc JOIN av USING (customer_id, month) WHERE paid < due AND paid < avail GROUP BY customer_id, month),
+points AS (
+  SELECT customer_id, unnest(['debtor', 'skipper', 'late payment', 'not full paid']) AS cause,
+         unnest([debtor, skipper, late_payment, not_full_paid]) AS points
+  FROM card2)
+SELECT customer_id, cause, item, CAST(points AS BIGINT) AS points, CAST(installments AS BIGINT) AS installments,
+       CAST(due AS BIGINT) AS due, CAST(paid AS BIGINT) AS paid, CAST(available AS INT) AS available
+FROM items JOIN points USING (customer_id, cause) WHERE points > 0"""
 DOCUMENTED_PENALTY_REPORT_SQL = (
     with_ctes(CURRENT_CTE, AVAIL_CTE, _CM_CTE, _card_sql("sum(paid) < sum(due)", "count(*) FILTER (WHERE low_due < avail)"))
     + _REPORT_SELECT

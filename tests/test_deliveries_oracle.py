@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repayscore.operators import landing, merge
+from repayscore import schemas
 from repayscore.plans import deliveries, inputs
 from repayscore.streaming import versions
 from tests.oracle import assert_same
@@ -65,6 +66,26 @@ def test_stored_scorecard_equals_full_rescore(spark, data_root, scratch):
         assert sorted(deliveries.stored_scorecard(spark, scratch).collect()) == full
 
 
+def test_previous_owners_are_rescored_in_the_stored_scorecard(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/installments.parquet")
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    loan, owner, due = rows.where("payment_amount_in_usd > 0 and due_date like '%-2021' and customer_id rlike '^[0-9X]+$'").select("loan_id", "customer_id", "due_date").first()
+    other = rows.where(rows.customer_id != owner).first().customer_id
+    # A made-up delivery that moves one paid installment to another borrower.
+    moved = [
+        ("landing/loans/moved.csv", 1, ", ".join(schemas.LOAN_COLUMNS)),
+        ("landing/loans/moved.csv", 2, f"{other},A,B,{loan},Auto,12,100,{due},1-01-2021,0"),
+    ]
+    at = lines.selectExpr("max(landed_at) + interval 1 year").first()[0]
+    for name in ("installments", "monthly_spend"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{scratch}/data/{name}.parquet")
+    spark.createDataFrame([(*m, at) for m in moved], lines.schema).write.parquet(f"{scratch}/data/landing_lines.parquet")
+    named = deliveries.rescore_affected_borrowers(spark, f"{scratch}/data", f"{scratch}/card").collect()
+    assert {r.customer_id for r in named} == {other.strip()}
+    stored = sorted(deliveries.stored_scorecard(spark, f"{scratch}/card").collect())
+    assert stored == sorted(deliveries.rescored(spark, f"{scratch}/data").collect())
+
+
 def test_merged_history_replaces_itself(spark, data_root, scratch):
     data_dir = f"{data_root}/odd"
     first = sorted(deliveries.upsert_installments(spark, data_dir, scratch).collect(), key=str)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import glob
+import hmac
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from repayscore.plans import exports, inputs
+from repayscore.plans.scoring import PENALTY_EVIDENCE_SQL, penalty_evidence, penalty_report_rows
 from repayscore.sources import avro_files, csv_files, text_files
 from tests.oracle import assert_same
 
@@ -94,6 +97,46 @@ def test_loan_files_without_payment_amounts_are_refused(spark, sf001, scratch):
         exports.score_csv_files(spark, f"{scratch}/nine", f"{scratch}/spend", f"{scratch}/report")
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_scores_from_avro_files(spark, data_root, scratch, folder):
+    data_dir = f"{data_root}/{folder}"
+    for _ in range(2):  # a rerun replaces everything
+        assert_same(exports.score_source_avro(spark, data_dir, scratch), exports.SCORE_SOURCE_AVRO_SQL, data_dir)
+    withheld = {(r.table, r.reason) for r in spark.read.parquet(f"{scratch}/withheld").collect()}
+    assert withheld == {("installments", "category"), ("monthly_spend", "null"), ("monthly_spend", "tier")}
+
+
+def test_avro_loans_without_payment_amounts_are_refused(spark, sf001, scratch):
+    exports.score_source_avro(spark, sf001, scratch)
+    avro_files.read_avro(spark, f"{scratch}/loans").drop("payment_amount_in_usd").write.format(avro_files.AVRO).save(f"{scratch}/nine")
+    with pytest.raises(ValueError, match="payment_amount_in_usd"):
+        exports.score_avro_files(spark, f"{scratch}/nine", f"{scratch}/monthly_spend", f"{scratch}/none")
+    assert not os.path.exists(f"{scratch}/none")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_shared_copies_hide_borrowers_and_keep_scores(spark, data_root, scratch, folder):
+    data_dir = f"{data_root}/{folder}"
+    copy = exports.shareable_history(spark, data_dir, "made-up secret", scratch).collect()
+    rows = spark.read.parquet(f"{data_dir}/installments.parquet").collect()
+    new_id = lambda old: old and hmac.new(b"made-up secret", old.strip(" \t").encode(), "sha256").hexdigest()
+    hide = lambda r: (new_id(r[0]), "", "", new_id(r[3]), *r[4:])
+    assert Counter(map(tuple, copy)) == Counter(hide(r) for r in rows)
+    scores = {(new_id(r.customer_id), r.cause_points, r.total_points) for r in penalty_report_rows(spark, data_dir).collect()}
+    assert {tuple(r) for r in penalty_report_rows(spark, scratch).collect()} == scores
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_evidence_of_points(spark, data_root, scratch, folder):
+    data_dir = f"{data_root}/{folder}"
+    found = penalty_evidence(spark, data_dir, scratch)
+    assert_same(found, PENALTY_EVIDENCE_SQL, data_dir)
+    totals = {r.customer_id: r.total_points for r in penalty_report_rows(spark, data_dir).collect()}
+    causes = {(r.customer_id, r.cause, r.points) for r in found.collect()}
+    assert totals == {c: sum(p for k, _, p in causes if k == c) for c, _, _ in causes}
+    assert spark.read.option("header", True).csv(scratch).count() == found.count()
+
+
 def test_avro_rejects_unknown_category_when_forced(spark, scratch):
     df = spark.createDataFrame(
         [("1", "a", "b", "l", "Boat", 6, 100, "01-01-2021", None, 1)],

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from repayscore.operators import risk, spend
 from repayscore.plans import inputs
+from repayscore.plans.risk import borrower_risk_calibration, late_risk_model
 from repayscore.sources import tables
 from tests.oracle import duck
 from repayscore.plans.sql_common import CURRENT_CTE, with_ctes
@@ -84,3 +85,16 @@ def test_calibration_deciles(spark, sf01):
     assert all(r.rows > 0.03 * total for r in rows)
     assert rows[-1].observed_late_rate > rows[0].observed_late_rate
     assert all(0.0 <= r.mean_p_late <= 1.0 and 0.0 <= r.observed_late_rate <= 1.0 for r in rows)
+
+
+def test_too_little_history_gives_no_rows(spark, sf001, scratch):
+    rows = spark.read.parquet(f"{sf001}/installments.parquet")
+    spark.read.parquet(f"{sf001}/monthly_spend.parquet").write.parquet(f"{scratch}/none/monthly_spend.parquet")
+    spark.read.parquet(f"{sf001}/monthly_spend.parquet").write.parquet(f"{scratch}/short/monthly_spend.parquet")
+    rows.limit(0).write.parquet(f"{scratch}/none/installments.parquet")
+    rows.where("due_date like '%-03-2021' or due_date like '%-04-2021'").write.parquet(f"{scratch}/short/installments.parquet")
+    full = [plan(spark, sf001).dtypes for plan in (late_risk_model, borrower_risk_calibration)]
+    for folder in ("none", "short"):
+        for plan, types in zip((late_risk_model, borrower_risk_calibration), full, strict=True):
+            found = plan(spark, f"{scratch}/{folder}")
+            assert found.count() == 0 and found.dtypes == types
