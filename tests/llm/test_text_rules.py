@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from repayscore.llm import language_id, quality_rules, toxicity
+from repayscore.llm.text_arrays import Block
 from tests.llm.made_up import words
 
 
@@ -99,6 +102,37 @@ def test_toxicity_without_labels(docs, no_docs):
     assert {r.predicted for r in toxicity.score_toxicity(docs, nothing).collect()} == {0}
 
 
+def test_slights_count_where_they_gather(spark):
+    """Words that harmless texts use now and then tell little alone and much together."""
+    draw = random.Random(3)
+    plain = SYLLABLES["bb"]
+
+    def text(slights, n=60):
+        w = prose(draw, plain, n).split()
+        for at in draw.sample(range(n), slights):
+            w[at] = "grimble" + draw.choice(plain)  # made up for this test
+        return " ".join(w)
+
+    learned = [(text(4 if i % 5 == 0 else i % 12 == 1), int(i % 5 == 0)) for i in range(900)]
+    new = [(i, text(i % 5)) for i in range(100)] + [(200, text(1, 2000))]
+    scored = toxicity.score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), spark.createDataFrame(learned, "text string, toxic int"))
+    found = {r.doc_id: r for r in scored.collect()}
+    assert all(found[i].predicted == 1 for i in range(100) if i % 5 == 4)
+    assert all(found[i].predicted == 0 for i in range(100) if i % 5 < 2)
+    assert found[0].score < found[1].score < found[4].score
+    assert found[200].score <= found[1].score
+
+
+def test_inflected_threats_are_recognised():
+    none = np.zeros(0, dtype=np.uint64)
+    # Threats made up for this test.
+    texts = ["he killed you", "you are beaten", "ich töte dich", "er vernichtet euch", "te mataré, destruyes", "a killer whale", "not killing you", "a kind skill", "beatific"]
+    kind, matches, words = toxicity.ClauseReader(toxicity.Vocabulary(none, none)).read(Block(pa.array(texts)))
+    names = [toxicity.KINDS[k - 1] if k else None for k in kind]
+    assert names == ["threat"] * 5 + [None, "negated", None, None]
+    assert not matches.any() and words.tolist() == [3] * 8 + [1]
+
+
 def kinds(signs):
     state, out = toxicity.GRAMMAR.start, []
     for s in signs:
@@ -115,3 +149,4 @@ def test_grammar_tells_kinds_of_clauses_apart():
     assert kinds([t.NEGATION, t.OTHER, t.OTHER, t.OTHER, t.INSULT]) == ["plain"]
     assert kinds([t.TARGET, t.REPORT, t.INSULT]) == ["reported"]
     assert kinds([t.THREAT, t.TARGET]) == ["threat"]
+    assert kinds([t.SLIGHT, t.OTHER, t.NEGATION, t.SLIGHT]) == ["slight", "negated"]
