@@ -15,9 +15,13 @@ documents and buckets of anchors:
 4. Blocks put all reports together for each document.
 
 Copies are folded before every exchange, so a passage that a third of all
-documents share is a few entries for each block. All entries of one anchor do
-meet in one bucket; their number is that of different surroundings, not of
-copies. Arrays travel as packed bytes: one row for each block and bucket.
+documents share is a few entries for each block. A common phrase may also stand
+in different surroundings in each document, and all of these would meet in the
+bucket of its anchor. So passages around frequent anchors are trimmed before
+they are listed: their windows, spread over all buckets by their own hash, are
+counted, and only those that occur again are kept. What is left of the
+surroundings is text that is repeated itself. Arrays travel as packed bytes:
+one row for each block and bucket.
 """
 
 from __future__ import annotations
@@ -25,17 +29,25 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repayscore.llm.frames import keyed_texts
-from repayscore.llm.text_arrays import BYTE_VALUES, AnchoredRuns, Block, Words, blocks, mix, ranges
+from repayscore.llm.frames import by_batch, keyed_texts
+from repayscore.llm.text_arrays import BYTE_VALUES, AnchoredRuns, Block, PrefixHash, Words, blocks, mix, ranges
 
 #: Text in one block of documents, and roughly the text behind one bucket of anchors.
 PART_BYTES = 4_000_000
+#: Frequent anchors are looked for in one of so many documents. They only steer the work; results don't depend on them.
+SAMPLED = 100
+#: An anchor is frequent from so many different passages in the sample on.
+FREQUENT = 100
+#: The most frequent anchors are treated as such, up to this number (8 bytes each on every executor).
+MOST_FREQUENT = 1_000_000
 
 #: A passage: what it is compared by, where its first copy lies, and whether there are more.
 ENTRY = np.dtype([
@@ -44,7 +56,8 @@ ENTRY = np.dtype([
 #: Windows ``first`` to ``last`` of a passage are repeated.
 MARK = np.dtype([("content", "<u8"), ("first", "<u4"), ("last", "<u4")])
 MESSAGE = "block int, bucket int, kind int, data binary, text binary"
-WHOLE, WANTED, PART = 0, 1, 2
+WHOLE, WANTED, PART, AGAIN = range(4)
+NO_HASHES = np.zeros(0, dtype=np.uint64)
 
 
 @dataclass(frozen=True)
@@ -80,18 +93,100 @@ def _ordered(docs: pa.Table) -> pa.Table:
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _runs(docs: pa.Table, how: Passages) -> Iterator[tuple[int, Block, Words | None, AnchoredRuns]]:
+def _windows(runs: AnchoredRuns, prefix: PrefixHash, window: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of runs with a frequent anchor: number of the run, start, hash."""
+    own = np.flatnonzero(np.isin(runs.anchor, frequent))
+    starts = ranges(runs.start[own], runs.count[own])
+    return np.repeat(own, runs.count[own]), starts, prefix.slices(starts, starts + window)
+
+
+def _trim(runs: AnchoredRuns, prefix: PrefixHash, window: int, frequent: np.ndarray, again: np.ndarray) -> None:
+    """Reduce runs with a frequent anchor to their stretches of windows that occur again."""
+    run, starts, hashes = _windows(runs, prefix, window, frequent)
+    kept = np.isin(hashes, again)
+    begins = kept.copy()
+    begins[1:] &= ~(kept[:-1] & (run[1:] == run[:-1]))
+    first = np.flatnonzero(begins)
+    lengths = np.bincount(np.cumsum(begins)[kept] - 1, minlength=len(first)).astype(np.int64)
+    rest = np.setdiff1d(np.arange(len(runs.start)), run)
+    start, count = np.concatenate([runs.start[rest], starts[first]]), np.concatenate([runs.count[rest], lengths])
+    order = np.argsort(start, kind="stable")
+    source = np.concatenate([rest, run[first]])[order]
+    runs.lead = (runs.start + runs.lead)[source] - start[order]
+    runs.text, runs.anchor, runs.start, runs.count = runs.text[source], runs.anchor[source], start[order], count[order]
+    runs.content = mix(prefix.slices(runs.start, runs.start + runs.count + window - 1) + runs.lead.astype(np.uint64))
+
+
+class Frequent(NamedTuple):
+    """Frequent anchors, and the hashes of windows around them that occur more than once."""
+
+    anchors: np.ndarray = NO_HASHES
+    again: np.ndarray = NO_HASHES
+
+
+def _symbols(docs: pa.Table | pa.RecordBatch, how: Passages) -> Iterator[tuple[int, Block, Words | None, np.ndarray, np.ndarray]]:
     for first, _, block in blocks(docs["text"], 1_000_000):
         words = Words(block) if how.words else None
-        symbols, offsets = (words.hashes(), words.offsets) if words else (BYTE_VALUES[block.data], block.offsets)
-        yield first, block, words, AnchoredRuns(symbols, offsets, how.window, how.gram)
+        yield first, block, words, *((words.hashes(), words.offsets) if words else (BYTE_VALUES[block.data], block.offsets))
+
+
+def _runs(docs: pa.Table, how: Passages, frequent: Frequent) -> Iterator[tuple[int, Block, Words | None, AnchoredRuns]]:
+    for first, block, words, symbols, offsets in _symbols(docs, how):
+        runs = AnchoredRuns(symbols, offsets, how.window, how.gram)
+        if len(frequent.anchors):
+            _trim(runs, PrefixHash(symbols), how.window, frequent.anchors, frequent.again)
+        yield first, block, words, runs
+
+
+def frequent_anchors(docs: DataFrame, how: Passages) -> np.ndarray:
+    """Anchors around which very many different passages stand, by a sample of the documents."""
 
+    def work(batch: pa.RecordBatch) -> Iterator[dict]:
+        for _, _, _, symbols, offsets in _symbols(batch, how):
+            runs = AnchoredRuns(symbols, offsets, how.window, how.gram)
+            _, different = np.unique(runs.content, return_index=True)
+            anchors, n = np.unique(runs.anchor[different], return_counts=True)
+            yield {"anchor": anchors.view(np.int64), "n": n}
 
-def _entries(docs: pa.Table, how: Passages) -> np.ndarray:
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(SAMPLED)) == 0).select("text")
+    counts = by_batch(sample, "anchor long, n long", work).groupBy("anchor").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") >= FREQUENT).orderBy(F.desc("n")).limit(MOST_FREQUENT).select("anchor").toArrow()
+    return np.sort(found["anchor"].to_numpy().view(np.uint64))
+
+
+def _list_windows(block: int, docs: pa.Table, how: Passages, anchors: np.ndarray, parts: int) -> Iterator[dict]:
+    """The different windows around frequent anchors; the text column says which occur more than once in the block."""
+    found = [NO_HASHES]
+    for _, _, _, symbols, offsets in _symbols(docs, how):
+        runs = AnchoredRuns(symbols, offsets, how.window, how.gram)
+        found.append(_windows(runs, PrefixHash(symbols), how.window, anchors)[2])
+    hashes, copies = np.unique(np.concatenate(found), return_counts=True)
+    for bucket, own, more in _by((hashes % np.uint64(parts)).astype(np.int64), hashes, copies > 1):
+        yield _message(block, bucket, AGAIN, own.tobytes(), more.tobytes())
+
+
+def _occur_again(bucket: int, table: pa.Table) -> Iterator[dict]:
+    """Tell each block which of its windows occur more than once in the corpus."""
+    parts = [np.frombuffer(d, dtype=np.uint64) for d in table["data"].to_pylist()]
+    more = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=bool)
+    hashes, home = np.concatenate(parts), np.repeat(table["block"].to_numpy(), [len(p) for p in parts])
+    _, place, blocks_with = np.unique(hashes, return_inverse=True, return_counts=True)
+    again = more | (blocks_with[place] > 1)
+    for block, own in _by(home[again], hashes[again]):
+        yield _message(block, bucket, AGAIN, own.tobytes())
+
+
+def _hashes(messages: pa.Table, kind: int) -> np.ndarray:
+    """The hashes in all messages of a kind."""
+    pairs = zip(messages["kind"].to_pylist(), messages["data"].to_pylist(), strict=True)
+    return np.frombuffer(b"".join(data for k, data in pairs if k == kind), dtype=np.uint64)
+
+
+def _entries(docs: pa.Table, how: Passages, frequent: Frequent) -> np.ndarray:
     """One entry for each different passage of a block."""
     docs, parts = _ordered(docs), []
     ids = docs["doc_id"].combine_chunks().fill_null(-(2**63)).to_numpy(zero_copy_only=False)
-    for first, block, words, runs in _runs(docs, how):
+    for first, block, words, runs in _runs(docs, how, frequent):
         last = runs.start + runs.count + how.window - 2
         begin, end = (words.starts[runs.start], words.ends[last]) if words else (runs.start, last + 1)
         out = np.zeros(len(runs.start), dtype=ENTRY)
@@ -184,19 +279,17 @@ def _index(bucket: int, table: pa.Table, how: Passages) -> Iterator[dict]:
         yield _message(key, bucket, PART, pack(own))
 
 
-def _covered(docs: pa.Table, reports: pa.Table, how: Passages) -> Iterator[tuple[int, Block, Words | None, np.ndarray]]:
+def _covered(docs: pa.Table, reports: pa.Table, how: Passages, anchors: np.ndarray) -> Iterator[tuple[int, Block, Words | None, np.ndarray]]:
     """For each part of an ordered block, which words or bytes lie in a repeated window."""
-    parts = list(_runs(docs, how))
+    parts = list(_runs(docs, how, Frequent(anchors, _hashes(reports, AGAIN))))
     content = np.concatenate([p[3].content for p in parts])
     _, first, place, copies = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
-    by_kind: dict[int, list[bytes]] = {WHOLE: [], PART: []}
-    for kind, data in zip(reports["kind"].to_pylist(), reports["data"].to_pylist(), strict=True):
-        by_kind[kind].append(data)
+    partly = reports.filter(pc.equal(reports["kind"], PART))["data"].to_pylist()
     leads = np.zeros(len(content), dtype=bool)
     leads[first] = True
-    whole = np.isin(content, np.frombuffer(b"".join(by_kind[WHOLE]), dtype=np.uint64))
+    whole = np.isin(content, _hashes(reports, WHOLE))
     whole |= ~leads if how.spare_first else copies[place] > 1
-    marks = np.concatenate([np.zeros(0, dtype=MARK), *(unpack(d, MARK) for d in by_kind[PART])])
+    marks = np.concatenate([np.zeros(0, dtype=MARK), *(unpack(d, MARK) for d in partly)])
     marked = first[np.searchsorted(content[first], marks["content"])]
     at = 0
     for row, block, words, runs in parts:
@@ -225,22 +318,35 @@ def remove_repeats(docs: DataFrame, how: Passages, schema: str, columns: Callabl
     parts = math.ceil(max(total, 1) / PART_BYTES)
     own = own.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
 
-    def list_entries(key: tuple, table: pa.Table) -> pa.Table:
-        rows = _entries(table, how)
+    anchors = frequent_anchors(own, how)
+    shared = docs.sparkSession.sparkContext.broadcast(anchors)
+
+    def entries_of(key: tuple, table: pa.Table, frequent: Frequent) -> pa.Table:
+        rows = _entries(table, how, frequent)
         bucket = (mix(rows["anchor"]) % np.uint64(parts)).astype(np.int64)
         return _table(_message(key[0].as_py(), b, WANTED, pack(r)) for b, r in _by(bucket, rows))
 
+    def list_trimmed(key: tuple, table: pa.Table, again: pa.Table) -> pa.Table:
+        return entries_of(key, table, Frequent(shared.value, _hashes(again, AGAIN)))
+
     def finish(docs_of: pa.Table, reports: pa.Table) -> pa.Table:
         docs_of, out = _ordered(docs_of), []
-        for row, block, words, covered in _covered(docs_of, reports, how):
+        for row, block, words, covered in _covered(docs_of, reports, how, shared.value):
             ids = docs_of["doc_id"].slice(row, len(block)).combine_chunks()
             out.append(pa.table({"doc_id": ids, **columns(block, words, covered)}))
         return pa.concat_tables(out)
 
-    entries = own.groupBy("block").applyInArrow(list_entries, MESSAGE)
+    if len(anchors):
+        windows = own.groupBy("block").applyInArrow(lambda key, t: _table(_list_windows(key[0].as_py(), t, how, shared.value, parts)), MESSAGE)
+        again = windows.groupBy("bucket").applyInArrow(lambda key, t: _table(_occur_again(key[0].as_py(), t)), MESSAGE)
+        entries = own.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(list_trimmed, MESSAGE)
+    else:
+        entries = own.groupBy("block").applyInArrow(lambda key, t: entries_of(key, t, Frequent()), MESSAGE)
     compared = entries.groupBy("bucket").applyInArrow(lambda key, t: _table(_compare(key[0].as_py(), t, how)), MESSAGE)
     asked = compared.where(F.col("kind") == WANTED).groupBy("block")
     fetched = own.groupBy("block").cogroup(asked).applyInArrow(lambda d, a: _table(_fetch(d, a)), MESSAGE)
     indexed = fetched.groupBy("bucket").applyInArrow(lambda key, t: _table(_index(key[0].as_py(), t, how)), MESSAGE)
-    reports = compared.where(F.col("kind") == WHOLE).unionByName(indexed).groupBy("block")
-    return own.groupBy("block").cogroup(reports).applyInArrow(finish, schema)
+    reports = compared.where(F.col("kind") == WHOLE).unionByName(indexed)
+    if len(anchors):
+        reports = reports.unionByName(again)
+    return own.groupBy("block").cogroup(reports.groupBy("block")).applyInArrow(finish, schema)

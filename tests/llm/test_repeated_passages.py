@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from repayscore.llm import repeats, substring_dedup
 from repayscore.llm.repeat_groups import remove_later_copies, scan_intervals
 from repayscore.llm.substring_dedup import FMIndex, WaveletMatrix, remove_repeated_passages
 from tests.llm.made_up import words
@@ -45,6 +47,38 @@ def test_the_earliest_occurrence_stays(docs, rows, window):
     assert found == dict(later_occurrences(rows, window))
 
 
+@pytest.fixture
+def all_frequent(monkeypatch):
+    """Treat every anchor with two different surroundings as frequent."""
+    monkeypatch.setattr(repeats, "SAMPLED", 1)
+    monkeypatch.setattr(repeats, "FREQUENT", 2)
+
+
+def test_trimming_around_frequent_anchors_changes_nothing(docs, rows, all_frequent):
+    assert len(repeats.frequent_anchors(docs, substring_dedup.passages(6))) > 10
+    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(docs, 6).collect()}
+    assert found == dict(every_occurrence(rows, 6))
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_later_copies(docs, 30).collect()}
+    assert found == dict(later_occurrences(rows, 30))
+
+
+def test_surroundings_of_a_common_phrase_do_not_meet():
+    """A phrase in every text, each time among other words, leaves nothing to compare but what is repeated."""
+    draw = np.random.default_rng(6)
+    other = lambda n: " ".join(f"w{x}" for x in draw.integers(0, 10**9, n))
+    phrase, notice = other(25), other(50)
+    texts = [f"{other(40)} {phrase} {other(40)} {notice} {other(40)}" for _ in range(300)]
+    table, how = pa.table({"doc_id": range(300), "text": texts}), substring_dedup.passages(35)
+    entries = repeats._entries(table, how, repeats.Frequent())
+    anchors, n = np.unique(entries["anchor"], return_counts=True)
+    frequent = anchors[n > 100]
+    assert len(frequent)
+    windows = pa.Table.from_pylist(list(repeats._list_windows(0, table, how, frequent, 1)), schema=repeats.MESSAGE_SCHEMA)
+    again = repeats._hashes(pa.Table.from_pylist(list(repeats._occur_again(0, windows)), schema=repeats.MESSAGE_SCHEMA), repeats.AGAIN)
+    trimmed = repeats._entries(table, how, repeats.Frequent(frequent, again))
+    assert len(again) <= 16 and np.isin(trimmed["anchor"], frequent).sum() <= 16
+
+
 def test_layout_is_kept_where_nothing_is_removed(docs, rows):
     left = {r.doc_id: r for r in remove_repeated_passages(docs, layout=True).collect()}
     same = [r for r in rows if r[1] and words(r[1]) and left[r[0]].n_removed == 0]
