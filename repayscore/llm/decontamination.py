@@ -3,10 +3,9 @@
 1. Every passage of the corpus is weighed by TF-IDF. A passage whose weight
    lies mostly in words that no item uses cannot have a high cosine with any
    item, so only the others are written out.
-2. A randomised singular value decomposition of a sample of these passages and
-   all items gives a latent space; it is computed where the passages are, and
-   only matrices of a fixed size reach the driver. The search covers every
-   passage.
+2. A randomised singular value decomposition of all these passages and all
+   items gives a latent space. It takes one pass, made where the passages are,
+   and only one matrix of a fixed size reaches the driver.
 3. Long items are looked for in pieces of about a passage's length. Where a
    passage and a piece are close in this space, the document and the whole item
    are compared word by word: the longest common subsequence must cover most of
@@ -39,8 +38,8 @@ PASSAGE, STEP = 40, 20
 FEATURES, ITEMS = 1 << 14, 20_000
 #: Places of the table that counts all words' documents. Words in fewer than one of RARE documents weigh as if in one, so weights do not grow with the corpus.
 COUNTS, RARE = 1 << 20, 10_000
-#: Latent dimensions, about how many passages the latent space is fitted to, and in how many tasks, each of which sends a matrix.
-RANK, SAMPLE, SAMPLE_TASKS = 256, 20_000, 8
+#: Latent dimensions. Each task that helps to fit them sends a matrix, so it takes about TASK_PASSAGES passages where more than LEAST_TASKS are needed.
+RANK, TASK_PASSAGES, LEAST_TASKS = 256, 250_000, 8
 #: Least cosine of a candidate, and least parts of an item and of its answer found in order.
 COSINE, COVERED, ANSWER = 0.35, 0.75, 0.5
 _U = np.uint64
@@ -86,6 +85,10 @@ class Items:
         tail, own = plain_words(Block(pa.array([s[0] for s in last], pa.string())))
         return Items(np.array([r["item_id"] for r in rows]), hashes, words.offsets, np.split(own, tail.offsets[1:-1]), np.unique(hashes))
 
+    def features(self) -> np.ndarray:
+        """The feature numbers of all words that items use, in order."""
+        return np.unique(mix(self.vocabulary) % _U(FEATURES)).astype(np.uint16)
+
     def pieces(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
         """Items cut into equal pieces of about a passage's length: item, first word within it, and words."""
         size = np.diff(self.offsets)
@@ -195,75 +198,75 @@ def _binary(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 
 class SparseRows:
-    """Rows of a sparse matrix, multiplied in small dense blocks of the features that occur."""
+    """Rows of a sparse matrix with a column for each of ``known`` features, multiplied in small dense blocks."""
 
-    def __init__(self, features: list[bytes], values: list[bytes], norms: np.ndarray):
-        self.used, self.column = np.unique(np.frombuffer(b"".join(features), dtype=np.uint16), return_inverse=True)
+    def __init__(self, features: list[bytes], values: list[bytes], norms: np.ndarray, known: np.ndarray):
+        self.column = np.searchsorted(known, np.frombuffer(b"".join(features), dtype=np.uint16))
         self.row = np.repeat(np.arange(len(features)), [len(f) // 2 for f in features])
         self.value = np.frombuffer(b"".join(values), dtype=np.float16) / np.maximum(norms, 1e-9).astype(np.float32)[self.row]
-        self.size = len(features)
-
-    def _dense(self, step: int = 500) -> Iterator[tuple[int, np.ndarray]]:
-        for at in range(0, self.size, step):
-            a, b = np.searchsorted(self.row, (at, at + step))
-            out = np.zeros((min(step, self.size - at), len(self.used)), dtype=np.float32)
-            out[self.row[a:b] - at, self.column[a:b]] = self.value[a:b]
-            yield at, out
+        self.size, self.width = len(features), len(known)
+
+    def _dense(self, step: int = 32) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """First row of each block, the columns that occur in it, and the block; few rows share few columns."""
+        cuts = np.searchsorted(self.row, np.arange(0, self.size + step, step))
+        occurs, place = np.zeros(self.width, dtype=bool), np.zeros(self.width, dtype=np.int64)
+        for at, a, b in zip(range(0, self.size, step), cuts, cuts[1:]):
+            occurs[self.column[a:b]] = True
+            used = np.flatnonzero(occurs)
+            place[used], occurs[used] = np.arange(len(used)), False
+            out = np.zeros((min(step, self.size - at), len(used)), dtype=np.float32)
+            out[self.row[a:b] - at, place[self.column[a:b]]] = self.value[a:b]
+            yield at, used, out
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
-        out, own = np.zeros((self.size, matrix.shape[1]), dtype=np.float32), matrix[self.used]
-        for at, rows in self._dense():
-            out[at : at + len(rows)] = rows @ own
+        out = np.zeros((self.size, matrix.shape[1]), dtype=np.float32)
+        for at, used, rows in self._dense():
+            out[at : at + len(rows)] = rows @ matrix[used]
         return out
 
-    def gram_times(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features that occur, and their rows of (this, transposed) x this x ``matrix``."""
-        own = matrix[self.used]
-        out = np.zeros(own.shape, dtype=np.float32)
-        for _, rows in self._dense():
-            out += rows.T @ (rows @ own)
-        return self.used, out
+    def add_gram_times(self, matrix: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Add (this, transposed) x this x ``matrix`` to ``total``."""
+        for _, used, rows in self._dense():
+            total[used] += rows.T @ (rows @ matrix[used])
+        return total
 
 
-def latent_space(passages: DataFrame, items: SparseRows, rounds: int = 3, seed: int = 7) -> np.ndarray:
-    """Directions in which the passages and items vary most: features x rank.
+def latent_space(passages: DataFrame, items: SparseRows, known: np.ndarray, weight: float = 1.0, seed: int = 7) -> np.ndarray:
+    """Directions in which all passages and items vary most: known features x rank.
 
-    Each round multiplies the matrix of both with its transpose on the executors; the
-    parts are added up there, and one matrix of features x rank comes back.
+    The strongest directions of the items, each of which counts ``weight`` times, are
+    the first guess; there are no more of them than items. The executors multiply the matrix of all passages with its
+    transpose and this guess, and add the parts up. From this product alone
+    (Nystrom's approximation) follow the directions of both.
     Strong directions are those of common words. They are toned down (by the root of
     their strength), so that rare words decide what is close.
     """
-    basis = np.random.default_rng(seed).standard_normal((FEATURES, RANK)).astype(np.float32)
-    for _ in range(rounds):
-        basis, _ = np.linalg.qr(basis)
-        shared = passages.sparkSession.sparkContext.broadcast(basis)
-
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((FEATURES, RANK), dtype=np.float32)
-            for batch in batches:
-                feature, rows = SparseRows(batch["features"].to_pylist(), batch["values"].to_pylist(), batch["norm"].to_numpy()).gram_times(shared.value)
-                total[feature] += rows
-            used = np.flatnonzero(total.any(axis=1))
-            for part in np.unique(used >> 8):
-                own = used[used >> 8 == part]
-                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([own.tobytes()]), pa.array([total[own].tobytes()])], names=["part", "feature", "rows"])
-
-        def add(parts: pa.Table) -> pa.Table:
-            total = np.zeros((256, RANK), dtype=np.float32)
-            for feature, rows in zip(parts["feature"].to_pylist(), parts["rows"].to_pylist(), strict=True):
-                total[np.frombuffer(feature, dtype=np.int64) & 255] += np.frombuffer(rows, dtype=np.float32).reshape(-1, RANK)
-            return pa.table({"part": parts["part"].slice(0, 1), "rows": pa.array([total.tobytes()])})
-
-        sent = passages.select("features", "values", "norm").mapInArrow(multiply, "part int, feature binary, rows binary")
-        product = np.zeros((FEATURES, RANK), dtype=np.float32)
-        for r in sent.groupBy("part").applyInArrow(add, "part int, rows binary").collect():
-            product[r["part"] * 256 : (r["part"] + 1) * 256] = np.frombuffer(r["rows"], dtype=np.float32).reshape(256, RANK)
-        feature, rows = items.gram_times(basis)
-        product[feature] += rows
-        before, basis = basis, product
-    strength, turn = np.linalg.eigh(before.T @ product)
+    guess = np.random.default_rng(seed).standard_normal((len(known), min(RANK, items.size)), dtype=np.float32)
+    for _ in range(3):
+        guess, _ = np.linalg.qr(items.add_gram_times(guess, np.zeros_like(guess)))
+    shared = passages.sparkSession.sparkContext.broadcast((guess, known))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        guess, known = shared.value
+        total = np.zeros_like(guess)
+        for batch in batches:
+            SparseRows(batch["features"].to_pylist(), batch["values"].to_pylist(), batch["norm"].to_numpy(), known).add_gram_times(guess, total)
+        for at in range(0, len(total), 256):
+            if (rows := total[at : at + 256]).any():
+                yield pa.record_batch([pa.array([at], pa.int32()), pa.array([rows.tobytes()])], names=["first", "rows"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(rows.as_py(), dtype=np.float32).astype(float) for rows in parts["rows"])
+        return pa.table({"first": parts["first"].slice(0, 1), "rows": pa.array([total.astype(np.float32).tobytes()])})
+
+    product = weight * items.add_gram_times(guess, np.zeros_like(guess)).astype(float)
+    sent = passages.select("features", "values", "norm").mapInArrow(multiply, "first int, rows binary")
+    for r in sent.groupBy("first").applyInArrow(add, "first int, rows binary").collect():
+        product[r["first"] : r["first"] + 256] += np.frombuffer(r["rows"], dtype=np.float32).reshape(-1, guess.shape[1])
+    strength, turn = np.linalg.eigh(guess.T @ product)
     real = strength > 1e-6 * max(strength.max(), 1e-9)
-    return (before @ turn[:, real] * strength[real] ** -0.25).astype(np.float32)
+    directions, size, _ = np.linalg.svd(product @ (turn[:, real] * strength[real] ** -0.5), full_matrices=False)
+    return (directions * size**-0.5).astype(np.float32)
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -313,27 +316,27 @@ class Pieces:
 
     @staticmethod
     def of(item: np.ndarray, place: np.ndarray, vectors: SparseRows, space: np.ndarray) -> Pieces:
-        return Pieces(item, place, unit(vectors.times(space)), vectors.row * FEATURES + vectors.used[vectors.column], vectors.value)
+        return Pieces(item, place, unit(vectors.times(space)), vectors.row * FEATURES + vectors.column, vectors.value)
 
     def cosines(self, rows: SparseRows, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Cosine of row ``i`` and piece ``j``, for many pairs, from the features that both have."""
         begin = np.searchsorted(rows.row, i)
         count = np.searchsorted(rows.row, i, side="right") - begin
         own, pair = ranges(begin, count), np.repeat(np.arange(len(i)), count)
-        wanted = j[pair] * FEATURES + rows.used[rows.column[own]]
+        wanted = j[pair] * FEATURES + rows.column[own]
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.bincount(pair, rows.value[own] * self.values[at] * (self.keys[at] == wanted), len(i))
 
 
-def _search(passages: DataFrame, pieces: Pieces, space: np.ndarray) -> DataFrame:
+def _search(passages: DataFrame, pieces: Pieces, space: np.ndarray, known: np.ndarray) -> DataFrame:
     """Candidates by cosine, in the latent space and then outside it: row, item, and the word where the item would begin."""
-    shared = passages.sparkSession.sparkContext.broadcast((pieces, space))
+    shared = passages.sparkSession.sparkContext.broadcast((pieces, space, known))
 
     def work(batch: pa.RecordBatch) -> Iterator[dict]:
-        pieces, basis = shared.value
+        pieces, space, known = shared.value
         row, start = batch["row"].to_numpy(), batch["start"].to_numpy()
-        rows = SparseRows(batch["features"].to_pylist(), batch["values"].to_pylist(), batch["norm"].to_numpy())
-        near = unit(rows.times(basis))
+        rows = SparseRows(batch["features"].to_pylist(), batch["values"].to_pylist(), batch["norm"].to_numpy(), known)
+        near = unit(rows.times(space))
         for at in range(0, len(near), 1000):
             i, j = np.nonzero(near[at : at + 1000] @ pieces.points.T >= COSINE)
             i += at
@@ -393,13 +396,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         item, place, words = items.pieces()
         pairs = [_sparse(w, weights.of(w)[0]) for w in words]
         norms = np.array([np.linalg.norm(v.astype(float)) for _, v in pairs])
-        vectors = [f.tobytes() for f, _ in pairs], [v.tobytes() for _, v in pairs]
-        number = max(passages.count(), 1)
-        one_in = -(-number // SAMPLE)
-        sample = materialize(passages.where(F.pmod(F.xxhash64("row", "start"), F.lit(one_in)) == 0).repartition(SAMPLE_TASKS))
-        space = latent_space(sample, SparseRows(*vectors, norms * (len(norms) * one_in / number) ** 0.5))  # items count as much as passages
-        pieces = Pieces.of(item, place, SparseRows(*vectors, norms), space)
-        return _confirm(docs, _search(passages, pieces, space), items)
+        known = items.features()
+        vectors = SparseRows([f.tobytes() for f, _ in pairs], [v.tobytes() for _, v in pairs], norms, known)
+        number = passages.count()
+        dealt = passages.coalesce(max(number // TASK_PASSAGES, LEAST_TASKS))
+        space = latent_space(dealt, vectors, known, weight=max(number, 1) / len(norms))  # items count as much as passages
+        return _confirm(docs, _search(passages, Pieces.of(item, place, vectors, space), space, known), items)
 
     usable = benchmark.where(F.col("text").rlike("[a-zA-Z0-9]|[^\\x00-\\x7F]") & F.col("item_id").isNotNull())
     for row in usable.select(F.col("item_id").cast("long").alias("item_id"), "text").toLocalIterator():

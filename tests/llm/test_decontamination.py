@@ -8,7 +8,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from repayscore.llm.decontamination import common_subsequence, contaminated
+from repayscore.llm import decontamination
+from repayscore.llm.decontamination import PASSAGES, SparseRows, common_subsequence, contaminated, latent_space
 
 
 def test_items_are_found_and_clean_documents_left_alone(spark):
@@ -91,6 +92,27 @@ def test_long_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1000 + k, k) for k in range(4)]
 
 
+def test_latent_space_is_fitted_to_every_passage(spark):
+    """Each feature but the item's own occurs in a single passage, and still has a place in the space."""
+    known = np.arange(200, dtype=np.uint16)
+    one = np.ones(2, dtype=np.float16).tobytes()
+    rows = [(i, 0, 2**0.5, bytearray(np.array([0, i], dtype=np.uint16).tobytes()), bytearray(one)) for i in range(1, 200)]
+    items = SparseRows([known[:1].tobytes()], [one[:2]], np.ones(1), known)
+    space = latent_space(spark.createDataFrame(rows, PASSAGES).repartition(3), items, known)
+    assert (np.linalg.norm(space, axis=1) > 1e-4).all()
+
+
+def test_search_reads_all_passages_for_its_latent_space(spark, monkeypatch):
+    """More passages than 20,000, all of which reach the fit."""
+    seen = []
+    fit = decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda passages, *rest, **more: seen.append(passages.count()) or fit(passages, *rest, **more))
+    item = "which of these rivers is the longest one in the country"
+    docs = spark.range(45_000).selectExpr("id as doc_id", f"'{item}' as text")
+    assert contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).count() == 45_000
+    assert seen == [45_000]
+
+
 def test_empty_tables(spark, docs, no_docs):
     some, none = (spark.createDataFrame(x, "item_id long, text string") for x in ([(1, "what is it")], []))
     assert contaminated(docs, none).count() == 0
